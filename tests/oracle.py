@@ -1,0 +1,81 @@
+"""Run plain SQL with DuckDB over the same Parquet tables and compare its rows
+with a Spark DataFrame as multisets."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = (
+    "categories suppliers products customers employees order_headers order_details "
+    "jams irregularities alerts"
+).split()
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "NaN"
+        return round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if isinstance(value, bool):
+        return value
+    if isinstance(value, int):
+        return value
+    return value
+
+
+def _key(row):
+    return tuple((v is None, "" if v is None else str(v)) for v in row)
+
+
+def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+
+
+def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return abs(float(a) - float(b)) <= 1e-6 * max(1.0, abs(float(a)))
+    return a == b
+
+
+def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
+    """None when the Spark rows equal the SQL rows as multisets; otherwise a short report."""
+    s_cols, s_rows = rows_of_spark(spark_df)
+    d_cols, d_rows = rows_of_duck(con, sql)
+    if s_cols != d_cols:
+        return f"columns differ: spark={s_cols} sql={d_cols}"
+    if len(s_rows) != len(d_rows):
+        return f"row counts differ: spark={len(s_rows)} sql={len(d_rows)}"
+    s_sorted, d_sorted = sorted(s_rows, key=_key), sorted(d_rows, key=_key)
+    bad = [(a, b) for a, b in zip(s_sorted, d_sorted) if not all(_close(x, y) for x, y in zip(a, b))]
+    if bad:
+        return f"{len(bad)} rows differ, e.g. {bad[:limit]}"
+    return None
