@@ -1,49 +1,20 @@
 """Exact equal-count buckets (``NTILE``) without a single-partition window.
 
-``F.ntile(k).over(Window.orderBy(...))`` is exact but moves every row into one
-task. Here the rows are sorted by a distributed range sort, numbered inside
-each sorted partition, and given a global position by adding the sizes of the
-earlier partitions. The sorted, numbered rows are checkpointed once, so the
-per-partition counts and the numbers cannot disagree even though the range
-boundaries come from a sample. Only the table of partition sizes (one row per
-partition, bounded by the shuffle width) is broadcast.
+``F.ntile(k).over(Window.orderBy(...))`` is exact but moves every row into
+one task. Here each row gets its global position from
+:func:`marketroad.functions.positions.positions_in_groups` (a distributed
+range sort plus a table of partition sizes), and the bucket follows from the
+position and the row count by the NTILE rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
-
-def global_position(
-    df: DataFrame, order: Sequence[Column], name: str = "position", total: str | None = None
-) -> DataFrame:
-    """Add the 1-based position of each row in the total order ``order``, and
-    optionally the total row count as column ``total``.
-
-    ``order`` must be a total order (append unique tie-breakers) for the
-    result to be deterministic.
-    """
-    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
-    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy()).alias("_total"),
-    )
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
-    return (
-        numbered.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + local + 1)
-        .withColumnRenamed("_total", total or "_total")
-        .drop("_mid", "_part", "_offset", *([] if total else ["_total"]))
-    )
+from marketroad.functions.positions import positions_in_groups
 
 
 def ntile_of_position(position: Column, n: Column, tiles: int) -> Column:
@@ -58,6 +29,7 @@ def ntile_of_position(position: Column, n: Column, tiles: int) -> Column:
 
 
 def add_ntile(df: DataFrame, order: Sequence[Column], tiles: int, name: str) -> DataFrame:
-    """Add column ``name`` holding the NTILE(``tiles``) bucket in ``order``."""
-    positioned = global_position(df, order, "_pos", "_n")
-    return positioned.withColumn(name, ntile_of_position(F.col("_pos"), F.col("_n"), tiles)).drop("_pos", "_n")
+    """Add column ``name`` holding the NTILE(``tiles``) bucket in ``order``
+    (which should be a total order, for a deterministic result)."""
+    positioned = positions_in_groups(df, [], order, "_pos", "_n")
+    return positioned.withColumn(name, ntile_of_position(F.col("_pos") + 1, F.col("_n"), tiles)).drop("_pos", "_n")
