@@ -63,3 +63,28 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Zips the package once per Spark context into a fresh folder below the
+    shared folder and registers it with ``addPyFile``, which Spark copies to
+    every executor (also to executors that join later).
+    """
+    import shutil
+
+    ctx = spark.sparkContext
+    if id(ctx) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "package")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "marketroad"), "zip", root_dir=os.path.dirname(package_dir), base_dir="marketroad"
+    )
+    ctx.addPyFile(archive)
+    _SHIPPED.add(id(ctx))
