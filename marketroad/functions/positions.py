@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketroad.session import shared_dir
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -23,6 +25,7 @@ def sorted_checkpoint(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """``df`` range-sorted by ``order`` and materialised in the session's
     checkpoint folder, with ``_mid`` (increasing in sort order) and ``_part``
     (the sorted partition) columns."""
+    shared_dir(df.sparkSession)
     numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     return numbered.withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_SHIFT)).checkpoint(eager=True)
 

@@ -91,3 +91,10 @@ WITH busiest AS (
 )
 SELECT * FROM ({ORDER_INVOICES_SQL}) WHERE customer_id = (SELECT customer_id FROM busiest)
 """
+
+STREAM_MONTHLY_ACTIVE_CUSTOMERS_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM order_headers WHERE order_date IS NOT NULL
+GROUP BY 1, 2
+"""

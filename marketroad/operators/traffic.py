@@ -108,17 +108,22 @@ def street_means(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def street_ranking(df: DataFrame, measures: Sequence[str], by: str = "median_length", k: int = 10) -> DataFrame:
-    """The ``k`` streets with the largest mean ``by`` (NULL means last, ties by
-    street), with all measure means and a 1-based ``rank``.
+def rank_streets(means: DataFrame, by: str = "median_length", k: int = 10) -> DataFrame:
+    """The ``k`` rows of per-street ``means`` with the largest ``by`` (NULL last,
+    ties by street) and their 1-based ``rank``.
 
     The top ``k`` is a distributed top-k; only those ``k`` rows are numbered.
     """
     order = [F.col(by).desc_nulls_last(), F.col("street").asc()]
-    top = street_means(df, measures).orderBy(*order).limit(k)
+    top = means.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def street_ranking(df: DataFrame, measures: Sequence[str], by: str = "median_length", k: int = 10) -> DataFrame:
+    """The ``k`` streets with the largest mean ``by``, with all measure means and a rank."""
+    return rank_streets(street_means(df, measures), by, k)
+
+
 def jam_street_ranking(jams: DataFrame, k: int = 10) -> DataFrame:
     return street_ranking(jams, JAM_MEASURES, "median_length", k)
 

@@ -233,3 +233,11 @@ SELECT o.order_id, o.customer_id,
 FROM order_headers o LEFT JOIN customers c ON o.customer_id = c.customer_id
 WHERE c.customer_id IS NULL
 """
+
+STREAM_ALERT_TYPE_COUNTS_SQL = """
+SELECT type, count(*) AS alerts FROM alerts WHERE type IS NOT NULL GROUP BY type
+"""
+
+JAMS_STREAM_INGEST_SQL = f"""
+SELECT * FROM ({CALENDAR_FEATURES_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id) = 1
+"""

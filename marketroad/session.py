@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,17 +48,27 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Jobs that cut lineage or keep streaming progress write below it, so the
-    files survive the loss of any executor. Raises if the session names none.
+    It is the session's ``spark.checkpoint.dir``. A local-mode session that
+    names none (a single machine, as in development and tests) gets a fresh
+    folder of its own; on a cluster an unset folder is an error, because a
+    machine-local folder is not visible to the executors. Lineage cut with
+    ``checkpoint()`` and tables written here survive the loss of executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return path
+    ctx = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not ctx.getCheckpointDir():
+            ctx.setCheckpointDir(configured)
+        return configured
+    current = ctx.getCheckpointDir()
+    if current:
+        return current
+    if ctx.master.startswith("local"):
+        ctx.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return ctx.getCheckpointDir()
+    raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -71,9 +82,9 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers.
 
-    Zips the package once per Spark context into a fresh folder below the
-    shared folder and registers it with ``addPyFile``, which Spark copies to
-    every executor (also to executors that join later).
+    Zips the package once per Spark context on the driver and registers it
+    with ``addPyFile``, which serves the archive from the driver to every
+    executor (also to executors that join later), like ``--py-files``.
     """
     import shutil
 
@@ -81,10 +92,11 @@ def ship_package(spark: SparkSession) -> None:
     if id(ctx) in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "package")
-    os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(
-        os.path.join(target, "marketroad"), "zip", root_dir=os.path.dirname(package_dir), base_dir="marketroad"
+        os.path.join(tempfile.mkdtemp(prefix="run-"), "marketroad"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir="marketroad",
     )
     ctx.addPyFile(archive)
     _SHIPPED.add(id(ctx))
