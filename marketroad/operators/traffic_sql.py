@@ -241,3 +241,9 @@ SELECT type, count(*) AS alerts FROM alerts WHERE type IS NOT NULL GROUP BY type
 JAMS_STREAM_INGEST_SQL = f"""
 SELECT * FROM ({CALENDAR_FEATURES_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id) = 1
 """
+
+# Series are keyed by street and weekday, so keeping the busiest streets
+# before or after the split gives the same profiles.
+TRAFFIC_PREPARATION_SQL = f"""
+SELECT * FROM ({TRAINING_PROFILES_SQL}) WHERE street IN (SELECT street FROM ({JAM_STREET_RANKING_SQL}))
+"""
