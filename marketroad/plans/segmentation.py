@@ -132,7 +132,7 @@ def supplier_recommendations(
     return spark.read.parquet(path)
 
 
-def segmentation_pipeline(spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997) -> DataFrame:
+def publish_segmentation_study(spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997) -> DataFrame:
     """The whole case study: segments stored and exported once, then category
     trends and supplier recommendations built on the stored segments.
     Returns ``(output, rows)``."""
