@@ -253,10 +253,15 @@ def fit(y: np.ndarray, order: tuple[int, int, int], include_mean: bool = False,
     return Fit(order, ar, ma, mean, sigma2, loglik, len(y), "ok")
 
 
-def forecast(y: np.ndarray, model: Fit, horizon: int, alpha: float = 0.05):
-    """Point forecasts and ``1 - alpha`` prediction bounds for ``horizon`` steps.
-
-    Returns three arrays: prediction, lower, upper.
+def forecast_blocks(y: np.ndarray, model: Fit, horizon: int, alpha: float = 0.05, block: int = 4096):
+    """Yield ``(first_step, prediction, lower, upper)`` for consecutive blocks of
+    at most ``block`` steps, ``1 - alpha`` bounds, up to ``horizon`` steps.
+
+    The state is advanced a whole block at a time: within a block the
+    forecasts are ``g_j s`` with ``g_j = Z M^j`` precomputed once, and the
+    variances add the block-start covariance term to a precomputed running
+    sum of innovation terms, so memory stays bounded and the work is
+    vectorised however long the horizon.
     """
     p, d, q = model.order
     y = np.asarray(y, dtype=float)
@@ -264,27 +269,52 @@ def forecast(y: np.ndarray, model: Fit, horizon: int, alpha: float = 0.05):
     _, _, state, cov = _filter(difference(y, d) - model.mean, model.ar, model.ma)
     r = t.shape[0]
     step = _step_matrix(t, r, d)
+    size = r + d
     # Augmented state: the ARMA state, then the last value of each
     # differencing level, known exactly at the forecast origin.
     levels = [difference(y, k)[-1] for k in range(d - 1, -1, -1)]
     s = np.concatenate([state, np.asarray(levels, dtype=float)])
-    big_cov = np.zeros((r + d, r + d))
+    big_cov = np.zeros((size, size))
     big_cov[:r, :r] = cov
-    shock = np.zeros((r + d, r + d))
+    shock = np.zeros((size, size))
     shock[:r, :r] = np.outer(load, load)
-    obs = np.zeros(r + d)
+    obs = np.zeros(size)
     obs[0] = 1.0
     obs[r:] = 1.0
     z_q = NormalDist().inv_cdf(1 - alpha / 2)
-    pred = np.empty(horizon)
-    var = np.empty(horizon)
-    for j in range(horizon):
-        pred[j] = model.mean + obs @ s
-        var[j] = obs @ big_cov @ obs * model.sigma2
-        s = step @ s
-        big_cov = step @ big_cov @ step.T + shock
-    half = z_q * np.sqrt(np.maximum(var, 0.0))
-    return pred, pred - half, pred + half
+    width = max(1, min(block, horizon))
+    g = np.empty((width, size))
+    row = obs.copy()
+    within = np.zeros((size, size))  # sum of M^i Q M^i' over i < width
+    term = shock.copy()
+    for j in range(width):
+        g[j] = row
+        row = row @ step
+        within += term
+        term = step @ term @ step.T
+    noise = np.concatenate([[0.0], np.cumsum(np.einsum("ij,jk,ik->i", g, shock, g))[:-1]])
+    jump = np.linalg.matrix_power(step, width)
+    done = 0
+    while done < horizon:
+        n = min(width, horizon - done)
+        pred = model.mean + g[:n] @ s
+        var = (np.einsum("ij,jk,ik->i", g[:n], big_cov, g[:n]) + noise[:n]) * model.sigma2
+        half = z_q * np.sqrt(np.maximum(var, 0.0))
+        yield done + 1, pred, pred - half, pred + half
+        s = jump @ s
+        big_cov = jump @ big_cov @ jump.T + within
+        done += n
+
+
+def forecast(y: np.ndarray, model: Fit, horizon: int, alpha: float = 0.05):
+    """Point forecasts and ``1 - alpha`` prediction bounds for ``horizon`` steps.
+
+    Returns three arrays: prediction, lower, upper.
+    """
+    parts = list(forecast_blocks(y, model, horizon, alpha))
+    if not parts:
+        return np.empty(0), np.empty(0), np.empty(0)
+    return tuple(np.concatenate([part[i] for part in parts]) for i in (1, 2, 3))
 
 
 def _step_matrix(t: np.ndarray, r: int, d: int) -> np.ndarray:

@@ -13,7 +13,7 @@ CPU-heavy) inputs into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -79,7 +79,7 @@ def series_parts(split: DataFrame, keys: Sequence[str] = SERIES, metric: str = M
     train = split.where(F.col("part") == "train").select(*keys, "pos", F.col(metric).alias("value"))
     w = Window.partitionBy(*keys).orderBy("pos")
     test = split.where(F.col("part") == "test").select(
-        *keys, "pos", "hour", F.col(metric).alias("actual"), F.row_number().over(w).alias("step")
+        *keys, "pos", "hour", F.col(metric).alias("actual"), F.row_number().over(w).cast("long").alias("step")
     )
     return train, test
 
@@ -114,7 +114,7 @@ def fit_forecast(
             T.StructField("p", T.IntegerType()),
             T.StructField("d", T.IntegerType()),
             T.StructField("q", T.IntegerType()),
-            T.StructField("step", T.IntegerType()),
+            T.StructField("step", T.LongType()),
             T.StructField("prediction", T.DoubleType()),
             T.StructField("lower", T.DoubleType()),
             T.StructField("upper", T.DoubleType()),
@@ -123,8 +123,12 @@ def fit_forecast(
     )
     group = [*keys, *SPEC_COLUMNS, "horizon"]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
+    columns = out_schema.fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One series and model: the input is a profile (a few dozen rows); the
+        # output is streamed in blocks, so a long horizon never sits whole in memory.
+        pdf = pd.concat(list(batches)).sort_values("pos")
         first = pdf.iloc[0]
         order = (int(first["p"]), int(first["d"]), int(first["q"]))
         horizon = int(first["horizon"])
@@ -138,14 +142,16 @@ def fit_forecast(
         except Exception as exc:  # a fit that breaks must not fail the whole job
             model, status = None, f"failed: {type(exc).__name__}"
         if status != "ok" or horizon <= 0:
-            row = dict(base, step=None, prediction=None, lower=None, upper=None, status=status)
-            return pd.DataFrame([row], columns=out_schema.fieldNames())
-        pred, lo, hi = arima.forecast(y, model, horizon, alpha)
-        rows = pd.DataFrame({"step": np.arange(1, horizon + 1), "prediction": pred, "lower": lo, "upper": hi})
-        for k, v in base.items():
-            rows[k] = v
-        rows["status"] = "ok"
-        return rows[out_schema.fieldNames()]
+            yield pd.DataFrame([dict(base, step=None, prediction=None, lower=None, upper=None, status=status)], columns=columns)
+            return
+        for start, pred, lo, hi in arima.forecast_blocks(y, model, horizon, alpha):
+            rows = pd.DataFrame(
+                {"step": np.arange(start, start + len(pred)), "prediction": pred, "lower": lo, "upper": hi}
+            )
+            for k, v in base.items():
+                rows[k] = v
+            rows["status"] = "ok"
+            yield rows[columns]
 
     return (
         tasks.repartition(_fit_width(tasks), *keys)
@@ -155,7 +161,7 @@ def fit_forecast(
 
 
 def test_horizons(test: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    return test.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("horizon"))
+    return test.groupBy(*keys).agg(F.count(F.lit(1)).alias("horizon"))
 
 
 def aligned_forecasts(forecasts: DataFrame, test: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -329,11 +335,15 @@ def validate_forecast(
     n, mape``.
     """
     train, _ = series_parts(split)
-    w = Window.partitionBy(*SERIES).orderBy("pos")
-    actual = validation.select(
-        *SERIES, F.row_number().over(w).alias("step"), F.col(METRIC).alias("actual")
+    # Validation rows are numbered by position after the cut: an aggregate and a
+    # join instead of a per-series window, since a raw series can be very long.
+    firsts = validation.groupBy(*SERIES).agg(
+        F.min("pos").alias("_first"), F.count(F.lit(1)).alias("horizon")
+    )
+    actual = validation.join(firsts, list(SERIES)).select(
+        *SERIES, (F.col("pos") - F.col("_first") + 1).alias("step"), F.col(METRIC).alias("actual")
     )
-    horizons = actual.groupBy(*SERIES).agg(F.count(F.lit(1)).cast("int").alias("horizon"))
+    horizons = firsts.select(*SERIES, "horizon")
     forecasts = fit_forecast(train, horizons, tuned_specs(params), alpha=alpha)
     scored = (
         forecasts.where(F.col("step").isNotNull())
