@@ -197,20 +197,31 @@ def forecast_profiles(
 def compare_models(
     split: DataFrame, models: Sequence[tuple[str, tuple[int, int, int], bool]] = COMPARED_MODELS, alpha: float = 0.1
 ) -> DataFrame:
-    """Mean MAPE over series of each model; ``rank`` 1 is the lowest."""
+    """Mean MAPE over series of each model; ``rank`` 1 is the lowest.
+
+    The grouped fit runs once: fit status and scores per series come from a
+    single pass over its output.
+    """
     train, test = series_parts(split)
     forecasts = fit_forecast(train, test_horizons(test), models, alpha=alpha)
-    fitted = forecasts.groupBy("model").agg(
-        F.count_distinct(*SERIES).alias("series"),
-        F.count_distinct(F.when(F.col("status") == "ok", F.struct(*SERIES))).alias("fitted"),
+    valid = F.col("actual").isNotNull() & ~F.isnan("actual") & F.col("prediction").isNotNull()
+    per_series = (
+        forecasts.join(test, [*SERIES, "step"], "left")
+        .groupBy(*SERIES, "model", "p", "d", "q")
+        .agg(
+            F.max(F.col("status") == "ok").alias("fitted"),
+            F.avg(F.when(valid, ape(F.col("actual"), F.col("prediction")))).alias("mape"),
+        )
     )
-    scores = series_mape(aligned_forecasts(forecasts, test)).groupBy("model", "p", "d", "q").agg(
-        F.count(F.lit(1)).alias("scored"), F.avg("mape").alias("mean_mape")
+    summary = per_series.groupBy("model", "p", "d", "q").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_if("fitted").alias("fitted"),
+        F.count("mape").alias("scored"),
+        F.avg("mape").alias("mean_mape"),
     )
-    ranked = scores.join(fitted, "model").withColumn(
+    return summary.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean_mape").asc_nulls_last(), "model")).cast("int")
-    )
-    return ranked.select("model", "p", "d", "q", "series", "fitted", "scored", "mean_mape", "rank")
+    ).select("model", "p", "d", "q", "series", "fitted", "scored", "mean_mape", "rank")
 
 
 def backtest_order(
