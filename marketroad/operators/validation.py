@@ -51,7 +51,5 @@ def out_of_order_rows(features: DataFrame, order: str = "row_id", time: str = "t
         order,
         time,
         "street",
-        F.floor((F.unix_micros(F.col("_latest").cast("timestamp")) - F.unix_micros(F.col(time).cast("timestamp"))) / 3_600_000_000)
-        .cast("long")
-        .alias("behind_hours"),
+        F.timestamp_diff("HOUR", F.col(time), F.col("_latest")).cast("long").alias("behind_hours"),
     )
