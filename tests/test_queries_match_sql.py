@@ -8,7 +8,7 @@ import pytest
 
 from marketroad.operators import sales_sql, segmentation_sql, traffic_sql
 from marketroad.plans import forecasting, sales, segmentation, streams, traffic
-from tests.oracle import diff, duck
+from tests.sqlcheck import diff, duck
 
 CASES = [
     (sales.monthly_active_customers, sales_sql.MONTHLY_ACTIVE_CUSTOMERS_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from marketroad.operators import traffic
 from marketroad.sources import read_table
 from marketroad.streaming import jobs
-from tests.oracle import rows_of_spark
+from tests.sqlcheck import rows_of_spark
 
 
 def _chunks(spark, root, name, folder, pieces):
