@@ -224,6 +224,22 @@ def compare_models(
     ).select("model", "p", "d", "q", "series", "fitted", "scored", "mean_mape", "rank")
 
 
+def interval_coverage(
+    split: DataFrame, models: Sequence[tuple[str, tuple[int, int, int], bool]] = COMPARED_MODELS, alpha: float = 0.1
+) -> DataFrame:
+    """Per model: held-out points with a finite actual and a forecast, the share
+    of them inside the ``1 - alpha`` prediction interval, and the mean
+    interval width."""
+    aligned = forecast_profiles(split, models, alpha)
+    scored = aligned.where(F.col("actual").isNotNull() & ~F.isnan("actual") & F.col("prediction").isNotNull())
+    inside = (F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))
+    return scored.groupBy("model", "p", "d", "q").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.col("upper") - F.col("lower")).alias("mean_width"),
+    )
+
+
 def backtest_order(
     split: DataFrame, order: tuple[int, int, int] = (1, 0, 3), weekdays: Sequence[int] = BACKTEST_WEEKDAYS
 ) -> DataFrame:

@@ -226,3 +226,28 @@ def busiest_customer_id(orders: DataFrame) -> DataFrame:
         .limit(1)
         .select("customer_id")
     )
+
+
+def category_monthly_revenue(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame, year: int = 1997
+) -> DataFrame:
+    """Per month of ``year`` and category name: distinct orders, order lines and
+    revenue after discount, ``unit_price * quantity * (1 - discount)``, in exact
+    decimals. Lines of unknown products or categories are left out."""
+    year_orders = orders.where(year_range("order_date", year)).select(
+        "order_id", F.month("order_date").cast("int").alias("month")
+    )
+    named = products.select("product_id", "category_id").join(
+        categories.select("category_id", "category_name"), "category_id"
+    )
+    revenue = F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.col("discount"))
+    return (
+        lines.join(year_orders, "order_id")
+        .join(named, "product_id")
+        .groupBy("month", "category_name")
+        .agg(
+            F.count_distinct("order_id").cast("long").alias("orders"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(revenue).cast("decimal(38,6)").alias("revenue"),
+        )
+    )

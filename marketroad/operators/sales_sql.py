@@ -98,3 +98,15 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
 FROM order_headers WHERE order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(month(o.order_date) AS INTEGER) AS month, c.category_name,
+       CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(d.unit_price * d.quantity * (1 - d.discount)) AS DECIMAL(38,6)) AS revenue
+FROM order_details d
+JOIN order_headers o ON d.order_id = o.order_id
+JOIN products p ON d.product_id = p.product_id
+JOIN categories c ON p.category_id = c.category_id
+WHERE o.{YEAR_1997}
+GROUP BY 1, 2
+"""

@@ -270,3 +270,21 @@ def jams_with_alerts(features: DataFrame, alerts: DataFrame) -> DataFrame:
             *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("alert_rows", "alert_records", "accident_rows")),
         )
     )
+
+
+def weekly_street_delay(features: DataFrame) -> DataFrame:
+    """Per street and week (starting Monday): mean jam delay skipping NULL and
+    NaN, the previous week's mean and the change between them.
+
+    The window runs per street over its few weeks, not over its rows.
+    """
+    week = F.date_sub(F.to_date("time"), F.col("weekday"))
+    weekly = (
+        features.where(F.col("street").isNotNull())
+        .groupBy("street", week.alias("week_start"))
+        .agg(F.avg(nan_to_null(F.col("median_delay"))).alias("mean_delay"))
+    )
+    previous = F.lag("mean_delay").over(Window.partitionBy("street").orderBy("week_start"))
+    return weekly.withColumn("previous_delay", previous).withColumn(
+        "change", F.col("mean_delay") - F.col("previous_delay")
+    )

@@ -247,3 +247,13 @@ SELECT * FROM ({CALENDAR_FEATURES_SQL}) QUALIFY row_number() OVER (PARTITION BY
 TRAFFIC_PREPARATION_SQL = f"""
 SELECT * FROM ({TRAINING_PROFILES_SQL}) WHERE street IN (SELECT street FROM ({JAM_STREET_RANKING_SQL}))
 """
+
+WEEKLY_STREET_DELAY_SQL = f"""
+SELECT street, week_start, mean_delay,
+       lag(mean_delay) OVER (PARTITION BY street ORDER BY week_start) AS previous_delay,
+       mean_delay - lag(mean_delay) OVER (PARTITION BY street ORDER BY week_start) AS change
+FROM (
+  SELECT street, CAST(time AS DATE) - CAST(weekday AS INTEGER) AS week_start, {_avg('median_delay')} AS mean_delay
+  FROM {_FEATURES} GROUP BY 1, 2
+)
+"""

@@ -45,6 +45,12 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return fc.compare_models(profile_split(spark, root))
 
 
+def forecast_interval_coverage(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
+    """How often the held-out profile points fall inside each compared model's
+    prediction interval."""
+    return fc.interval_coverage(profile_split(spark, root), alpha=alpha)
+
+
 def forecast_arma(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     return fc.forecast_profiles(profile_split(spark, root), [("ARMA", (1, 0, 1), False)], alpha)
 

@@ -98,6 +98,16 @@ def customer_invoice_lookup(spark: SparkSession, root: str, customer_id: str | N
     return lookup(customer_id)
 
 
+def category_monthly_revenue(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
+    return sales.category_monthly_revenue(
+        _t(spark, root, "order_headers"),
+        _t(spark, root, "order_details"),
+        _t(spark, root, "products"),
+        _t(spark, root, "categories"),
+        year,
+    )
+
+
 SALES_REPORTS = (
     "monthly_active_customers",
     "employees_by_title",

@@ -106,6 +106,10 @@ def missing_profile_hours(spark: SparkSession, root: str) -> DataFrame:
     return splits.missing_profile_hours(training_profiles(spark, root))
 
 
+def weekly_street_delay(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.weekly_street_delay(features(spark, root))
+
+
 def out_of_order_rows(spark: SparkSession, root: str) -> DataFrame:
     return validation.out_of_order_rows(features(spark, root))
 

@@ -21,6 +21,7 @@ CASES = [
     (sales.discounted_lines, sales_sql.DISCOUNTED_LINES_SQL),
     (sales.order_invoices, sales_sql.ORDER_INVOICES_SQL),
     (sales.customer_invoice_lookup, sales_sql.CUSTOMER_INVOICE_LOOKUP_SQL),
+    (sales.category_monthly_revenue, sales_sql.CATEGORY_MONTHLY_REVENUE_SQL),
     (segmentation.rfm_recency, segmentation_sql.RFM_RECENCY_SQL),
     (segmentation.rfm_frequency_monetary, segmentation_sql.RFM_FREQUENCY_MONETARY_SQL),
     (segmentation.rfm_scores, segmentation_sql.RFM_SCORES_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (traffic.out_of_order_rows, traffic_sql.OUT_OF_ORDER_ROWS_SQL),
     (traffic.duplicate_jam_rows, traffic_sql.DUPLICATE_JAM_ROWS_SQL),
     (traffic.jams_with_alerts, traffic_sql.JAMS_WITH_ALERTS_SQL),
+    (traffic.weekly_street_delay, traffic_sql.WEEKLY_STREET_DELAY_SQL),
     (forecasting.forecast_mape, traffic_sql.FORECAST_MAPE_SQL),
     (forecasting.persistence_baseline_mape, traffic_sql.PERSISTENCE_BASELINE_MAPE_SQL),
     (streams.jams_stream_ingest, traffic_sql.JAMS_STREAM_INGEST_SQL),

@@ -148,3 +148,21 @@ def test_persistence_mape_equals_the_random_walk_fit(spark):
     baseline = fc.persistence_mape(split).first()["mape"]
     walk = fc.series_mape(fc.forecast_profiles(split, [("RW", (0, 1, 0), False)])).first()["mape"]
     assert math.isclose(baseline, walk) and math.isclose(baseline, abs(60 - 140) / 60)
+
+
+def test_interval_coverage_of_the_random_walk_matches_a_direct_computation(spark):
+    from statistics import NormalDist
+
+    values = [120.0, 80.0, 95.0, 130.0, 110.0, 90.0, 105.0, 100.0, 140.0, 60.0, 150.0, 70.0]
+    profiles = spark.createDataFrame([("A", 1, h, v) for h, v in enumerate(values)], "street string, weekday int, hour int, median_delay double")
+    split = splits.train_test_split(profiles)
+    row = fc.interval_coverage(split, [("RW", (0, 1, 0), False)]).first()
+    train, test = values[:10], values[10:]
+    diffs = [b - a for a, b in zip(train, train[1:])]
+    sigma2 = sum(d * d for d in diffs) / len(diffs)
+    z = NormalDist().inv_cdf(0.95)
+    half = [z * math.sqrt((h + 1) * sigma2) for h in range(len(test))]
+    inside = [abs(a - train[-1]) <= w for a, w in zip(test, half)]
+    assert row["points"] == 2
+    assert math.isclose(row["coverage"], sum(inside) / 2)
+    assert math.isclose(row["mean_width"], sum(2 * w for w in half) / 2)
