@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -105,34 +106,55 @@ def _filter(y: np.ndarray, ar: np.ndarray, ma: np.ndarray):
     return ssq, logdet, state, cov
 
 
+@lru_cache(maxsize=16)
+def _lag_pattern(p: int) -> np.ndarray:
+    """``E[i]`` marks the entries ``(k, |k - i - 1|)`` of the ``(p+1) x (p+1)``
+    system for the first autocovariances, one slice per AR lag."""
+    e = np.zeros((p, p + 1, p + 1))
+    for i in range(p):
+        for k in range(p + 1):
+            e[i, k, abs(k - i - 1)] += 1.0
+    return e
+
+
 def autocovariances(ar: np.ndarray, ma: np.ndarray, lags: int) -> np.ndarray:
     """Autocovariances at lags ``0 .. lags-1`` of a stationary ARMA process with
     unit innovation variance: the linear system for the first ``p + 1`` lags,
-    then the AR recursion. The orders are tiny, so plain floats beat array
-    calls here."""
-    phi = [float(v) for v in ar]
-    theta = [1.0] + [float(v) for v in ma]
-    p, q = len(phi), len(theta) - 1
-    psi = theta[:]
+    then the AR recursion. Orders are tiny, so the recursions use plain floats."""
+    phi = ar.tolist()
+    p, q = len(phi), len(ma)
+    theta = np.concatenate([[1.0], ma])
+    psi = theta.tolist()
     for j in range(1, q + 1):
-        psi[j] += sum(phi[i] * psi[j - 1 - i] for i in range(min(j, p)))
+        acc = psi[j]
+        for i in range(min(j, p)):
+            acc += phi[i] * psi[j - 1 - i]
+        psi[j] = acc
     size = max(lags, p + 1, q + 1)
-    c = [sum(theta[j] * psi[j - k] for j in range(k, q + 1)) if k <= q else 0.0 for k in range(size)]
+    c = np.zeros(size)
+    c[: q + 1] = np.correlate(theta, np.asarray(psi), "full")[q:]
     if not p:
-        return np.array(c[:lags])
-    a = np.eye(p + 1)
-    for k in range(p + 1):
-        for i in range(1, p + 1):
-            a[k, abs(k - i)] -= phi[i - 1]
-    gamma = list(np.linalg.solve(a, c[: p + 1])) + [0.0] * (size - p - 1)
+        return c[:lags]
+    system = np.eye(p + 1) - np.tensordot(ar, _lag_pattern(p), 1)
+    gamma = np.linalg.solve(system, c[: p + 1]).tolist() + [0.0] * (size - p - 1)
+    tail = c.tolist()
     for k in range(p + 1, size):
-        gamma[k] = c[k] + sum(phi[i] * gamma[k - 1 - i] for i in range(p))
-    return np.array(gamma[:lags])
+        acc = tail[k]
+        for i in range(p):
+            acc += phi[i] * gamma[k - 1 - i]
+        gamma[k] = acc
+    return np.asarray(gamma[:lags])
 
 
 _TOEPLITZ_MAX = 400
 
 
+@lru_cache(maxsize=64)
+def _toeplitz_index(n: int) -> np.ndarray:
+    idx = np.arange(n)
+    return np.abs(idx[:, None] - idx[None, :])
+
+
 def _quadratic_terms(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[float, float]:
     """(sum of squared standardised innovations, log-determinant) of the exact
     Gaussian likelihood. Short series use the Cholesky factor of the
@@ -142,9 +164,8 @@ def _quadratic_terms(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[flo
         ssq, logdet, _, _ = _filter(y, ar, ma)
         return ssq, logdet
     gamma = autocovariances(ar, ma, n)
-    idx = np.arange(n)
     try:
-        chol = np.linalg.cholesky(gamma[np.abs(idx[:, None] - idx[None, :])])
+        chol = np.linalg.cholesky(gamma[_toeplitz_index(n)])
     except np.linalg.LinAlgError:
         return math.inf, math.inf
     z = np.linalg.solve(chol, y)
