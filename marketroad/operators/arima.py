@@ -45,6 +45,7 @@ class Fit:
     loglik: float
     n_obs: int
     status: str
+    x: np.ndarray | None = None  # optimum in the unconstrained parameters (AR, MA, mean)
 
 
 def constrain(u: np.ndarray) -> np.ndarray:
@@ -245,8 +246,28 @@ def difference(y: np.ndarray, d: int) -> np.ndarray:
     return y
 
 
-def fit(y: np.ndarray, order: tuple[int, int, int], include_mean: bool = False, max_evals: int | None = None) -> Fit:
-    """Maximum-likelihood fit of ARIMA ``order`` to the finite values of ``y``."""
+def extend_start(previous: Fit, order: tuple[int, int, int], include_mean: bool) -> np.ndarray | None:
+    """Start for ``order`` from the optimum of a nested order with the same ``p``
+    and ``d`` and a smaller ``q``: the extra MA partial autocorrelations are 0,
+    which reproduces the nested model exactly."""
+    p, d, q = order
+    pp, pd_, pq = previous.order
+    if previous.x is None or previous.status != "ok" or (pp, pd_) != (p, d) or pq > q:
+        return None
+    ar_ma = np.concatenate([previous.x[: pp + pq], np.zeros(q - pq)])
+    mean = previous.x[pp + pq :] if include_mean else np.empty(0)
+    return np.concatenate([ar_ma, mean]) if include_mean and len(mean) else ar_ma
+
+
+def fit(
+    y: np.ndarray,
+    order: tuple[int, int, int],
+    include_mean: bool = False,
+    max_evals: int | None = None,
+    start: np.ndarray | None = None,
+) -> Fit:
+    """Maximum-likelihood fit of ARIMA ``order`` to the finite values of ``y``,
+    from ``start`` (unconstrained parameters) when given."""
     p, d, q = order
     y = np.asarray(y, dtype=float)
     w = difference(y, d)
@@ -256,6 +277,8 @@ def fit(y: np.ndarray, order: tuple[int, int, int], include_mean: bool = False,
     x0 = np.zeros(p + q + (1 if include_mean else 0))
     if include_mean:
         x0[-1] = float(np.mean(w)) / scale
+    if start is not None and len(start) == len(x0):
+        x0 = np.asarray(start, dtype=float)
 
     def objective(x):
         return _neg_loglik(x, w, p, q, include_mean, scale)
@@ -271,7 +294,7 @@ def fit(y: np.ndarray, order: tuple[int, int, int], include_mean: bool = False,
     n = len(w)
     sigma2 = ssq / n * scale * scale
     loglik = -0.5 * (n * math.log(2 * math.pi * sigma2) + logdet + n) if sigma2 > 0 else math.inf
-    return Fit(order, ar, ma, mean, sigma2, loglik, len(y), "ok")
+    return Fit(order, ar, ma, mean, sigma2, loglik, len(y), "ok", best)
 
 
 def forecast_blocks(y: np.ndarray, model: Fit, horizon: int, alpha: float = 0.05, block: int = 4096):

@@ -253,21 +253,23 @@ def backtest_order(
     )
 
 
-def _series_score(y_train: np.ndarray, actual: np.ndarray, order, alpha: float) -> float | None:
-    """MAPE of one fit-and-forecast, or None when the fit fails."""
+def _series_score(
+    y_train: np.ndarray, actual: np.ndarray, order, alpha: float, start: np.ndarray | None = None
+) -> tuple[float | None, arima.Fit | None]:
+    """(MAPE of one fit-and-forecast or None when the fit fails, the fit)."""
     y = y_train[np.isfinite(y_train)]
     try:
-        model = arima.fit(y, order, arima_mean(order[1]))
+        model = arima.fit(y, order, arima_mean(order[1]), start=start)
     except Exception:
-        return None
+        return None, None
     if model.status != "ok" or len(actual) == 0:
-        return None
+        return None, model
     pred, _, _ = arima.forecast(y, model, len(actual), alpha)
     keep = np.isfinite(actual)
     if not keep.any():
-        return None
+        return None, model
     a = actual[keep]
-    return float(np.mean(np.abs(a - pred[keep]) / np.maximum(np.abs(a), EPSILON)))
+    return float(np.mean(np.abs(a - pred[keep]) / np.maximum(np.abs(a), EPSILON))), model
 
 
 def tune_orders(
@@ -315,8 +317,16 @@ def tune_orders(
                 )
             )
         out = []
+        previous: list[arima.Fit | None] = [None] * len(series)
         for q in q_list:
-            scores = [s for s in (_series_score(tr, te, (p, d, q), 0.1) for tr, te in series) if s is not None]
+            scores = []
+            for i, (tr, te) in enumerate(series):
+                # Each q nests the previous one: start from its optimum.
+                start = arima.extend_start(previous[i], (p, d, q), arima_mean(d)) if previous[i] else None
+                score, model = _series_score(tr, te, (p, d, q), 0.1, start)
+                previous[i] = model
+                if score is not None:
+                    scores.append(score)
             mape = float(np.mean(scores)) if scores else None
             stop = stop_below is not None and mape is not None and mape < stop_below
             out.append((street, p, d, q, mape, len(scores), stop))
