@@ -84,3 +84,63 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str)
         .withColumn(name, F.greatest("_inside", "_before"))
         .drop("_mid", "_part", "_inside", "_before")
     )
+
+
+# Width of the fixed row-id buckets used for integer order columns: a window
+# never holds more than one bucket of one group (plus repeated rows).
+BUCKET_WIDTH = 1 << 20
+
+
+def positions_by_integer_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    name: str = "pos",
+    total: str | None = None,
+    width: int = BUCKET_WIDTH,
+) -> DataFrame:
+    """As :func:`positions_in_groups` for an integer order column, without a
+    sort sample or a checkpoint.
+
+    Rows are cut into fixed-width buckets of the order column; a window
+    numbers the rows of one group inside one bucket (at most ``width``
+    distinct order values), and a small table of counts per group and bucket
+    gives each bucket its offset. Everything is a deterministic function of
+    the data, so a recomputed partition reproduces the same positions.
+    """
+    bucket = F.floor(F.col(order_col) / F.lit(width)).cast("long")
+    rows = df.withColumn("_bucket", bucket)
+    cell = [*keys, "_bucket"]
+    counts = rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("_size"))
+    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    offsets = counts.select(
+        *cell,
+        (F.sum("_size").over(by_group.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(by_group).alias("_total"),
+    )
+    local = F.row_number().over(Window.partitionBy(*cell).orderBy(F.col(order_col))) - 1
+    result = rows.withColumn("_local", local).join(offsets, cell).withColumn(name, F.col("_offset") + F.col("_local"))
+    if total:
+        result = result.withColumnRenamed("_total", total)
+    return result.drop("_bucket", "_local", "_offset", "_total", "_size")
+
+
+def running_max_by_integer_order(
+    df: DataFrame, order_col: str, value_col: str, name: str, width: int = BUCKET_WIDTH
+) -> DataFrame:
+    """As :func:`running_max_before` for an integer order column: a maximum per
+    fixed-width bucket, a prefix maximum over earlier buckets (one row per
+    bucket), and a running maximum inside the bucket."""
+    rows = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    per_bucket = rows.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    prefix = per_bucket.select(
+        "_bucket",
+        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    inside = Window.partitionBy("_bucket").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_inside", F.max(value_col).over(inside))
+        .join(prefix, "_bucket")
+        .withColumn(name, F.greatest("_inside", "_before"))
+        .drop("_bucket", "_inside", "_before")
+    )

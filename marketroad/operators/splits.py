@@ -2,8 +2,9 @@
 
 A series is all rows of one street and weekday; its order column (the
 export's running ``row_id``) numbers it ``pos = 0 .. n-1``. Positions come
-from a distributed range sort (:mod:`marketroad.functions.positions`), so a
-busy street's series is spread over many tasks instead of one.
+from :mod:`marketroad.functions.positions`: fixed-width buckets of an integer
+order column (or a distributed range sort for other orders), so a busy
+street's series is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketroad.functions.positions import positions_in_groups
+from marketroad.functions.positions import positions_by_integer_order, positions_in_groups
 from marketroad.operators.traffic import JAM_MEASURES, SERIES_KEYS, hourly_profile
 
 SPLIT_COLUMNS = ("street", "weekday", "pos", "part", "row_id", "time", "hour", *JAM_MEASURES)
@@ -32,6 +34,8 @@ def number_series(
     """Rows with a non-null street, numbered ``pos`` within their series, with
     the series length ``n``."""
     rows = features.where(F.col("street").isNotNull())
+    if isinstance(rows.schema[order].dataType, (T.LongType, T.IntegerType, T.ShortType)):
+        return positions_by_integer_order(rows, keys, order, "pos", "n")
     return positions_in_groups(rows, keys, [F.col(order).asc()], "pos", "n")
 
 

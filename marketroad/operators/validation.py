@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketroad.functions.positions import running_max_before
+from marketroad.functions.positions import running_max_by_integer_order
 
 
 def orphan_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def duplicate_rows(df: DataFrame, key: str = "row_id") -> DataFrame:
 def out_of_order_rows(features: DataFrame, order: str = "row_id", time: str = "time") -> DataFrame:
     """Rows whose time is earlier than the latest time of any row before them in
     ``order``; ``behind_hours`` is how far behind, in whole hours."""
-    marked = running_max_before(features.select(order, time, "street"), order, time, "_latest")
+    marked = running_max_by_integer_order(features.select(order, time, "street"), order, time, "_latest")
     return marked.where(F.col(time) < F.col("_latest")).select(
         order,
         time,

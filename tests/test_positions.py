@@ -5,7 +5,12 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketroad.functions.positions import positions_in_groups, running_max_before
+from marketroad.functions.positions import (
+    positions_by_integer_order,
+    positions_in_groups,
+    running_max_before,
+    running_max_by_integer_order,
+)
 from marketroad.functions.quantiles import add_ntile
 
 
@@ -47,3 +52,29 @@ def test_running_max_sees_only_strictly_earlier_rows(spark):
     df = spark.createDataFrame([(1, 5), (2, 3), (2, 3), (3, 9), (4, 1)], "id long, v long").repartition(3)
     got = sorted((r["id"], r["m"]) for r in running_max_before(df, "id", "v", "m").collect())
     assert got == [(1, None), (2, 5), (2, 5), (3, 5), (4, 9)]
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300)), min_size=1, max_size=80, unique_by=lambda r: r[1]),
+    width=st.integers(1, 50),
+)
+def test_bucketed_positions_match_row_number(spark, rows, width):
+    df = spark.createDataFrame(rows, "g string, o long").repartition(3)
+    got = positions_by_integer_order(df, ["g"], "o", "pos", "n", width=width).collect()
+    w = Window.partitionBy("g")
+    ref = df.select("g", "o", (F.row_number().over(w.orderBy("o")) - 1).alias("pos"), F.count(F.lit(1)).over(w).alias("n"))
+    assert {(r["g"], r["o"]): (r["pos"], r["n"]) for r in got} == {(r["g"], r["o"]): (r["pos"], r["n"]) for r in ref.collect()}
+
+
+def test_bucketed_positions_spread_a_hot_group(spark):
+    df = spark.range(0, 20000).select(F.lit("hot").alias("g"), F.col("id").alias("o"))
+    numbered = positions_by_integer_order(df, ["g"], "o", "pos", "n", width=1000)
+    assert numbered.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos"), F.min("n")).first() == (0, 19999, 20000, 20000)
+    assert numbered.where(F.col("pos") != F.col("o")).count() == 0
+
+
+def test_bucketed_running_max_matches(spark):
+    df = spark.createDataFrame([(1, 5), (2, 3), (2, 3), (3, 9), (4, 1), (9, 2)], "id long, v long")
+    got = sorted((r["id"], r["m"]) for r in running_max_by_integer_order(df, "id", "v", "m", width=2).collect())
+    assert got == [(1, None), (2, 5), (2, 5), (3, 5), (4, 9), (9, 9)]
