@@ -84,6 +84,12 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
+def table_preview(df: DataFrame, n: int = 3, order: str = "row_id") -> DataFrame:
+    """The first ``n`` rows by the export's running index (a distributed top-k,
+    so the preview is the same however the table is split)."""
+    return df.orderBy(F.col(order).asc()).limit(n)
+
+
 def time_coverage(tables: dict[str, DataFrame], time: str = "time") -> DataFrame:
     """First and last valid observation time per table, whatever the file order."""
     parts = [
@@ -234,6 +240,22 @@ def rows_of_streets(df: DataFrame, streets: DataFrame) -> DataFrame:
     return df.join(F.broadcast(streets.select("street").distinct()), "street", "left_semi")
 
 
+def select_series(
+    df: DataFrame, streets: Sequence[str] | None = None, pairs: Sequence[tuple[str, int]] | None = None
+) -> DataFrame:
+    """Rows of the chosen streets, or of the chosen (street, weekday) series.
+
+    The choice is a short literal list, joined as a broadcast semi-join.
+    """
+    spark = df.sparkSession
+    if pairs is not None:
+        chosen = spark.createDataFrame(list(pairs), "street string, weekday int")
+        return df.join(F.broadcast(chosen), ["street", "weekday"], "left_semi")
+    if streets is not None:
+        return df.join(F.broadcast(spark.createDataFrame([(s,) for s in streets], "street string")), "street", "left_semi")
+    return df
+
+
 def busiest_street_rows(features: DataFrame, ranking: DataFrame) -> DataFrame:
     return rows_of_streets(features, ranking).select(
         "row_id", "time", "street", "weekday", "hour", *JAM_MEASURES

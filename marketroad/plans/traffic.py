@@ -173,6 +173,12 @@ def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[s
     return paths
 
 
+def load_prepared(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables written by :func:`prepare`, for the forecasting stage."""
+    names = ("quarantine", "train", "validation", "profiles", "streets")
+    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in names}
+
+
 def traffic_preparation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run :func:`prepare` and return the stored training profiles."""
     paths = prepare(spark, root, out_dir or run_dir(spark, "traffic-preparation"))

@@ -163,4 +163,12 @@ def read_traffic_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     The index column becomes ``row_id``; the rest follow the declared schema,
     so ``time`` stays text until :func:`marketroad.functions.times.parse_strict_time`.
     """
-    return spark.read.schema(SCHEMAS[name]).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("header", "true")
+        .option("mode", "PERMISSIVE")
+        # Blanks are data: a street with a trailing blank is another street.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
