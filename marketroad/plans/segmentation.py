@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketroad.operators import segmentation as seg
 from marketroad.session import run_dir
-from marketroad.sources import read_table
+from marketroad.sources import export_csv, read_table, write_new_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,12 +41,12 @@ def rfm_segments(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
     return seg.segmentation(_t(spark, root, "order_headers"), _t(spark, root, "order_details"), year)
 
 
-def publish_segments(segments: DataFrame, table_path: str, csv_path: str) -> None:
-    """Store the segments as a new Parquet table (refusing to overwrite) and
-    export them as CSV with a header row and ``NULL`` for missing labels."""
-    segments.write.mode("errorifexists").parquet(table_path)
-    stored = segments.sparkSession.read.parquet(table_path)
-    stored.write.mode("errorifexists").option("header", "true").option("nullValue", "NULL").csv(csv_path)
+def publish_segments(segments: DataFrame, table_path: str, csv_path: str, table_name: str | None = None) -> None:
+    """Store the segments as a new table (refusing to overwrite; registered in
+    the catalog as ``table_name`` when given) and export the stored rows as CSV
+    with a header row and ``NULL`` for missing labels."""
+    write_new_table(segments, table_path, table_name)
+    export_csv(segments.sparkSession.read.parquet(table_path), csv_path)
 
 
 def rfm_segmentation_publish(spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997) -> DataFrame:
@@ -79,7 +79,7 @@ def _stored_segments(spark: SparkSession, root: str, out_dir: str, year: int) ->
     """Segments written once and read back, so both recommendation branches
     share one computation instead of recomputing the quintiles."""
     path = os.path.join(out_dir, "segments")
-    rfm_segments(spark, root, year).write.mode("errorifexists").parquet(path)
+    write_new_table(rfm_segments(spark, root, year), path)
     return spark.read.parquet(path)
 
 
@@ -95,7 +95,7 @@ def segment_category_trends(
     segments = _stored_segments(spark, root, out_dir, year)
     top = seg.top_categories_by_segment(seg.segment_purchases(customer_product_counts(spark, root, year), segments), k)
     path = os.path.join(out_dir, "segment_category_trends")
-    top.write.mode("errorifexists").parquet(path)
+    write_new_table(top, path)
     return spark.read.parquet(path)
 
 
@@ -128,7 +128,7 @@ def supplier_recommendations(
     segments = _stored_segments(spark, root, out_dir, year)
     purchases = seg.segment_supplier_purchases(segments, customer_supplier_counts(spark, root, year))
     path = os.path.join(out_dir, "supplier_recommendations")
-    seg.top_suppliers_by_category(purchases, k).write.mode("errorifexists").parquet(path)
+    write_new_table(seg.top_suppliers_by_category(purchases, k), path)
     return spark.read.parquet(path)
 
 
@@ -141,11 +141,11 @@ def publish_segmentation_study(spark: SparkSession, root: str, out_dir: str | No
     publish_segments(rfm_segments(spark, root, year), seg_path, os.path.join(out_dir, "segments_csv"))
     segments = spark.read.parquet(seg_path)
     trends = seg.top_categories_by_segment(seg.segment_purchases(customer_product_counts(spark, root, year), segments))
-    trends.write.mode("errorifexists").parquet(os.path.join(out_dir, "segment_category_trends"))
+    write_new_table(trends, os.path.join(out_dir, "segment_category_trends"))
     recs = seg.top_suppliers_by_category(
         seg.segment_supplier_purchases(segments, customer_supplier_counts(spark, root, year))
     )
-    recs.write.mode("errorifexists").parquet(os.path.join(out_dir, "supplier_recommendations"))
+    write_new_table(recs, os.path.join(out_dir, "supplier_recommendations"))
     outputs = ["segments", "segment_category_trends", "supplier_recommendations"]
     parts = [
         spark.read.parquet(os.path.join(out_dir, name)).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -1,5 +1,6 @@
 """Readers with declared schemas for the order database and the traffic exports."""
 
+from marketroad.sources.sinks import export_csv, write_new_table
 from marketroad.sources.tables import (
     SCHEMAS,
     read_table,
@@ -8,4 +9,12 @@ from marketroad.sources.tables import (
     stream_table,
 )
 
-__all__ = ["SCHEMAS", "read_table", "read_tables", "read_traffic_csv", "stream_table"]
+__all__ = [
+    "SCHEMAS",
+    "export_csv",
+    "read_table",
+    "read_tables",
+    "read_traffic_csv",
+    "stream_table",
+    "write_new_table",
+]

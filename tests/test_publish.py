@@ -42,3 +42,13 @@ def test_views_are_published(spark, root):
     sales.order_invoices(spark, root)
     assert spark.table(sales.DISCOUNTED_LINES_VIEW).count() > 0
     assert spark.table(sales.ORDER_INVOICES_VIEW).count() > 0
+
+
+def test_segments_can_be_registered_as_a_catalog_table(spark, root, scratch):
+    from marketroad.plans.segmentation import publish_segments, rfm_segments
+
+    name = "rfm_segments_" + os.path.basename(scratch).replace("-", "_")
+    publish_segments(rfm_segments(spark, root), os.path.join(scratch, "t"), os.path.join(scratch, "csv"), table_name=name)
+    assert spark.table(name).count() == spark.read.parquet(os.path.join(scratch, "t")).count() > 0
+    with pytest.raises(Exception):
+        publish_segments(rfm_segments(spark, root), os.path.join(scratch, "t2"), os.path.join(scratch, "csv2"), table_name=name)
