@@ -81,16 +81,17 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors' Python workers.
+    """Make this package importable on the Python workers of a local-mode session.
 
-    Zips the package once per Spark context on the driver and registers it
-    with ``addPyFile``, which serves the archive from the driver to every
-    executor (also to executors that join later), like ``--py-files``.
+    Zips the package once per Spark context and registers it with
+    ``addPyFile``. On a cluster the package is deployed with the application
+    (``spark-submit --py-files`` or an installed wheel), so nothing is written
+    to a machine-local folder there.
     """
     import shutil
 
     ctx = spark.sparkContext
-    if id(ctx) in _SHIPPED:
+    if id(ctx) in _SHIPPED or not ctx.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = shutil.make_archive(
