@@ -58,3 +58,19 @@ def test_closed_forms_and_interval_growth():
 
 def test_too_short_series_report_a_status():
     assert arima.fit(np.array([5.0]), (1, 1, 1)).status == "too_short"
+
+
+def test_integrated_forecast_variance_matches_the_psi_weight_formula():
+    from statistics import NormalDist
+
+    rng = np.random.default_rng(21)
+    e = rng.normal(size=1201)
+    w = e[1:] + 0.5 * e[:-1]
+    y = 100 + np.cumsum(w)
+    model = arima.fit(y[:300], (0, 1, 1))
+    pred, lo, hi = arima.forecast(y[:300], model, 5, alpha=0.05)
+    theta, sigma2 = model.ma[0], model.sigma2
+    expected = [sigma2 * (1 + h * (1 + theta) ** 2) for h in range(5)]
+    got = ((hi - pred) / NormalDist().inv_cdf(0.975)) ** 2
+    assert np.allclose(got, expected, rtol=1e-3)
+    assert abs(theta - 0.5) < 0.15
