@@ -126,25 +126,12 @@ def approx_street_delay_percentiles(spark: SparkSession, root: str) -> DataFrame
     return approx.approx_street_delay_percentiles(features(spark, root))
 
 
-def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return validation.orphan_order_lines(
-        _t(spark, root, "order_details"), _t(spark, root, "order_headers"), _t(spark, root, "products")
-    )
 
 
-def orphan_order_customers(spark: SparkSession, root: str) -> DataFrame:
-    return validation.orphan_order_customers(_t(spark, root, "order_headers"), _t(spark, root, "customers"))
 
 
-def approx_monthly_active_customers(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
-    return approx.approx_monthly_active_customers(_t(spark, root, "order_headers"), year)
 
 
-def approx_rfm_quintile_edges(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
-    from marketroad.operators.segmentation import rfm_frequency_monetary
-
-    fm = rfm_frequency_monetary(_t(spark, root, "order_headers"), _t(spark, root, "order_details"), year)
-    return approx.approx_quantile_edges(fm.where(F.col("customer_id").isNotNull()), ("frequency", "amount"))
 
 
 def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[str, str]:

@@ -15,7 +15,7 @@ def root(request, data_dir):
 
 def test_distinct_buyers_within_five_percent(spark, root):
     exact = {r["month"]: r["customers"] for r in sales.monthly_active_customers(spark, root).collect()}
-    approx = {r["month"]: r["customers"] for r in traffic.approx_monthly_active_customers(spark, root).collect()}
+    approx = {r["month"]: r["customers"] for r in sales.approx_monthly_active_customers(spark, root).collect()}
     assert approx.keys() == exact.keys()
     for month, count in exact.items():
         assert abs(approx[month] - count) <= 0.05 * count
@@ -31,7 +31,7 @@ def _rank_ok(values, edge, fraction):
 
 def test_quintile_edges_are_near_their_ranks(spark, root):
     fm = segmentation.rfm_frequency_monetary(spark, root).where("customer_id IS NOT NULL").collect()
-    edges = traffic.approx_rfm_quintile_edges(spark, root).collect()
+    edges = sales.approx_rfm_quintile_edges(spark, root).collect()
     assert len(edges) == 8
     for row in edges:
         values = [float(r[row["measure"]]) for r in fm]

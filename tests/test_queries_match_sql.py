@@ -36,8 +36,8 @@ CASES = [
     (segmentation.customer_supplier_counts, segmentation_sql.CUSTOMER_SUPPLIER_COUNTS_SQL),
     (segmentation.segment_supplier_purchases, segmentation_sql.SEGMENT_SUPPLIER_PURCHASES_SQL),
     (segmentation.supplier_recommendations, segmentation_sql.SUPPLIER_RECOMMENDATIONS_SQL),
-    (traffic.orphan_order_lines, traffic_sql.ORPHAN_ORDER_LINES_SQL),
-    (traffic.orphan_order_customers, traffic_sql.ORPHAN_ORDER_CUSTOMERS_SQL),
+    (sales.orphan_order_lines, traffic_sql.ORPHAN_ORDER_LINES_SQL),
+    (sales.orphan_order_customers, traffic_sql.ORPHAN_ORDER_CUSTOMERS_SQL),
     (traffic.table_profile, traffic_sql.TABLE_PROFILE_SQL),
     (traffic.time_coverage, traffic_sql.TIME_COVERAGE_SQL),
     (traffic.jam_street_ranking, traffic_sql.JAM_STREET_RANKING_SQL),
