@@ -77,3 +77,38 @@ def test_monthly_distinct_buyers_count_each_customer_once_across_restarts(spark,
     want = {(r[0], r[1]): r[2] for r in expected.collect()}
     got = {(r["year"], r["month"]): r["customers"] for r in spark.read.parquet(table).collect()}
     assert got == want
+
+
+def _restart_twice(spark, data_dir, scratch, table_name, start_job):
+    root = os.path.join(data_dir, "odd")
+    files = _chunks(spark, root, table_name, scratch, 3)
+    source, table, ck = (os.path.join(scratch, n) for n in ("source", "table", "ck"))
+    _deliver(files[:1], source, 0)
+    start_job(spark, source, table, ck, max_files_per_trigger=1)
+    _deliver(files[1:], source, 1)
+    start_job(spark, source, table, ck, max_files_per_trigger=1)
+    return root, spark.read.parquet(table)
+
+
+def _same_rows(a, b):
+    key = str
+    ra, rb = sorted(rows_of_spark(a)[1], key=key), sorted(rows_of_spark(b)[1], key=key)
+    assert len(ra) == len(rb)
+    for x, y in zip(ra, rb):
+        for u, v in zip(x, y):
+            assert (u is None and v is None) or u == v or abs(u - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_running_alert_pivot_and_counts_after_restart(spark, data_dir, scratch):
+    root, pivot = _restart_twice(spark, data_dir, os.path.join(scratch, "p"), "alerts", jobs.alert_pivot_stream)
+    alerts = read_table(spark, root, "alerts")
+    _same_rows(pivot.select(*traffic.alert_pivot(alerts).columns), traffic.alert_pivot(alerts))
+    root, counts = _restart_twice(spark, data_dir, os.path.join(scratch, "c"), "alerts", jobs.alert_type_counts_stream)
+    expected = traffic.alert_type_counts(alerts).where("scope = 'all'").select("type", "alerts")
+    _same_rows(counts.select("type", "alerts"), expected)
+
+
+def test_running_street_ranking_after_restart(spark, data_dir, scratch):
+    root, ranking = _restart_twice(spark, data_dir, scratch, "jams", jobs.street_ranking_stream)
+    expected = traffic.jam_street_ranking(read_table(spark, root, "jams"))
+    _same_rows(ranking.select(*expected.columns), expected)
