@@ -194,18 +194,16 @@ def forecast_profiles(
     return aligned_forecasts(fit_forecast(train, test_horizons(test, keys), specs, keys, alpha), test, keys)
 
 
-def compare_models(
+def per_series_scores(
     split: DataFrame, models: Sequence[tuple[str, tuple[int, int, int], bool]] = COMPARED_MODELS, alpha: float = 0.1
 ) -> DataFrame:
-    """Mean MAPE over series of each model; ``rank`` 1 is the lowest.
-
-    The grouped fit runs once: fit status and scores per series come from a
-    single pass over its output.
-    """
+    """Per series and model: whether the fit succeeded and the MAPE of its
+    forecast of the held-out tail. The grouped fit runs once; status and
+    scores come from a single pass over its output."""
     train, test = series_parts(split)
     forecasts = fit_forecast(train, test_horizons(test), models, alpha=alpha)
     valid = F.col("actual").isNotNull() & ~F.isnan("actual") & F.col("prediction").isNotNull()
-    per_series = (
+    return (
         forecasts.join(test, [*SERIES, "step"], "left")
         .groupBy(*SERIES, "model", "p", "d", "q")
         .agg(
@@ -213,17 +211,39 @@ def compare_models(
             F.avg(F.when(valid, ape(F.col("actual"), F.col("prediction")))).alias("mape"),
         )
     )
-    summary = per_series.groupBy("model", "p", "d", "q").agg(
+
+
+def _summarise(per_series: DataFrame, by: Sequence[str]) -> DataFrame:
+    return per_series.groupBy(*by, "model", "p", "d", "q").agg(
         F.count(F.lit(1)).alias("series"),
         F.count_if("fitted").alias("fitted"),
         F.count("mape").alias("scored"),
         F.avg("mape").alias("mean_mape"),
     )
+
+
+def compare_models(
+    split: DataFrame, models: Sequence[tuple[str, tuple[int, int, int], bool]] = COMPARED_MODELS, alpha: float = 0.1
+) -> DataFrame:
+    """Mean MAPE over series of each model; ``rank`` 1 is the lowest."""
+    summary = _summarise(per_series_scores(split, models, alpha), [])
     return summary.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean_mape").asc_nulls_last(), "model")).cast("int")
     ).select("model", "p", "d", "q", "series", "fitted", "scored", "mean_mape", "rank")
 
 
+def compare_models_by_street(
+    split: DataFrame, models: Sequence[tuple[str, tuple[int, int, int], bool]] = COMPARED_MODELS, alpha: float = 0.1
+) -> DataFrame:
+    """Per street, each model's mean MAPE over the street's weekday series and
+    its rank among the models (1 = lowest; the window holds one row per model)."""
+    summary = _summarise(per_series_scores(split, models, alpha), ["street"])
+    w = Window.partitionBy("street").orderBy(F.col("mean_mape").asc_nulls_last(), "model")
+    return summary.withColumn("rank", F.row_number().over(w).cast("int")).select(
+        "street", "model", "p", "d", "q", "series", "fitted", "scored", "mean_mape", "rank"
+    )
+
+
 def interval_coverage(
     split: DataFrame, models: Sequence[tuple[str, tuple[int, int, int], bool]] = COMPARED_MODELS, alpha: float = 0.1
 ) -> DataFrame:

@@ -45,6 +45,11 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return fc.compare_models(profile_split(spark, root))
 
 
+def model_comparison_by_street(spark: SparkSession, root: str) -> DataFrame:
+    """The model ranking of :func:`model_comparison` within each street."""
+    return fc.compare_models_by_street(profile_split(spark, root))
+
+
 def forecast_interval_coverage(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     """How often the held-out profile points fall inside each compared model's
     prediction interval."""

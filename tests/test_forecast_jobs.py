@@ -46,3 +46,18 @@ def test_validation_scores_raw_rows_by_position(spark):
     last_train = values[8]  # 90% of 10 points: the first 9 are train
     expected = sum(abs(a - last_train) / a for a in (15.0, 30.0, 7.5)) / 3
     assert (row["horizon"], row["n"]) == (3, 3) and math.isclose(row["mape"], expected)
+
+
+def test_by_street_ranking_agrees_with_per_series_scores(spark):
+    series = {("A", wd): [100.0 + ((h * 3 + wd) % 7) * 5 for h in range(20)] for wd in range(3)}
+    series.update({("B", wd): [50.0 + h * 2 + (h % 3) for h in range(20)] for wd in range(2)})
+    split = splits.train_test_split(_profiles(spark, series))
+    models = [("RW", (0, 1, 0), False), ("MEAN", (0, 0, 0), True)]
+    per_series = fc.per_series_scores(split, models).collect()
+    by_street = {(r["street"], r["model"]): r for r in fc.compare_models_by_street(split, models).collect()}
+    for street in ("A", "B"):
+        for model in ("RW", "MEAN"):
+            scores = [r["mape"] for r in per_series if r["street"] == street and r["model"] == model]
+            assert math.isclose(by_street[(street, model)]["mean_mape"], sum(scores) / len(scores))
+        ranks = sorted(by_street[(street, m)]["rank"] for m in ("RW", "MEAN"))
+        assert ranks == [1, 2]
