@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketroad.operators import forecasting as fc
 from marketroad.operators import splits, traffic
 from marketroad.session import run_dir, ship_package
-from marketroad.sources import read_table
+from marketroad.sources import read_table, write_new_table
 
 
 def _split_of(features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,8 +101,8 @@ def tune(spark: SparkSession, root: str, out_dir: str, k: int = 10, **grid) -> s
     _, split = busiest_parts(spark, root, k)
     candidates_path = os.path.join(out_dir, "candidates")
     params_path = os.path.join(out_dir, "orders")
-    fc.tune_orders(split, **grid).write.mode("overwrite").parquet(candidates_path)
-    fc.best_orders(spark.read.parquet(candidates_path)).write.mode("overwrite").parquet(params_path)
+    write_new_table(fc.tune_orders(split, **grid), candidates_path)
+    write_new_table(fc.best_orders(spark.read.parquet(candidates_path)), params_path)
     return params_path
 
 

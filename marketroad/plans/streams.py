@@ -30,28 +30,28 @@ def jams_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
 def stream_hourly_profile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     table, ck = _paths(spark, "hourly-profile-stream", out_dir)
     jobs.hourly_profile_stream(spark, root, table, ck, file_glob="jams.parquet")
-    return spark.read.parquet(table)
+    return jobs.read_running_table(spark, table)
 
 
 def stream_street_ranking(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     table, ck = _paths(spark, "street-ranking-stream", out_dir)
     jobs.street_ranking_stream(spark, root, table, ck, file_glob="jams.parquet")
-    return spark.read.parquet(table)
+    return jobs.read_running_table(spark, table)
 
 
 def stream_alert_pivot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     table, ck = _paths(spark, "alert-pivot-stream", out_dir)
     jobs.alert_pivot_stream(spark, root, table, ck, file_glob="alerts.parquet")
-    return spark.read.parquet(table)
+    return jobs.read_running_table(spark, table)
 
 
 def stream_alert_type_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     table, ck = _paths(spark, "alert-type-stream", out_dir)
     jobs.alert_type_counts_stream(spark, root, table, ck, file_glob="alerts.parquet")
-    return spark.read.parquet(table)
+    return jobs.read_running_table(spark, table)
 
 
 def stream_monthly_active_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     table, ck = _paths(spark, "monthly-active-stream", out_dir)
     jobs.monthly_active_customers_stream(spark, root, table, ck, file_glob="order_headers.parquet")
-    return spark.read.parquet(table)
+    return jobs.read_running_table(spark, table)

@@ -3,14 +3,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketroad.operators import approx, splits, traffic, validation
-from marketroad.session import run_dir
-from marketroad.sources import read_table
+from marketroad.session import list_folders, path_exists, run_dir
+from marketroad.sources import read_table, write_new_table
 
 TRAFFIC_TABLES = ("jams", "irregularities", "alerts")
 
@@ -56,7 +58,7 @@ def calendar_features(spark: SparkSession, root: str, quarantine_path: str | Non
     to ``quarantine_path`` (default: a fresh folder below the shared folder)."""
     jams = _t(spark, root, "jams")
     quarantine_path = quarantine_path or os.path.join(run_dir(spark, "jams-quarantine"), "quarantine")
-    traffic.quarantined_times(jams).write.mode("overwrite").parquet(quarantine_path)
+    write_new_table(traffic.quarantined_times(jams), quarantine_path)
     return traffic.calendar_features(jams)
 
 
@@ -134,6 +136,9 @@ def approx_street_delay_percentiles(spark: SparkSession, root: str) -> DataFrame
 
 
 
+PREPARED_TABLES = ("export_profile", "quarantine", "streets", "train", "validation", "profiles")
+
+
 def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[str, str]:
     """Prepare the forecasting inputs and write them under ``out_dir``.
 
@@ -141,29 +146,47 @@ def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[s
     bad time, keeps the ``k`` streets with the longest average jams, splits
     each of their street-and-weekday series 80/20 in row order, and writes
     the train rows, validation rows (with weekday, hour and position) and
-    the hourly training profiles. A rerun overwrites its own outputs.
+    the hourly training profiles, with a data profile of the three exports.
+
+    Each run writes a new version folder ``out_dir/run-<time>-<id>``; readers
+    (:func:`load_prepared`) take the newest complete one, so a rerun
+    replaces the outputs seen by later stages without deleting anything.
     Returns the paths written.
     """
-    exports = {name: _t(spark, root, name) for name in TRAFFIC_TABLES}
-    paths = {name: os.path.join(out_dir, name) for name in ("quarantine", "train", "validation", "profiles", "streets")}
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = os.path.join(out_dir, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+    paths = {name: os.path.join(version, name) for name in PREPARED_TABLES}
+    exports = {name: read_table(spark, root, name) for name in TRAFFIC_TABLES}
     jams = exports["jams"]
-    traffic.quarantined_times(jams).write.mode("overwrite").parquet(paths["quarantine"])
-    ranking = traffic.jam_street_ranking(jams, k)
-    ranking.write.mode("overwrite").parquet(paths["streets"])
+    write_new_table(traffic.table_profile(exports), paths["export_profile"])
+    write_new_table(traffic.quarantined_times(jams), paths["quarantine"])
+    write_new_table(traffic.jam_street_ranking(jams, k), paths["streets"])
     busiest = traffic.rows_of_streets(traffic.calendar_features(jams), spark.read.parquet(paths["streets"]))
-    split = splits.validation_split(busiest)
-    split.write.mode("overwrite").partitionBy("part").parquet(os.path.join(out_dir, "split"))
-    stored = spark.read.parquet(os.path.join(out_dir, "split"))
-    stored.where(F.col("part") == "train").drop("part").write.mode("overwrite").parquet(paths["train"])
-    stored.where(F.col("part") == "validation").drop("part").write.mode("overwrite").parquet(paths["validation"])
-    splits.training_profiles(stored).write.mode("overwrite").parquet(paths["profiles"])
+    split_path = os.path.join(version, "split")
+    splits.validation_split(busiest).write.mode("errorifexists").partitionBy("part").parquet(split_path)
+    stored = spark.read.parquet(split_path)
+    write_new_table(stored.where(F.col("part") == "train").drop("part"), paths["train"])
+    write_new_table(stored.where(F.col("part") == "validation").drop("part"), paths["validation"])
+    write_new_table(splits.training_profiles(stored), paths["profiles"])
     return paths
 
 
+def latest_prepared(spark: SparkSession, out_dir: str) -> str:
+    """The newest complete version folder written by :func:`prepare`."""
+    versions = [
+        d
+        for d in list_folders(spark, out_dir)
+        if d.startswith("run-") and path_exists(spark, os.path.join(out_dir, d, "profiles", "_SUCCESS"))
+    ]
+    if not versions:
+        raise FileNotFoundError(f"no prepared tables under {out_dir}")
+    return os.path.join(out_dir, versions[-1])
+
+
 def load_prepared(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The tables written by :func:`prepare`, for the forecasting stage."""
-    names = ("quarantine", "train", "validation", "profiles", "streets")
-    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in names}
+    """The tables of the newest run of :func:`prepare`, for the forecasting stage."""
+    version = latest_prepared(spark, out_dir)
+    return {name: spark.read.parquet(os.path.join(version, name)) for name in PREPARED_TABLES}
 
 
 def traffic_preparation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

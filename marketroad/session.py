@@ -102,3 +102,30 @@ def ship_package(spark: SparkSession) -> None:
     )
     ctx.addPyFile(archive)
     _SHIPPED.add(id(ctx))
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` on any Hadoop file system (local,
+    HDFS, object stores); empty when ``path`` does not exist."""
+    fs, folder = _fs_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _fs_path(spark, path)
+    return bool(fs.exists(target))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself earlier in the same run."""
+    fs, target = _fs_path(spark, path)
+    if fs.exists(target):
+        fs.delete(target, True)

@@ -9,14 +9,19 @@ loss or double counting.
 * The ingest deduplicates on ``row_id`` with streaming state and appends to a
   Parquet file sink, whose commit log makes each micro-batch land once.
 * Running aggregates keep one state row per group (street and hour, street,
-  type, or month), run in complete mode, and publish every micro-batch by
-  overwriting their result table, so a replayed batch rewrites the same
-  result. No watermark is set: late rows still update their groups.
+  type, or month) and run in complete mode. Every micro-batch publishes the
+  whole result as a new snapshot folder ``table/batch=<id>/attempt=<id>``;
+  readers (:func:`read_running_table`) take a finished snapshot of the
+  newest batch, so they never see a half-written result, and a replayed
+  batch writes an equal snapshot beside the first. A query removes only the
+  snapshots it wrote itself earlier in the same run. No watermark is set:
+  late rows still update their groups.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketroad.functions.nulls import nan_to_null
 from marketroad.functions.times import hour, parse_strict_time, weekday
+from marketroad.session import list_folders, path_exists, remove_own_folder
 from marketroad.operators.traffic import ALERT_TYPES, JAM_MEASURES, alert_type_columns, rank_streets
 from marketroad.sources.tables import SCHEMAS
 
@@ -109,11 +115,17 @@ def ingest_jams(
 def _publish_complete(
     aggregated: DataFrame, table: str, checkpoint: str, finish, until_done: bool
 ) -> StreamingQuery:
-    """Run a complete-mode aggregation and overwrite ``table`` with
-    ``finish(result)`` after every micro-batch."""
+    """Run a complete-mode aggregation and publish ``finish(result)`` as a new
+    snapshot under ``table`` after every micro-batch."""
+    spark = aggregated.sparkSession
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(table)
+        path = os.path.join(table, f"batch={batch_id:012d}", f"attempt={uuid.uuid4().hex}")
+        finish(batch).write.mode("errorifexists").parquet(path)
+        for older in written:
+            remove_own_folder(spark, older)
+        written[:] = [path]
 
     writer = (
         aggregated.writeStream.outputMode("complete")
@@ -123,6 +135,16 @@ def _publish_complete(
     return _run(_trigger(writer, until_done).start(), until_done)
 
 
+def read_running_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished snapshot of a running-aggregate table."""
+    for batch in reversed(list_folders(spark, table)):
+        for attempt in list_folders(spark, os.path.join(table, batch)):
+            path = os.path.join(table, batch, attempt)
+            if path_exists(spark, os.path.join(path, "_SUCCESS")):
+                return spark.read.parquet(path)
+    raise FileNotFoundError(f"no finished snapshot under {table}")
+
+
 def _valid_jams(spark: SparkSession, source: str, file_glob: str | None, max_files: int | None) -> DataFrame:
     raw = read_stream(spark, source, "jams", file_glob, max_files)
     parsed = raw.withColumn("_t", parse_strict_time(F.col("time")))

@@ -24,11 +24,14 @@ def test_segments_are_stored_and_exported_and_never_overwritten(spark, root, scr
 
 
 def test_preparation_rerun_replaces_its_outputs(spark, root, scratch):
-    first = {k: spark.read.parquet(p).count() for k, p in traffic.prepare(spark, root, scratch).items()}
-    second = {k: spark.read.parquet(p).count() for k, p in traffic.prepare(spark, root, scratch).items()}
-    assert first == second and first["profiles"] > 0
-    train = spark.read.parquet(os.path.join(scratch, "train"))
-    assert {"weekday", "hour", "pos"} <= set(train.columns)
+    first = traffic.prepare(spark, root, scratch)
+    second = traffic.prepare(spark, root, scratch)
+    assert traffic.latest_prepared(spark, scratch) == os.path.dirname(second["profiles"]) != os.path.dirname(first["profiles"])
+    loaded = traffic.load_prepared(spark, scratch)
+    counts = {k: df.count() for k, df in loaded.items()}
+    assert counts == {k: spark.read.parquet(p).count() for k, p in first.items()} and counts["profiles"] > 0
+    assert {"weekday", "hour", "pos"} <= set(loaded["train"].columns)
+    assert {r["table_name"] for r in loaded["export_profile"].collect()} == {"jams", "irregularities", "alerts"}
 
 
 def test_sales_batch_writes_every_report(spark, root, scratch):

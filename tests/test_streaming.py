@@ -53,7 +53,7 @@ def test_running_profile_after_restart_equals_the_batch_profile(spark, data_dir,
     _deliver(files[1:], source, 1)
     jobs.hourly_profile_stream(spark, source, table, ck, max_files_per_trigger=1)
     batch = traffic.hourly_profile(traffic.calendar_features(read_table(spark, root, "jams")))
-    got = {tuple(r[:3]): r[3:] for r in rows_of_spark(spark.read.parquet(table).select(*batch.columns))[1]}
+    got = {tuple(r[:3]): r[3:] for r in rows_of_spark(jobs.read_running_table(spark, table).select(*batch.columns))[1]}
     want = {tuple(r[:3]): r[3:] for r in rows_of_spark(batch)[1]}
     assert got.keys() == want.keys()
     for key, values in want.items():
@@ -75,7 +75,7 @@ def test_monthly_distinct_buyers_count_each_customer_once_across_restarts(spark,
         "year", "month"
     ).agg(F.count_distinct("customer_id"))
     want = {(r[0], r[1]): r[2] for r in expected.collect()}
-    got = {(r["year"], r["month"]): r["customers"] for r in spark.read.parquet(table).collect()}
+    got = {(r["year"], r["month"]): r["customers"] for r in jobs.read_running_table(spark, table).collect()}
     assert got == want
 
 
@@ -87,7 +87,7 @@ def _restart_twice(spark, data_dir, scratch, table_name, start_job):
     start_job(spark, source, table, ck, max_files_per_trigger=1)
     _deliver(files[1:], source, 1)
     start_job(spark, source, table, ck, max_files_per_trigger=1)
-    return root, spark.read.parquet(table)
+    return root, jobs.read_running_table(spark, table)
 
 
 def _same_rows(a, b):
