@@ -373,3 +373,233 @@ def _step_matrix(t: np.ndarray, r: int, d: int) -> np.ndarray:
         m[row, 0] = 1.0
         m[row, r : row + 1] = 1.0
     return m
+
+
+# ---------------------------------------------------------------- many series at once
+#
+# The fitting jobs hand a task many short series of the same order. The
+# functions below run the same Nelder-Mead steps for all of them in lockstep:
+# each series follows exactly the path it would follow alone, but every
+# likelihood evaluation is one batched array computation, so the per-call
+# overhead is paid once per step instead of once per series.
+
+
+def constrain_many(u: np.ndarray) -> np.ndarray:
+    """Row-wise :func:`constrain` of an ``(m, k)`` array."""
+    r = np.tanh(u)
+    coef = np.zeros_like(r)
+    for j in range(r.shape[1]):
+        prev = coef[:, :j].copy()
+        coef[:, :j] = prev - r[:, j : j + 1] * prev[:, ::-1]
+        coef[:, j] = r[:, j]
+    return coef
+
+
+def autocovariances_many(ar: np.ndarray, ma: np.ndarray, lags: int) -> np.ndarray:
+    """Row-wise :func:`autocovariances` for ``(m, p)`` AR and ``(m, q)`` MA rows."""
+    m, p = ar.shape
+    q = ma.shape[1]
+    theta = np.concatenate([np.ones((m, 1)), ma], axis=1)
+    psi = theta.copy()
+    for j in range(1, q + 1):
+        for i in range(min(j, p)):
+            psi[:, j] += ar[:, i] * psi[:, j - 1 - i]
+    size = max(lags, p + 1, q + 1)
+    c = np.zeros((m, size))
+    for k in range(q + 1):
+        c[:, k] = np.sum(theta[:, k:] * psi[:, : q + 1 - k], axis=1)
+    if not p:
+        return c[:, :lags]
+    system = np.eye(p + 1)[None, :, :] - np.einsum("mi,ijk->mjk", ar, _lag_pattern(p))
+    gamma = np.zeros((m, size))
+    gamma[:, : p + 1] = np.linalg.solve(system, c[:, : p + 1, None])[:, :, 0]
+    rev = ar[:, ::-1]
+    for k in range(p + 1, size):
+        gamma[:, k] = c[:, k] + np.sum(rev * gamma[:, k - p : k], axis=1)
+    return gamma[:, :lags]
+
+
+class _Batch:
+    """Padded data of series sharing one order, and their batched objective."""
+
+    def __init__(self, ws: list[np.ndarray], p: int, q: int, include_mean: bool):
+        self.p, self.q, self.include_mean = p, q, include_mean
+        self.n = np.array([len(w) for w in ws], dtype=float)
+        width = max(len(w) for w in ws)
+        self.w = np.zeros((len(ws), width))
+        self.pad = np.ones((len(ws), width), dtype=bool)
+        for i, w in enumerate(ws):
+            self.w[i, : len(w)] = w
+            self.pad[i, : len(w)] = False
+        self.scale = np.array([float(np.std(w)) or float(np.max(np.abs(w))) or 1.0 for w in ws])
+        self.index = _toeplitz_index(width)
+
+    def terms(self, x: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ssq, logdet) for parameter rows ``x`` of series ``rows``."""
+        p, q = self.p, self.q
+        ar = constrain_many(x[:, :p])
+        ma = -constrain_many(x[:, p : p + q])
+        scale = self.scale[rows]
+        mean = x[:, p + q] * scale if self.include_mean else np.zeros(len(rows))
+        pad = self.pad[rows]
+        y = (self.w[rows] - mean[:, None]) / scale[:, None]
+        y[pad] = 0.0
+        gamma = autocovariances_many(ar, ma, self.w.shape[1])
+        cov = gamma[:, self.index]
+        # Padded positions get an identity block: they add nothing to either term.
+        cov[pad] = 0.0
+        cov.transpose(0, 2, 1)[pad] = 0.0
+        diag = np.einsum("mii->mi", cov)
+        diag[pad] = 1.0
+        sign, logdet = np.linalg.slogdet(cov)
+        try:
+            z = np.linalg.solve(cov, y[:, :, None])[:, :, 0]
+        except np.linalg.LinAlgError:
+            z = np.full_like(y, np.nan)
+            for i in range(len(rows)):
+                try:
+                    z[i] = np.linalg.solve(cov[i], y[i])
+                except np.linalg.LinAlgError:
+                    pass
+        ssq = np.sum(y * z, axis=1)
+        bad = ~((sign > 0) & np.isfinite(ssq) & (ssq >= 0))
+        ssq[bad] = np.inf
+        logdet[bad] = np.inf
+        return ssq, logdet
+
+    def objective(self, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        with np.errstate(all="ignore"):
+            ssq, logdet = self.terms(x, rows)
+            n = self.n[rows]
+            value = 0.5 * (n * np.log(ssq / n) + logdet)
+        value[~np.isfinite(value)] = np.inf
+        return value
+
+
+def nelder_mead_many(
+    fun, x0: np.ndarray, step: float = 0.5, max_evals: int | None = None, xatol: float = 1e-4, fatol: float = 1e-4
+) -> np.ndarray:
+    """:func:`nelder_mead` for ``m`` independent problems in lockstep.
+
+    ``fun(points, rows)`` evaluates problem ``rows[i]`` at ``points[i]``.
+    Each problem takes exactly the steps it would take alone and stops on
+    its own tolerance or evaluation budget.
+    """
+    m, k = x0.shape
+    if k == 0:
+        return x0
+    max_evals = max_evals or 200 * k
+    alpha, gamma, rho, sigma = 1.0, 1.0 + 2.0 / k, 0.75 - 1.0 / (2 * k), 1.0 - 1.0 / k
+    simplex = np.repeat(x0[:, None, :], k + 1, axis=1)
+    simplex[:, 1:, :] += step * np.eye(k)[None, :, :]
+    values = fun(simplex.reshape(-1, k), np.repeat(np.arange(m), k + 1)).reshape(m, k + 1)
+    evals = np.full(m, k + 1)
+    active = np.ones(m, dtype=bool)
+    while True:
+        order = np.argsort(values, axis=1, kind="stable")
+        simplex = np.take_along_axis(simplex, order[:, :, None], axis=1)
+        values = np.take_along_axis(values, order, axis=1)
+        with np.errstate(invalid="ignore"):
+            spread_f = np.max(np.abs(values[:, 1:] - values[:, :1]), axis=1)
+        spread_x = np.max(np.abs(simplex[:, 1:] - simplex[:, :1]), axis=(1, 2))
+        active &= (evals < max_evals) & ~((spread_f <= fatol) & (spread_x <= xatol))
+        rows = np.flatnonzero(active)
+        if rows.size == 0:
+            break
+        s, v = simplex[rows], values[rows]
+        centroid = s[:, :-1].mean(axis=1)
+        worst = s[:, -1]
+        reflected = centroid + alpha * (centroid - worst)
+        f_r = fun(reflected, rows)
+        evals[rows] += 1
+        new_x, new_f = worst.copy(), v[:, -1].copy()
+        replace = np.ones(len(rows), dtype=bool)
+        expand = f_r < v[:, 0]
+        accept = ~expand & (f_r < v[:, -2])
+        contract = ~expand & ~accept
+        if expand.any():
+            e = np.flatnonzero(expand)
+            expanded = centroid[e] + gamma * (reflected[e] - centroid[e])
+            f_e = fun(expanded, rows[e])
+            evals[rows[e]] += 1
+            better = f_e < f_r[e]
+            new_x[e] = np.where(better[:, None], expanded, reflected[e])
+            new_f[e] = np.where(better, f_e, f_r[e])
+        new_x[accept], new_f[accept] = reflected[accept], f_r[accept]
+        if contract.any():
+            c = np.flatnonzero(contract)
+            outside = f_r[c] < v[c, -1]
+            target = np.where(outside[:, None], reflected[c], worst[c])
+            contracted = centroid[c] + rho * (target - centroid[c])
+            f_c = fun(contracted, rows[c])
+            evals[rows[c]] += 1
+            ok = f_c < np.where(outside, f_r[c], v[c, -1])
+            new_x[c[ok]], new_f[c[ok]] = contracted[ok], f_c[ok]
+            shrink = c[~ok]
+            if shrink.size:
+                replace[shrink] = False
+                best = s[shrink, :1]
+                s[shrink, 1:] = best + sigma * (s[shrink, 1:] - best)
+                v[shrink, 1:] = fun(s[shrink, 1:].reshape(-1, k), np.repeat(rows[shrink], k)).reshape(-1, k)
+                evals[rows[shrink]] += k
+        s[replace, -1] = new_x[replace]
+        v[replace, -1] = new_f[replace]
+        simplex[rows], values[rows] = s, v
+    return simplex[np.arange(m), np.argmin(values, axis=1)]
+
+
+def fit_many(
+    ys: list[np.ndarray],
+    order: tuple[int, int, int],
+    include_mean: bool = False,
+    starts: list[np.ndarray | None] | None = None,
+    max_evals: int | None = None,
+) -> list[Fit]:
+    """Maximum-likelihood fits of one ARIMA ``order`` to many series (the
+    finite values of each), batched; ``starts`` optionally gives each
+    series' unconstrained starting parameters."""
+    p, d, q = order
+    results: list[Fit | None] = [None] * len(ys)
+    chosen, ws, x0 = [], [], []
+    for i, y in enumerate(ys):
+        y = np.asarray(y, dtype=float)
+        y = y[np.isfinite(y)]
+        w = difference(y, d)
+        if len(w) < 1 or (include_mean and len(w) < 2):
+            results[i] = Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, len(y), "too_short")
+            continue
+        chosen.append((i, len(y)))
+        ws.append(w)
+    if not ws:
+        return results
+    if max(len(w) for w in ws) > _TOEPLITZ_MAX:
+        for (i, _), w in zip(chosen, ws):
+            results[i] = fit(ys[i], order, include_mean, max_evals, starts[i] if starts else None)
+        return results
+    batch = _Batch(ws, p, q, include_mean)
+    k = p + q + (1 if include_mean else 0)
+    x0 = np.zeros((len(ws), k))
+    if include_mean:
+        x0[:, -1] = np.array([np.mean(w) for w in ws]) / batch.scale
+    for row, (i, _) in enumerate(chosen):
+        start = starts[i] if starts else None
+        if start is not None and len(start) == k:
+            x0[row] = start
+    best = nelder_mead_many(batch.objective, x0, max_evals=max_evals) if k else x0
+    rows = np.arange(len(ws))
+    with np.errstate(all="ignore"):
+        ssq, logdet = batch.terms(best, rows)
+    for row, (i, n_obs) in enumerate(chosen):
+        if not (np.isfinite(ssq[row]) and np.isfinite(logdet[row])):
+            results[i] = Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, n_obs, "failed")
+            continue
+        x = best[row]
+        ar = constrain(x[:p])
+        ma = -constrain(x[p : p + q])
+        scale = batch.scale[row]
+        mean = x[p + q] * scale if include_mean else 0.0
+        n = batch.n[row]
+        sigma2 = ssq[row] / n * scale * scale
+        loglik = -0.5 * (n * math.log(2 * math.pi * sigma2) + logdet[row] + n) if sigma2 > 0 else math.inf
+        results[i] = Fit(order, ar, ma, mean, sigma2, loglik, n_obs, "ok", x)
+    return results

@@ -121,41 +121,50 @@ def fit_forecast(
             T.StructField("status", T.StringType()),
         ]
     )
-    group = [*keys, *SPEC_COLUMNS, "horizon"]
-
     columns = out_schema.fieldNames()
+    width = _fit_width(tasks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One series and model: the input is a profile (a few dozen rows); the
-        # output is streamed in blocks, so a long horizon never sits whole in memory.
-        pdf = pd.concat(list(batches)).sort_values("pos")
+        # One bucket of series sharing a model: each series is a profile (a few
+        # dozen rows), all are fitted together in one batched optimisation, and
+        # forecasts are streamed in blocks, so a long horizon never sits whole
+        # in memory.
+        pdf = pd.concat(list(batches)).sort_values([*keys, "pos"])
         first = pdf.iloc[0]
         order = (int(first["p"]), int(first["d"]), int(first["q"]))
-        horizon = int(first["horizon"])
-        y = pdf["value"].to_numpy(dtype=float)
-        y = y[np.isfinite(y)]
-        base = {k: first[k] for k in keys}
-        base.update(model=first["model"], p=order[0], d=order[1], q=order[2])
+        series = [(name, g) for name, g in pdf.groupby(keys, sort=True)]
+        ys = [g["value"].to_numpy(dtype=float) for _, g in series]
         try:
-            model = arima.fit(y, order, bool(first["include_mean"]))
-            status = model.status
+            fits = arima.fit_many(ys, order, bool(first["include_mean"]))
         except Exception as exc:  # a fit that breaks must not fail the whole job
-            model, status = None, f"failed: {type(exc).__name__}"
-        if status != "ok" or horizon <= 0:
-            yield pd.DataFrame([dict(base, step=None, prediction=None, lower=None, upper=None, status=status)], columns=columns)
-            return
-        for start, pred, lo, hi in arima.forecast_blocks(y, model, horizon, alpha):
-            rows = pd.DataFrame(
-                {"step": np.arange(start, start + len(pred)), "prediction": pred, "lower": lo, "upper": hi}
-            )
-            for k, v in base.items():
-                rows[k] = v
-            rows["status"] = "ok"
-            yield rows[columns]
+            fits = [None] * len(series)
+            reason = f"failed: {type(exc).__name__}"
+        for (name, g), y, model in zip(series, ys, fits):
+            row0 = g.iloc[0]
+            base = {k: row0[k] for k in keys}
+            base.update(model=row0["model"], p=order[0], d=order[1], q=order[2])
+            horizon = int(row0["horizon"])
+            status = model.status if model is not None else reason
+            if status != "ok" or horizon <= 0:
+                yield pd.DataFrame(
+                    [dict(base, step=None, prediction=None, lower=None, upper=None, status=status)], columns=columns
+                )
+                continue
+            y = y[np.isfinite(y)]
+            for start, pred, lo, hi in arima.forecast_blocks(y, model, horizon, alpha):
+                rows = pd.DataFrame(
+                    {"step": np.arange(start, start + len(pred)), "prediction": pred, "lower": lo, "upper": hi}
+                )
+                for k, v in base.items():
+                    rows[k] = v
+                rows["status"] = "ok"
+                yield rows[columns]
 
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(width)).alias("_bucket")
     return (
-        tasks.repartition(_fit_width(tasks), *keys)
-        .groupBy(*group)
+        tasks.withColumn("_bucket", bucket)
+        .repartition(width, "_bucket")
+        .groupBy("_bucket", *SPEC_COLUMNS)
         .applyInPandas(run, out_schema)
     )
 
@@ -273,23 +282,12 @@ def backtest_order(
     )
 
 
-def _series_score(
-    y_train: np.ndarray, actual: np.ndarray, order, alpha: float, start: np.ndarray | None = None
-) -> tuple[float | None, arima.Fit | None]:
-    """(MAPE of one fit-and-forecast or None when the fit fails, the fit)."""
-    y = y_train[np.isfinite(y_train)]
-    try:
-        model = arima.fit(y, order, arima_mean(order[1]), start=start)
-    except Exception:
-        return None, None
-    if model.status != "ok" or len(actual) == 0:
-        return None, model
-    pred, _, _ = arima.forecast(y, model, len(actual), alpha)
+def _mape(actual: np.ndarray, pred: np.ndarray) -> float | None:
     keep = np.isfinite(actual)
     if not keep.any():
-        return None, model
+        return None
     a = actual[keep]
-    return float(np.mean(np.abs(a - pred[keep]) / np.maximum(np.abs(a), EPSILON))), model
+    return float(np.mean(np.abs(a - pred[keep]) / np.maximum(np.abs(a), EPSILON)))
 
 
 def tune_orders(
@@ -302,17 +300,26 @@ def tune_orders(
 ) -> DataFrame:
     """Grid search of ARIMA orders per street.
 
-    Each task takes one street and one ``(p, d)`` and walks ``q`` upward: at
-    every ``q`` it fits the street's weekday profiles, scores the mean MAPE
-    over the fits that succeed, and stops the walk at the first score below
-    ``stop_below``. Returns every tried candidate: ``street, p, d, q, mape,
-    n_fitted, stopped`` (``mape`` is NULL when no weekday could be fitted).
+    Each task takes one ``(p, d)`` and a bucket of streets and walks ``q``
+    upward: at every ``q`` it fits the weekday profiles of the streets still
+    walking (all in one batched optimisation, each fit starting from the
+    street's fit at the previous ``q``), scores each street by its mean MAPE
+    over the fits that succeed, and stops a street's walk at its first score
+    below ``stop_below``. Returns every tried candidate: ``street, p, d, q,
+    mape, n_fitted, stopped`` (``mape`` is NULL when no weekday could be fitted).
     """
     rows = split.where(F.col("weekday").isin(list(weekdays))).select(
         "street", "weekday", "pos", "part", F.col(METRIC).alias("value")
     )
     pairs = F.array(*(F.struct(F.lit(p).alias("p"), F.lit(d).alias("d")) for p in p_values for d in d_values))
-    tasks = rows.withColumn("_pd", F.explode(pairs)).select("*", "_pd.p", "_pd.d").drop("_pd")
+    width = _fit_width(rows)
+    buckets = max(1, width // max(1, len(p_values) * len(d_values)))
+    tasks = (
+        rows.withColumn("_pd", F.explode(pairs))
+        .select("*", "_pd.p", "_pd.d")
+        .drop("_pd")
+        .withColumn("_bucket", F.pmod(F.xxhash64("street"), F.lit(buckets)))
+    )
     out_schema = T.StructType(
         [
             rows.schema["street"],
@@ -327,34 +334,52 @@ def tune_orders(
     q_list = list(q_values)
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        street, p, d = pdf["street"].iloc[0], int(pdf["p"].iloc[0]), int(pdf["d"].iloc[0])
-        series = []
-        for _, g in pdf.sort_values(["weekday", "pos"]).groupby("weekday"):
+        p, d = int(pdf["p"].iloc[0]), int(pdf["d"].iloc[0])
+        mean = arima_mean(d)
+        series = []  # (street, train values, test values)
+        for (street, _), g in pdf.sort_values(["street", "weekday", "pos"]).groupby(["street", "weekday"], sort=True):
             series.append(
                 (
+                    street,
                     g.loc[g["part"] == "train", "value"].to_numpy(dtype=float),
                     g.loc[g["part"] == "test", "value"].to_numpy(dtype=float),
                 )
             )
-        out = []
+        walking = {street for street, _, _ in series}
         previous: list[arima.Fit | None] = [None] * len(series)
+        out = []
         for q in q_list:
-            scores = []
-            for i, (tr, te) in enumerate(series):
-                # Each q nests the previous one: start from its optimum.
-                start = arima.extend_start(previous[i], (p, d, q), arima_mean(d)) if previous[i] else None
-                score, model = _series_score(tr, te, (p, d, q), 0.1, start)
+            live = [i for i, (street, _, _) in enumerate(series) if street in walking]
+            if not live:
+                break
+            # Each q nests the previous one: start every fit from its optimum.
+            starts = [arima.extend_start(previous[i], (p, d, q), mean) if previous[i] else None for i in live]
+            fits = arima.fit_many([series[i][1] for i in live], (p, d, q), mean, starts)
+            scores: dict[str, list[float]] = {}
+            for i, model in zip(live, fits):
                 previous[i] = model
+                street, train, test = series[i]
+                scores.setdefault(street, [])
+                if model is None or model.status != "ok" or len(test) == 0:
+                    continue
+                pred, _, _ = arima.forecast(train[np.isfinite(train)], model, len(test), 0.1)
+                score = _mape(test, pred)
                 if score is not None:
-                    scores.append(score)
-            mape = float(np.mean(scores)) if scores else None
-            stop = stop_below is not None and mape is not None and mape < stop_below
-            out.append((street, p, d, q, mape, len(scores), stop))
-            if stop:
-                break
+                    scores[street].append(score)
+            for street in sorted(scores):
+                values = scores[street]
+                mape = float(np.mean(values)) if values else None
+                stop = stop_below is not None and mape is not None and mape < stop_below
+                out.append((street, p, d, q, mape, len(values), stop))
+                if stop:
+                    walking.discard(street)
         return pd.DataFrame(out, columns=out_schema.fieldNames())
 
-    return tasks.repartition(_fit_width(tasks), "street", "p", "d").groupBy("street", "p", "d").applyInPandas(walk, out_schema)
+    return (
+        tasks.repartition(width, "_bucket", "p", "d")
+        .groupBy("_bucket", "p", "d")
+        .applyInPandas(walk, out_schema)
+    )
 
 
 def best_orders(candidates: DataFrame) -> DataFrame:
