@@ -81,7 +81,9 @@ def test_split_follows_row_order_not_arrival_order(spark):
     rows = [jam(i, "A", 6, i % 24) for i in range(30)]
     a = splits.validation_split(traffic.calendar_features(frame(spark, "jams", rows)))
     b = splits.validation_split(traffic.calendar_features(frame(spark, "jams", rows[::-1]).repartition(5)))
-    key = lambda r: (r["pos"], r["part"], r["row_id"])
+    def key(r):
+        return (r["pos"], r["part"], r["row_id"])
+
     assert sorted(map(key, a.collect())) == sorted(map(key, b.collect()))
 
 
