@@ -140,3 +140,32 @@ SELECT * FROM (
         FROM ({SEGMENT_SUPPLIER_PURCHASES_SQL}) GROUP BY company_name, category_name)
 ) WHERE rank <= 5
 """
+
+# The same two rankings on the textbook segments (one row per customer:
+# latest order, distinct orders, high spend scores high), for comparison
+# with the case-study segments above.
+
+SEGMENT_CATEGORY_TRENDS_CONVENTIONAL_SQL = f"""
+SELECT * FROM (
+  SELECT rfm_category, category_name, total_quantity,
+         CAST(dense_rank() OVER (PARTITION BY rfm_category ORDER BY total_quantity DESC) AS INTEGER) AS rank
+  FROM (SELECT s.rfm_category, cpc.category_name, CAST(sum(cpc.quantity) AS BIGINT) AS total_quantity
+        FROM ({CUSTOMER_PRODUCT_COUNTS_SQL}) cpc
+        JOIN ({RFM_SEGMENTS_CONVENTIONAL_SQL}) s ON cpc.customer_id = s.customer_id
+        WHERE s.rfm_category IS NOT NULL
+        GROUP BY s.rfm_category, cpc.category_name)
+) WHERE rank <= 3
+"""
+
+SUPPLIER_RECOMMENDATIONS_CONVENTIONAL_SQL = f"""
+SELECT * FROM (
+  SELECT company_name, category_name, total_quantity,
+         CAST(dense_rank() OVER (PARTITION BY category_name ORDER BY total_quantity DESC) AS INTEGER) AS rank
+  FROM (SELECT csc.company_name, csc.category_name, CAST(sum(csc.quantity) AS BIGINT) AS total_quantity
+        FROM ({RFM_SEGMENTS_CONVENTIONAL_SQL}) s
+        JOIN ({CUSTOMER_SUPPLIER_COUNTS_SQL}) csc ON s.customer_id = csc.customer_id
+        WHERE s.rfm_category IS NOT NULL
+          AND csc.category_name IN ('Confections', 'Beverages', 'Dairy Products')
+        GROUP BY csc.company_name, csc.category_name)
+) WHERE rank <= 5
+"""

@@ -132,6 +132,23 @@ def supplier_recommendations(
     return spark.read.parquet(path)
 
 
+def segment_category_trends_conventional(spark: SparkSession, root: str, year: int = 1997, k: int = 3) -> DataFrame:
+    """Top categories per textbook segment (latest order, distinct orders, high
+    spend scores high), to compare with the case-study segments; the segments
+    feed the ranking within one plan, so the quintiles are computed once."""
+    segments = rfm_segments_conventional(spark, root, year)
+    purchases = seg.segment_purchases(customer_product_counts(spark, root, year), segments)
+    return seg.top_categories_by_segment(purchases, k)
+
+
+def supplier_recommendations_conventional(spark: SparkSession, root: str, year: int = 1997, k: int = 5) -> DataFrame:
+    """Top suppliers per chosen category among customers with a textbook
+    segment, to compare with the recommendations of the case-study segments."""
+    segments = rfm_segments_conventional(spark, root, year)
+    purchases = seg.segment_supplier_purchases(segments, customer_supplier_counts(spark, root, year))
+    return seg.top_suppliers_by_category(purchases, k)
+
+
 def publish_segmentation_study(spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997) -> DataFrame:
     """The whole case study: segments stored and exported once, then category
     trends and supplier recommendations built on the stored segments.

@@ -36,6 +36,8 @@ CASES = [
     (segmentation.customer_supplier_counts, segmentation_sql.CUSTOMER_SUPPLIER_COUNTS_SQL),
     (segmentation.segment_supplier_purchases, segmentation_sql.SEGMENT_SUPPLIER_PURCHASES_SQL),
     (segmentation.supplier_recommendations, segmentation_sql.SUPPLIER_RECOMMENDATIONS_SQL),
+    (segmentation.segment_category_trends_conventional, segmentation_sql.SEGMENT_CATEGORY_TRENDS_CONVENTIONAL_SQL),
+    (segmentation.supplier_recommendations_conventional, segmentation_sql.SUPPLIER_RECOMMENDATIONS_CONVENTIONAL_SQL),
     (sales.orphan_order_lines, traffic_sql.ORPHAN_ORDER_LINES_SQL),
     (sales.orphan_order_customers, traffic_sql.ORPHAN_ORDER_CUSTOMERS_SQL),
     (traffic.table_profile, traffic_sql.TABLE_PROFILE_SQL),
