@@ -379,9 +379,10 @@ def _step_matrix(t: np.ndarray, r: int, d: int) -> np.ndarray:
 #
 # The fitting jobs hand a task many short series of the same order. The
 # functions below run the same Nelder-Mead steps for all of them in lockstep:
-# each series follows exactly the path it would follow alone, but every
-# likelihood evaluation is one batched array computation, so the per-call
-# overhead is paid once per step instead of once per series.
+# each series takes the steps it would take alone (up to rounding in the
+# padded likelihood, which can only matter on a flat ridge of optima), but
+# every likelihood evaluation is one batched array computation, so the
+# per-call overhead is paid once per step instead of once per series.
 
 
 def constrain_many(u: np.ndarray) -> np.ndarray:
@@ -412,7 +413,16 @@ def autocovariances_many(ar: np.ndarray, ma: np.ndarray, lags: int) -> np.ndarra
         return c[:, :lags]
     system = np.eye(p + 1)[None, :, :] - np.einsum("mi,ijk->mjk", ar, _lag_pattern(p))
     gamma = np.zeros((m, size))
-    gamma[:, : p + 1] = np.linalg.solve(system, c[:, : p + 1, None])[:, :, 0]
+    try:
+        gamma[:, : p + 1] = np.linalg.solve(system, c[:, : p + 1, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        # A row on the stationarity boundary has a singular system; it gets NaN
+        # (an infinite objective) as in the single-series fit, the rest are solved.
+        for i in range(m):
+            try:
+                gamma[i, : p + 1] = np.linalg.solve(system[i], c[i, : p + 1])
+            except np.linalg.LinAlgError:
+                gamma[i, : p + 1] = np.nan
     rev = ar[:, ::-1]
     for k in range(p + 1, size):
         gamma[:, k] = c[:, k] + np.sum(rev * gamma[:, k - p : k], axis=1)
@@ -482,8 +492,8 @@ def nelder_mead_many(
     """:func:`nelder_mead` for ``m`` independent problems in lockstep.
 
     ``fun(points, rows)`` evaluates problem ``rows[i]`` at ``points[i]``.
-    Each problem takes exactly the steps it would take alone and stops on
-    its own tolerance or evaluation budget.
+    Each problem takes the steps it would take alone and stops on its own
+    tolerance or evaluation budget.
     """
     m, k = x0.shape
     if k == 0:

@@ -13,6 +13,7 @@ CPU-heavy) inputs into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -84,6 +85,29 @@ def series_parts(split: DataFrame, keys: Sequence[str] = SERIES, metric: str = M
     return train, test
 
 
+def fit_batch(
+    ys: Sequence[np.ndarray],
+    order: tuple[int, int, int],
+    include_mean: bool,
+    starts: Sequence[np.ndarray | None] | None = None,
+) -> list[arima.Fit]:
+    """Fits of one order to many series, batched. Should the batch raise, each
+    series is fitted alone, so a series that breaks the kernel fails only
+    itself (status ``failed: <error>``) and never its bucket or the job."""
+    try:
+        return arima.fit_many(list(ys), order, include_mean, list(starts) if starts else None)
+    except Exception:
+        fits = []
+        for i, y in enumerate(ys):
+            try:
+                fits.append(arima.fit_many([y], order, include_mean, [starts[i]] if starts else None)[0])
+            except Exception as exc:
+                p, _, q = order
+                reason = f"failed: {type(exc).__name__}"
+                fits.append(arima.Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, len(y), reason))
+        return fits
+
+
 def fit_forecast(
     train: DataFrame,
     horizons: DataFrame,
@@ -134,17 +158,13 @@ def fit_forecast(
         order = (int(first["p"]), int(first["d"]), int(first["q"]))
         series = [(name, g) for name, g in pdf.groupby(keys, sort=True)]
         ys = [g["value"].to_numpy(dtype=float) for _, g in series]
-        try:
-            fits = arima.fit_many(ys, order, bool(first["include_mean"]))
-        except Exception as exc:  # a fit that breaks must not fail the whole job
-            fits = [None] * len(series)
-            reason = f"failed: {type(exc).__name__}"
+        fits = fit_batch(ys, order, bool(first["include_mean"]))
         for (name, g), y, model in zip(series, ys, fits):
             row0 = g.iloc[0]
             base = {k: row0[k] for k in keys}
             base.update(model=row0["model"], p=order[0], d=order[1], q=order[2])
             horizon = int(row0["horizon"])
-            status = model.status if model is not None else reason
+            status = model.status
             if status != "ok" or horizon <= 0:
                 yield pd.DataFrame(
                     [dict(base, step=None, prediction=None, lower=None, upper=None, status=status)], columns=columns
@@ -354,7 +374,7 @@ def tune_orders(
                 break
             # Each q nests the previous one: start every fit from its optimum.
             starts = [arima.extend_start(previous[i], (p, d, q), mean) if previous[i] else None for i in live]
-            fits = arima.fit_many([series[i][1] for i in live], (p, d, q), mean, starts)
+            fits = fit_batch([series[i][1] for i in live], (p, d, q), mean, starts)
             scores: dict[str, list[float]] = {}
             for i, model in zip(live, fits):
                 previous[i] = model

@@ -2,6 +2,9 @@
 
 import math
 
+import numpy as np
+
+from marketroad.operators import arima
 from marketroad.operators import forecasting as fc
 from marketroad.operators import splits
 
@@ -61,3 +64,60 @@ def test_by_street_ranking_agrees_with_per_series_scores(spark):
             assert math.isclose(by_street[(street, model)]["mean_mape"], sum(scores) / len(scores))
         ranks = sorted(by_street[(street, m)]["rank"] for m in ("RW", "MEAN"))
         assert ranks == [1, 2]
+
+
+def _walks(seed, lengths):
+    """Made-up random-walk series around 40 of the given lengths."""
+    rng = np.random.default_rng(seed)
+    return [40.0 + np.cumsum(rng.normal(size=n)) for n in lengths]
+
+
+def test_batched_fits_reach_the_optimum_of_single_fits():
+    ys = _walks(7, (21, 17, 9, 3))
+    ys[1][5] = np.nan  # a gap: only finite values are fitted
+    # A constant series has an unbounded likelihood under most orders (its
+    # optimum runs to the boundary); it shares the batch but is not compared.
+    constant = np.full(12, 4.0)
+    for order, mean in (((1, 0, 1), False), ((2, 2, 2), False), ((1, 1, 1), False), ((1, 0, 0), True)):
+        fits = arima.fit_many([*ys, constant], order, mean)
+        assert fits[-1].status in ("ok", "failed")
+        for y, batched in zip(ys, fits):
+            single = arima.fit(y[np.isfinite(y)], order, mean)
+            assert batched.status == single.status, (order, len(y))
+            if single.status == "ok":
+                # Short series can have a flat ridge of optima, so the
+                # likelihood reached is compared, not the parameters.
+                assert math.isclose(batched.loglik, single.loglik, rel_tol=1e-6, abs_tol=1e-6), (order, len(y))
+
+
+def test_grouped_forecasts_equal_the_kernel_run_series_by_series(spark):
+    walks = _walks(11, (24, 24, 24, 10))
+    keys = [("A", 0), ("A", 1), ("B", 4), ("C", 2)]
+    series = dict(zip(keys, (list(w) for w in walks)))
+    split = splits.train_test_split(_profiles(spark, series))
+    order = (1, 1, 1)
+    got = fc.forecast_profiles(split, [("ARIMA", order, False)], alpha=0.1).collect()
+    for key, values in series.items():
+        cut = math.floor(0.9 * len(values))
+        train, test = np.array(values[:cut]), values[cut:]
+        model = arima.fit(train, order, False)
+        pred, lower, upper = arima.forecast(train, model, len(test), 0.1)
+        rows = sorted((r for r in got if (r["street"], r["weekday"]) == key), key=lambda r: r["step"])
+        assert [r["step"] for r in rows] == list(range(1, len(test) + 1))
+        assert [r["actual"] for r in rows] == test
+        np.testing.assert_allclose([r["prediction"] for r in rows], pred, rtol=1e-4)
+        np.testing.assert_allclose([r["lower"] for r in rows], lower, rtol=1e-4)
+        np.testing.assert_allclose([r["upper"] for r in rows], upper, rtol=1e-4)
+
+
+def test_a_series_that_breaks_the_kernel_fails_alone(monkeypatch):
+    real = arima.fit_many
+
+    def fragile(ys, order, include_mean=False, starts=None, max_evals=None):
+        if any(len(y) == 5 for y in ys):
+            raise FloatingPointError("made up for the test")
+        return real(ys, order, include_mean, starts, max_evals)
+
+    monkeypatch.setattr(arima, "fit_many", fragile)
+    fits = fc.fit_batch(_walks(3, (20, 5, 18)), (1, 1, 1), False)
+    assert [f.status for f in fits] == ["ok", "failed: FloatingPointError", "ok"]
