@@ -396,37 +396,52 @@ def constrain_many(u: np.ndarray) -> np.ndarray:
     return coef
 
 
+@lru_cache(maxsize=16)
+def _shift_index(q: int) -> np.ndarray:
+    """``I[k, j] = k + j`` for ``k, j`` in ``0 .. q``."""
+    k = np.arange(q + 1)
+    return k[:, None] + k[None, :]
+
+
 def autocovariances_many(ar: np.ndarray, ma: np.ndarray, lags: int) -> np.ndarray:
-    """Row-wise :func:`autocovariances` for ``(m, p)`` AR and ``(m, q)`` MA rows."""
+    """Row-wise :func:`autocovariances` for ``(m, p)`` AR and ``(m, q)`` MA rows.
+
+    Lags run along the first axis inside, so every step of the recursions
+    works on one contiguous row of ``m`` values."""
     m, p = ar.shape
     q = ma.shape[1]
-    theta = np.concatenate([np.ones((m, 1)), ma], axis=1)
+    ar_t = np.ascontiguousarray(ar.T)
+    theta = np.concatenate([np.ones((1, m)), ma.T], axis=0)
     psi = theta.copy()
     for j in range(1, q + 1):
         for i in range(min(j, p)):
-            psi[:, j] += ar[:, i] * psi[:, j - 1 - i]
+            psi[j] += ar_t[i] * psi[j - 1 - i]
     size = max(lags, p + 1, q + 1)
-    c = np.zeros((m, size))
-    for k in range(q + 1):
-        c[:, k] = np.sum(theta[:, k:] * psi[:, : q + 1 - k], axis=1)
+    c = np.zeros((size, m))
+    # c[k] = sum over j of theta[k + j] * psi[j], with theta zero beyond q.
+    padded = np.concatenate([theta, np.zeros((q, m))], axis=0)
+    c[: q + 1] = np.einsum("kjm,jm->km", padded[_shift_index(q)], psi)
     if not p:
-        return c[:, :lags]
+        return c[:lags].T
     system = np.eye(p + 1)[None, :, :] - np.einsum("mi,ijk->mjk", ar, _lag_pattern(p))
-    gamma = np.zeros((m, size))
+    first = c[: p + 1].T
+    gamma = np.zeros((size, m))
     try:
-        gamma[:, : p + 1] = np.linalg.solve(system, c[:, : p + 1, None])[:, :, 0]
+        gamma[: p + 1] = np.linalg.solve(system, first[:, :, None])[:, :, 0].T
     except np.linalg.LinAlgError:
         # A row on the stationarity boundary has a singular system; it gets NaN
         # (an infinite objective) as in the single-series fit, the rest are solved.
         for i in range(m):
             try:
-                gamma[i, : p + 1] = np.linalg.solve(system[i], c[i, : p + 1])
+                gamma[: p + 1, i] = np.linalg.solve(system[i], first[i])
             except np.linalg.LinAlgError:
-                gamma[i, : p + 1] = np.nan
-    rev = ar[:, ::-1]
+                gamma[: p + 1, i] = np.nan
     for k in range(p + 1, size):
-        gamma[:, k] = c[:, k] + np.sum(rev * gamma[:, k - p : k], axis=1)
-    return gamma[:, :lags]
+        acc = c[k].copy()
+        for i in range(p):
+            acc += ar_t[i] * gamma[k - 1 - i]
+        gamma[k] = acc
+    return gamma[:lags].T
 
 
 class _Batch:
