@@ -542,22 +542,24 @@ def nelder_mead_many(
         expand = f_r < v[:, 0]
         accept = ~expand & (f_r < v[:, -2])
         contract = ~expand & ~accept
-        if expand.any():
-            e = np.flatnonzero(expand)
-            expanded = centroid[e] + gamma * (reflected[e] - centroid[e])
-            f_e = fun(expanded, rows[e])
+        e, c = np.flatnonzero(expand), np.flatnonzero(contract)
+        expanded = centroid[e] + gamma * (reflected[e] - centroid[e])
+        outside = f_r[c] < v[c, -1]
+        target = np.where(outside[:, None], reflected[c], worst[c])
+        contracted = centroid[c] + rho * (target - centroid[c])
+        if e.size or c.size:
+            # Expansion and contraction points both follow from the reflection
+            # alone, so the problems that need either are evaluated in one call.
+            f_ec = fun(np.concatenate([expanded, contracted]), np.concatenate([rows[e], rows[c]]))
+            f_e, f_c = f_ec[: e.size], f_ec[e.size :]
             evals[rows[e]] += 1
+            evals[rows[c]] += 1
+        if e.size:
             better = f_e < f_r[e]
             new_x[e] = np.where(better[:, None], expanded, reflected[e])
             new_f[e] = np.where(better, f_e, f_r[e])
         new_x[accept], new_f[accept] = reflected[accept], f_r[accept]
-        if contract.any():
-            c = np.flatnonzero(contract)
-            outside = f_r[c] < v[c, -1]
-            target = np.where(outside[:, None], reflected[c], worst[c])
-            contracted = centroid[c] + rho * (target - centroid[c])
-            f_c = fun(contracted, rows[c])
-            evals[rows[c]] += 1
+        if c.size:
             ok = f_c < np.where(outside, f_r[c], v[c, -1])
             new_x[c[ok]], new_f[c[ok]] = contracted[ok], f_c[ok]
             shrink = c[~ok]
