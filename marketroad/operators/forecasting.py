@@ -148,12 +148,12 @@ def fit_forecast(
     columns = out_schema.fieldNames()
     width = _fit_width(tasks)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One bucket of series sharing a model: each series is a profile (a few
-        # dozen rows), all are fitted together in one batched optimisation, and
-        # forecasts are streamed in blocks, so a long horizon never sits whole
-        # in memory.
-        pdf = pd.concat(list(batches)).sort_values([*keys, "pos"])
+    def fit_spec(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        # The series of one partition that share a model: each series is a
+        # profile (a few dozen rows), all are fitted together in one batched
+        # optimisation, and forecasts are streamed in blocks, so a long
+        # horizon never sits whole in memory.
+        pdf = pdf.sort_values([*keys, "pos"])
         first = pdf.iloc[0]
         order = (int(first["p"]), int(first["d"]), int(first["q"]))
         series = [(name, g) for name, g in pdf.groupby(keys, sort=True)]
@@ -180,13 +180,19 @@ def fit_forecast(
                 rows["status"] = "ok"
                 yield rows[columns]
 
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(width)).alias("_bucket")
-    return (
-        tasks.withColumn("_bucket", bucket)
-        .repartition(width, "_bucket")
-        .groupBy("_bucket", *SPEC_COLUMNS)
-        .applyInPandas(run, out_schema)
-    )
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Every row of a series is in this partition, and the partition holds
+        # about 1/width of all series: its rows are gathered and fitted per model.
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        for _, pdf in pd.concat(frames).groupby(list(SPEC_COLUMNS), sort=True):
+            yield from fit_spec(pdf)
+
+    # Series are hashed straight onto the partitions (no intermediate bucket
+    # number hashed a second time), so with many series per partition the
+    # fitting work spreads evenly over the tasks.
+    return tasks.repartition(width, *keys).mapInPandas(run, out_schema)
 
 
 def test_horizons(test: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -58,6 +58,6 @@ def test_reports_stay_in_the_jvm(spark, root, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_series_fits_run_in_grouped_pandas_after_a_fixed_repartition(spark, root):
+def test_series_fits_run_in_pandas_after_a_fixed_repartition(spark, root):
     text = plan(forecasting.forecast_arma(spark, root))
-    assert "FlatMapGroupsInPandas" in text and "REPARTITION_BY_NUM" in text
+    assert "MapInPandas" in text and "REPARTITION_BY_NUM" in text
