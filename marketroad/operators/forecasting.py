@@ -401,11 +401,23 @@ def tune_orders(
                     walking.discard(street)
         return pd.DataFrame(out, columns=out_schema.fieldNames())
 
-    return (
-        tasks.repartition(width, "_bucket", "p", "d")
-        .groupBy("_bucket", "p", "d")
-        .applyInPandas(walk, out_schema)
-    )
+    # One row per (bucket, p, d) walk, holding its profile points (a bucket's
+    # streets times six weekdays times at most 24 hours). Range-partitioning
+    # these equally weighted rows into as many partitions as there are walks
+    # gives every walk a task of its own (hashing would stack some walks in
+    # one task and leave others empty), and the costly high-p walks come first.
+    point = F.struct("street", "weekday", "pos", "part", "value")
+    packed = tasks.groupBy("_bucket", "p", "d").agg(F.collect_list(point).alias("_points"))
+    walks = buckets * len(p_values) * len(d_values)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p, d, points in zip(batch["p"], batch["d"], batch["_points"]):
+                pdf = pd.DataFrame(list(points), columns=["street", "weekday", "pos", "part", "value"])
+                pdf["p"], pdf["d"] = p, d
+                yield walk(pdf)
+
+    return packed.repartitionByRange(walks, F.desc("p"), "d", "_bucket").mapInPandas(run, out_schema)
 
 
 def best_orders(candidates: DataFrame) -> DataFrame:
