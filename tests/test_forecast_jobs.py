@@ -121,3 +121,33 @@ def test_a_series_that_breaks_the_kernel_fails_alone(monkeypatch):
     monkeypatch.setattr(arima, "fit_many", fragile)
     fits = fc.fit_batch(_walks(3, (20, 5, 18)), (1, 1, 1), False)
     assert [f.status for f in fits] == ["ok", "failed: FloatingPointError", "ok"]
+
+
+def test_search_batched_across_streets_equals_each_street_searched_alone(spark):
+    # 17 made-up streets over at most 16 street buckets (two (p, d) pairs on
+    # eight cores): at least two streets are walked in one batch.
+    walks = _walks(21, (20,) * 17)
+    streets = [f"S{i:02d}" for i in range(17)]
+    split = splits.train_test_split(_profiles(spark, {(s, 0): list(w) for s, w in zip(streets, walks)}))
+    p_values, d_values, q_values = (0, 1), (1,), (0, 1)
+    got = {
+        (r["street"], r["p"], r["d"], r["q"]): (r["mape"], r["n_fitted"])
+        for r in fc.tune_orders(split, p_values, d_values, q_values, stop_below=None).collect()
+    }
+    assert len(got) == 17 * 4
+    for street, w in zip(streets, walks):
+        cut = math.floor(0.9 * len(w))
+        train, test = w[:cut], w[cut:]
+        for p in p_values:
+            for d in d_values:
+                previous = None
+                for q in q_values:
+                    start = arima.extend_start(previous, (p, d, q), d == 0) if previous else None
+                    model = arima.fit(train, (p, d, q), d == 0, start=start)
+                    previous = model
+                    mape, fitted = got[(street, p, d, q)]
+                    assert fitted == (model.status == "ok")
+                    if fitted:
+                        pred, _, _ = arima.forecast(train, model, len(test), 0.1)
+                        expected = float(np.mean(np.abs(test - pred) / np.abs(test)))
+                        assert math.isclose(mape, expected, rel_tol=1e-4), (street, p, d, q)
