@@ -151,3 +151,22 @@ def test_search_batched_across_streets_equals_each_street_searched_alone(spark):
                         pred, _, _ = arima.forecast(train, model, len(test), 0.1)
                         expected = float(np.mean(np.abs(test - pred) / np.abs(test)))
                         assert math.isclose(mape, expected, rel_tol=1e-4), (street, p, d, q)
+
+
+def test_forecasts_do_not_depend_on_the_number_of_fitting_tasks(spark, monkeypatch):
+    walks = _walks(31, (24, 24, 24, 20, 16, 12))
+    keys = [("A", 0), ("A", 1), ("B", 0), ("B", 3), ("C", 2), ("D", 6)]
+    series = {key: list(w) for key, w in zip(keys, walks)}
+    split = splits.train_test_split(_profiles(spark, series))
+    models = [("ARMA", (1, 0, 1), False), ("ARIMA", (1, 1, 1), False)]
+
+    def forecasts():
+        rows = fc.forecast_profiles(split, models).collect()
+        return {(r["street"], r["weekday"], r["model"], r["step"]): r["prediction"] for r in rows}
+
+    spread = forecasts()
+    monkeypatch.setattr(fc, "_fit_width", lambda df: 1)  # every series in one task and one batch
+    together = forecasts()
+    assert spread.keys() == together.keys() and len(spread) > 0
+    for key, value in spread.items():
+        assert math.isclose(value, together[key], rel_tol=1e-6, abs_tol=1e-9), key
