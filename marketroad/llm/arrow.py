@@ -13,6 +13,18 @@ from pyspark.sql.types import StructType
 from marketroad.session import shared_dir, ship_package
 
 
+#: Arrow data turned into Python objects at a time, as far as rows allow.
+SLICE_BYTES = 4 << 20
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, in pieces of about ``SLICE_BYTES``."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.get_total_buffer_size()))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_columns(df: DataFrame, fn: Callable[[Iterator[list[list]]], Iterator[list[list]]], schema: str) -> DataFrame:
     """Apply ``fn`` to the partitions of ``df``.
 
@@ -25,7 +37,7 @@ def map_columns(df: DataFrame, fn: Callable[[Iterator[list[list]]], Iterator[lis
     out = to_arrow_schema(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = ([column.to_pylist() for column in batch.columns] for batch in batches if batch.num_rows)
+        lists = ([column.to_pylist() for column in batch.columns] for batch in _slices(batches))
         for columns in fn(lists):
             arrays = [pa.array(values, type=field.type) for values, field in zip(columns, out, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=out)
@@ -49,12 +61,11 @@ def beside(
     added = to_arrow_schema(StructType(kind.fields[1:]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                row, *columns = batch.columns
-                new = fn(*(column.to_pylist() for column in columns))
-                arrays = [row, *(pa.array(v, type=f.type) for v, f in zip(new, added, strict=True))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["row", *added.names])
+        for batch in _slices(batches):
+            row, *columns = batch.columns
+            new = fn(*(column.to_pylist() for column in columns))
+            arrays = [row, *(pa.array(v, type=f.type) for v, f in zip(new, added, strict=True))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["row", *added.names])
 
     row = F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row")
     return df.select(row, *(F.col(c).alias(f"in{i}") for i, c in enumerate(inputs))).mapInArrow(run, kind)

@@ -62,7 +62,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What taking every repeated 200-byte passage out of each document removes and leaves."""
-    return suffix_dedup.removal_digest(suffix_dedup.repeated_spans(_table(spark, root, "documents")))
+    return suffix_dedup.removal_digest(_table(spark, root, "documents"))
 
 
 def page_archive_round_trip(spark: SparkSession, root: str) -> DataFrame:

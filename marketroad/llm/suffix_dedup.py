@@ -180,15 +180,8 @@ def covered_bytes(windows: list[tuple[int, int]], window: int = WINDOW) -> list[
     return [(a, b) for a, b in merged]
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Every row with ``raw``, its UTF-8 bytes, and ``spans``: its byte runs covered by repeated windows.
-
-    A window is repeated if its ``window`` bytes also start anywhere else, in
-    the same text or another; matches don't reach across texts. ``spans`` are
-    structs of ``start`` and ``end``, in order. A NULL text is empty; texts
-    shorter than the window have no spans. ids must be unique and not NULL for
-    rows of at least ``window`` bytes.
-    """
+def _with_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
+    """``_id``, ``raw`` (the text's UTF-8 bytes) and ``windows``, runs of repeated windows, of every row."""
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     raw = docs.select(F.col(id_col).alias("_id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("raw"))
@@ -250,17 +243,32 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     windows = whole.unionByName(compared).groupBy("_id").agg(F.collect_list(F.struct("first", "n")).alias("windows"))
 
-    def spans(batches):
+    return raw.join(windows, "_id", "left").select("_id", "raw", "windows")
+
+
+def _spans(windows: list[dict] | None, window: int) -> list[tuple[int, int]]:
+    return covered_bytes([(w["first"], w["n"]) for w in windows or ()], window)
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """Every row's id with ``spans``, its byte runs covered by repeated windows, and ``kept``, the other bytes.
+
+    A window is repeated if its ``window`` bytes also start anywhere else, in
+    the same text or another; matches don't reach across texts. ``spans`` are
+    structs of ``start`` and ``end``, in order. A NULL text is empty; texts
+    shorter than the window have no spans. ids must be unique and not NULL for
+    rows of at least ``window`` bytes.
+    """
+
+    def run(batches):
         for ids, texts, lists in batches:
-            yield [ids, texts, [
-                [{"start": a, "end": b} for a, b in covered_bytes([(w["first"], w["n"]) for w in own or ()], window)]
-                for own in lists
-            ]]
-
-    return map_columns(
-        raw.join(windows, "_id", "left").select("_id", "raw", "windows"), spans,
-        f"`{id_col}` {id_type}, raw binary, spans array<struct<start:int,end:int>>",
-    )
+            own = [_spans(windows, window) for windows in lists]
+            kept = [without_spans(text, spans) for text, spans in zip(texts, own, strict=True)]
+            yield [ids, [[{"start": a, "end": b} for a, b in spans] for spans in own], kept]
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    schema = f"`{id_col}` {id_type}, spans array<struct<start:int,end:int>>, kept binary"
+    return map_columns(_with_windows(docs, id_col, text_col, window), run, schema)
 
 
 def without_spans(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -272,24 +280,21 @@ def without_spans(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*parts, raw[at:]])
 
 
-def removal_digest(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """What taking the spans out of each text leaves, in figures.
+def removal_digest(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """What taking the spans of :func:`repeated_spans` out of each text leaves, in figures.
 
-    From the rows of :func:`repeated_spans`: ``id_col``, ``n_bytes``,
-    ``n_removed``, ``n_spans`` and ``kept_sha256`` of the bytes left.
+    ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the bytes left.
     """
 
     def run(batches):
         for ids, texts, lists in batches:
-            own = [[(s["start"], s["end"]) for s in spans] for spans in lists]
+            own = [_spans(windows, window) for windows in lists]
             kept = [without_spans(text, spans) for text, spans in zip(texts, own, strict=True)]
             yield [
                 ids, list(map(len, texts)), [len(t) - len(k) for t, k in zip(texts, kept, strict=True)],
                 list(map(len, own)), [hashlib.sha256(k).hexdigest() for k in kept],
             ]
 
-    id_type = found.schema[id_col].dataType.simpleString()
-    return map_columns(
-        found.select(id_col, "raw", "spans"), run,
-        f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
-    )
+    id_type = docs.schema[id_col].dataType.simpleString()
+    schema = f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return map_columns(_with_windows(docs, id_col, text_col, window), run, schema)
