@@ -80,8 +80,8 @@ def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
         return f"<div>{words(10, 60)}</div>"
 
     def main() -> str:
-        terse = rng.random() < 0.15
-        body = [part(terse) for _ in range(rng.randint(1, 50 if terse else 14))]
+        terse = rng.random() < 0.35
+        body = [part(terse) for _ in range(rng.randint(1, rng.choice((3, 50)) if terse else 14))]
         for _ in range(rng.choice((0, 0, 1, 1, 2))):
             body.insert(rng.randint(0, len(body)), aside(rng.choice(("advert", "share", "notice", "sidebar", "comments", "form"))))
         title = f"<h1>{words(2, 10)}</h1>"
