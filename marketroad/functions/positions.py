@@ -63,29 +63,6 @@ def positions_in_groups(
     return result.drop("_mid", "_part", "_first", "_offset", "_total")
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
-    """Add ``name``: the largest ``value_col`` among rows whose integer
-    ``order_col`` is strictly smaller (NULL for the first rows).
-
-    The global running maximum is split into a maximum per range partition,
-    a prefix maximum over the (few) partitions before it, and a running
-    maximum inside the partition.
-    """
-    numbered = sorted_checkpoint(df, [F.col(order_col).asc()])
-    part_max = numbered.groupBy("_part").agg(F.max(value_col).alias("_pmax"))
-    prefix = part_max.select(
-        "_part",
-        F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    inside = Window.partitionBy("_part").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        numbered.withColumn("_inside", F.max(value_col).over(inside))
-        .join(F.broadcast(prefix), "_part")
-        .withColumn(name, F.greatest("_inside", "_before"))
-        .drop("_mid", "_part", "_inside", "_before")
-    )
-
-
 # Width of the fixed row-id buckets used for integer order columns: a window
 # never holds more than one bucket of one group (plus repeated rows).
 BUCKET_WIDTH = 1 << 20
@@ -128,9 +105,11 @@ def positions_by_integer_order(
 def running_max_by_integer_order(
     df: DataFrame, order_col: str, value_col: str, name: str, width: int = BUCKET_WIDTH
 ) -> DataFrame:
-    """As :func:`running_max_before` for an integer order column: a maximum per
-    fixed-width bucket, a prefix maximum over earlier buckets (one row per
-    bucket), and a running maximum inside the bucket."""
+    """Add ``name``: the largest ``value_col`` among rows whose integer
+    ``order_col`` is strictly smaller (NULL for the first rows).
+
+    A maximum per fixed-width bucket, a prefix maximum over earlier buckets (one
+    row per bucket), and a running maximum inside the bucket."""
     rows = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)).cast("long"))
     per_bucket = rows.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     prefix = per_bucket.select(

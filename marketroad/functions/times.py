@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted shape of an export time: ``YYYY-MM-DD HH:MM:SS.000``.
-EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.000$"
+EXPORT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\.000\z"
 
 
 def parse_strict_time(text: Column) -> Column:

@@ -1,632 +1,171 @@
-"""Per-series ARIMA(p, d, q) fitting and forecasting in NumPy.
+"""ARIMA fits of many short series at once, by conditional least squares.
 
-This is the task-side kernel of the grouped forecasting jobs in
-:mod:`marketroad.operators.forecasting`: Spark partitions the series, and
-each call here sees one short series as a NumPy array.
-
-Method (maximum likelihood, as in Box and Jenkins):
-
-* difference the series ``d`` times;
-* evaluate the exact Gaussian ARMA likelihood of the differenced series
-  with a Kalman filter on the Harvey state-space form, the initial state
-  covariance solving the stationary Lyapunov equation (Gardner, Harvey and
-  Phillips 1980); the innovation variance is concentrated out;
-* keep AR coefficients stationary and MA coefficients invertible by
-  optimising unconstrained partial autocorrelations (Jones 1980; Monahan 1984);
-* optimise with the Nelder-Mead (1965) simplex from a fixed start, under an
-  evaluation cap (the likelihood of short series is often multi-modal near
-  the stationarity boundary, where the simplex does better than
-  quasi-Newton steps);
-* forecast by propagating the state, with the ``d`` integration levels
-  added to the state so that forecast variances of the original series are
-  exact given the fitted parameters.
-
-A mean is estimated only when ``include_mean`` (by convention, ARIMA models
-with ``d = 0``); seasonal-preset models use none.
+Series are rows of right-aligned matrices. Gaps keep their place: inner ones
+are bridged but not scored, and steps after the last known value count on from
+the end of the series.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
 
+MAX_STEPS = 80
+
 
 @dataclass
-class Fit:
+class Fits:
+    """Fitted parameters by series; ``status`` is ``ok``, ``too_short`` or ``not_converged``."""
+
     order: tuple[int, int, int]
     ar: np.ndarray
     ma: np.ndarray
-    mean: float
-    sigma2: float
-    loglik: float
-    n_obs: int
-    status: str
-    x: np.ndarray | None = None  # optimum in the unconstrained parameters (AR, MA, mean)
-
-
-def constrain(u: np.ndarray) -> np.ndarray:
-    """Map unconstrained values to the coefficients of a stationary AR
-    polynomial ``1 - c_1 L - ... - c_k L^k`` via partial autocorrelations
-    ``tanh(u)`` and the Durbin-Levinson recursion."""
-    r = np.tanh(u)
-    coef = np.zeros(len(r))
-    for j in range(len(r)):
-        prev = coef[:j].copy()
-        coef[:j] = prev - r[j] * prev[::-1]
-        coef[j] = r[j]
-    return coef
-
-
-def _system(ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Transition matrix and disturbance loading of the ARMA state."""
-    p, q = len(ar), len(ma)
-    r = max(p, q + 1)
-    t = np.zeros((r, r))
-    t[:p, 0] = ar
-    if r > 1:
-        t[:-1, 1:] = np.eye(r - 1)
-    load = np.zeros(r)
-    load[0] = 1.0
-    load[1 : q + 1] = ma
-    return t, load
-
-
-def _initial_cov(t: np.ndarray, load: np.ndarray) -> np.ndarray:
-    r = t.shape[0]
-    rr = np.outer(load, load)
-    vec = np.linalg.solve(np.eye(r * r) - np.kron(t, t), rr.ravel())
-    cov = vec.reshape(r, r)
-    return (cov + cov.T) / 2
-
-
-def _filter(y: np.ndarray, ar: np.ndarray, ma: np.ndarray):
-    """Kalman filter in units of the innovation variance.
-
-    Returns (sum of squared standardised innovations, sum of log variances,
-    predicted state and covariance after the last observation)."""
-    t, load = _system(ar, ma)
-    rr = np.outer(load, load)
-    state = np.zeros(t.shape[0])
-    cov = _initial_cov(t, load)
-    ssq = 0.0
-    logdet = 0.0
-    for obs in y:
-        f = cov[0, 0]
-        if not f > 1e-12:
-            return math.inf, math.inf, state, cov
-        v = obs - state[0]
-        gain = cov[:, 0] / f
-        ssq += v * v / f
-        logdet += math.log(f)
-        state = t @ (state + gain * v)
-        cov = t @ (cov - np.outer(gain, cov[0, :])) @ t.T + rr
-    return ssq, logdet, state, cov
-
-
-@lru_cache(maxsize=16)
-def _lag_pattern(p: int) -> np.ndarray:
-    """``E[i]`` marks the entries ``(k, |k - i - 1|)`` of the ``(p+1) x (p+1)``
-    system for the first autocovariances, one slice per AR lag."""
-    e = np.zeros((p, p + 1, p + 1))
-    for i in range(p):
-        for k in range(p + 1):
-            e[i, k, abs(k - i - 1)] += 1.0
+    mean: np.ndarray
+    sigma2: np.ndarray
+    status: np.ndarray
+    levels: list[np.ndarray]  # the last value of the series and of each of its differences
+    centred: np.ndarray
+    errors: np.ndarray
+    late: np.ndarray  # missing points at the end of each series
+
+    def recurrence(self, i: int) -> tuple[np.ndarray, float]:
+        """Weights of earlier values, latest first, and constant of forecasts beyond the moving average."""
+        poly = np.append(1.0, -self.ar[i])
+        constant = self.mean[i] * poly.sum()
+        for _ in range(self.order[1]):
+            poly = np.convolve(poly, (1.0, -1.0))
+        return -poly[1:], constant
+
+
+def _aligned(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    width = max(map(len, series))
+    values, known = np.zeros((len(series), width)), np.zeros((len(series), width), bool)
+    start, late = np.full(len(series), width), np.zeros(len(series), int)
+    for i, y in enumerate(series):
+        at = np.flatnonzero(np.isfinite(y))
+        if len(at):
+            inner = np.arange(at[0], at[-1] + 1)
+            start[i], late[i] = width - len(inner), len(y) - 1 - at[-1]
+            values[i, start[i] :] = np.interp(inner, at, y[at])
+            known[i, start[i] :] = np.isfinite(y[inner])
+    return values, known, start, late
+
+
+def _errors(x: np.ndarray, scored: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    e = x.copy()
+    for i in range(ar.shape[1]):
+        e[:, i + 1 :] -= ar[:, i, None] * x[:, : x.shape[1] - i - 1]
+    e *= scored
+    for t in range(1, x.shape[1] if ma.shape[1] else 0):
+        back = min(t, ma.shape[1])
+        e[:, t] -= scored[:, t] * (ma[:, :back] * e[:, t - back : t][:, ::-1]).sum(1)
     return e
 
 
-def autocovariances(ar: np.ndarray, ma: np.ndarray, lags: int) -> np.ndarray:
-    """Autocovariances at lags ``0 .. lags-1`` of a stationary ARMA process with
-    unit innovation variance: the linear system for the first ``p + 1`` lags,
-    then the AR recursion. Orders are tiny, so the recursions use plain floats."""
-    phi = ar.tolist()
-    p, q = len(phi), len(ma)
-    theta = np.concatenate([[1.0], ma])
-    psi = theta.tolist()
-    for j in range(1, q + 1):
-        acc = psi[j]
-        for i in range(min(j, p)):
-            acc += phi[i] * psi[j - 1 - i]
-        psi[j] = acc
-    size = max(lags, p + 1, q + 1)
-    c = np.zeros(size)
-    c[: q + 1] = np.correlate(theta, np.asarray(psi), "full")[q:]
-    if not p:
-        return c[:lags]
-    system = np.eye(p + 1) - np.tensordot(ar, _lag_pattern(p), 1)
-    gamma = np.linalg.solve(system, c[: p + 1]).tolist() + [0.0] * (size - p - 1)
-    tail = c.tolist()
-    for k in range(p + 1, size):
-        acc = tail[k]
-        for i in range(p):
-            acc += phi[i] * gamma[k - 1 - i]
-        gamma[k] = acc
-    return np.asarray(gamma[:lags])
-
-
-_TOEPLITZ_MAX = 400
-
-
-@lru_cache(maxsize=64)
-def _toeplitz_index(n: int) -> np.ndarray:
-    idx = np.arange(n)
-    return np.abs(idx[:, None] - idx[None, :])
-
-
-def _quadratic_terms(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[float, float]:
-    """(sum of squared standardised innovations, log-determinant) of the exact
-    Gaussian likelihood. Short series use the Cholesky factor of the
-    autocovariance matrix; long ones the Kalman filter."""
-    n = len(y)
-    if n > _TOEPLITZ_MAX:
-        ssq, logdet, _, _ = _filter(y, ar, ma)
-        return ssq, logdet
-    gamma = autocovariances(ar, ma, n)
-    try:
-        chol = np.linalg.cholesky(gamma[_toeplitz_index(n)])
-    except np.linalg.LinAlgError:
-        return math.inf, math.inf
-    z = np.linalg.solve(chol, y)
-    return float(z @ z), float(2.0 * np.sum(np.log(np.diag(chol))))
-
-
-def _unpack(x: np.ndarray, p: int, q: int, include_mean: bool, scale: float):
-    ar = constrain(x[:p])
-    ma = -constrain(x[p : p + q])
-    mean = x[p + q] * scale if include_mean else 0.0
-    return ar, ma, mean
-
-
-def _neg_loglik(x: np.ndarray, w: np.ndarray, p: int, q: int, include_mean: bool, scale: float) -> float:
-    ar, ma, mean = _unpack(x, p, q, include_mean, scale)
-    try:
-        ssq, logdet = _quadratic_terms((w - mean) / scale, ar, ma)
-    except np.linalg.LinAlgError:
-        return math.inf
-    if not math.isfinite(ssq) or ssq <= 0:
-        return math.inf
-    n = len(w)
-    return 0.5 * (n * math.log(ssq / n) + logdet)
-
-
-def nelder_mead(
-    fun, x0: np.ndarray, step: float = 0.5, max_evals: int | None = None, xatol: float = 1e-4, fatol: float = 1e-4
-) -> np.ndarray:
-    """Minimise ``fun`` with the Nelder-Mead simplex (adaptive coefficients for
-    the dimension, Gao and Han 2012). Stops when the simplex is within
-    ``xatol`` of its best vertex and the values within ``fatol``, or after
-    ``max_evals`` evaluations (default 200 per dimension)."""
-    k = len(x0)
-    if k == 0:
-        return x0
-    max_evals = max_evals or 200 * k
-    alpha, gamma, rho, sigma = 1.0, 1.0 + 2.0 / k, 0.75 - 1.0 / (2 * k), 1.0 - 1.0 / k
-    simplex = np.vstack([x0] + [x0 + step * np.eye(k)[i] for i in range(k)])
-    values = np.array([fun(v) for v in simplex])
-    evals = k + 1
-    while evals < max_evals:
-        order = np.argsort(values)
-        simplex, values = simplex[order], values[order]
-        if np.max(np.abs(values[1:] - values[0])) <= fatol and np.max(np.abs(simplex[1:] - simplex[0])) <= xatol:
-            break
-        centroid = simplex[:-1].mean(axis=0)
-        reflected = centroid + alpha * (centroid - simplex[-1])
-        f_r = fun(reflected)
-        evals += 1
-        if f_r < values[0]:
-            expanded = centroid + gamma * (reflected - centroid)
-            f_e = fun(expanded)
-            evals += 1
-            if f_e < f_r:
-                simplex[-1], values[-1] = expanded, f_e
-            else:
-                simplex[-1], values[-1] = reflected, f_r
-        elif f_r < values[-2]:
-            simplex[-1], values[-1] = reflected, f_r
-        else:
-            outside = f_r < values[-1]
-            contracted = centroid + rho * ((reflected if outside else simplex[-1]) - centroid)
-            f_c = fun(contracted)
-            evals += 1
-            if f_c < (f_r if outside else values[-1]):
-                simplex[-1], values[-1] = contracted, f_c
-            else:
-                simplex[1:] = simplex[0] + sigma * (simplex[1:] - simplex[0])
-                values[1:] = [fun(v) for v in simplex[1:]]
-                evals += k
-    return simplex[int(np.argmin(values))]
-
-
-def difference(y: np.ndarray, d: int) -> np.ndarray:
-    for _ in range(d):
-        y = np.diff(y)
-    return y
-
-
-def extend_start(previous: Fit, order: tuple[int, int, int], include_mean: bool) -> np.ndarray | None:
-    """Start for ``order`` from the optimum of a nested order with the same ``p``
-    and ``d`` and a smaller ``q``: the extra MA partial autocorrelations are 0,
-    which reproduces the nested model exactly."""
-    p, d, q = order
-    pp, pd_, pq = previous.order
-    if previous.x is None or previous.status != "ok" or (pp, pd_) != (p, d) or pq > q:
-        return None
-    ar_ma = np.concatenate([previous.x[: pp + pq], np.zeros(q - pq)])
-    mean = previous.x[pp + pq :] if include_mean else np.empty(0)
-    return np.concatenate([ar_ma, mean]) if include_mean and len(mean) else ar_ma
+def _stable(coef: np.ndarray) -> np.ndarray:
+    """Whether recurrences with these weights die out."""
+    if not coef.shape[1]:
+        return np.ones(len(coef), bool)
+    companion = np.zeros((len(coef), coef.shape[1], coef.shape[1]))
+    companion[:, 0] = coef
+    companion[:, range(1, coef.shape[1]), range(coef.shape[1] - 1)] = 1
+    return np.abs(np.linalg.eigvals(companion)).max(1) < 0.999
 
 
-def fit(
-    y: np.ndarray,
-    order: tuple[int, int, int],
-    include_mean: bool = False,
-    max_evals: int | None = None,
-    start: np.ndarray | None = None,
-) -> Fit:
-    """Maximum-likelihood fit of ARIMA ``order`` to the finite values of ``y``,
-    from ``start`` (unconstrained parameters) when given."""
+def fit(series: list[np.ndarray], order: tuple[int, int, int], include_mean: bool = False) -> Fits:
+    """Fit one order to every series by damped Gauss-Newton steps on the one-step errors."""
     p, d, q = order
-    y = np.asarray(y, dtype=float)
-    w = difference(y, d)
-    if len(w) < 1 or (include_mean and len(w) < 2):
-        return Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, len(y), "too_short")
-    scale = float(np.std(w)) or float(np.max(np.abs(w))) or 1.0
-    x0 = np.zeros(p + q + (1 if include_mean else 0))
+    values, known, start, late = _aligned([np.append(np.full(d + 1, np.nan), y) for y in series])
+    w, at = np.diff(values, d), np.arange(values.shape[1] - d)
+    valid = at >= start[:, None]
+    whole = np.logical_and.reduce([known[:, i : i + w.shape[1]] for i in range(d + 1)])
+    scored = valid & whole & (at >= start[:, None] + p)
+    n = scored.sum(1)
+    size = p + q + include_mean
+    theta = np.zeros((len(w), size))
     if include_mean:
-        x0[-1] = float(np.mean(w)) / scale
-    if start is not None and len(start) == len(x0):
-        x0 = np.asarray(start, dtype=float)
+        theta[:, -1] = (w * (valid & whole)).sum(1) / np.maximum(1, (valid & whole).sum(1))
 
-    def objective(x):
-        return _neg_loglik(x, w, p, q, include_mean, scale)
+    def errors(rows: np.ndarray, t: np.ndarray) -> np.ndarray:
+        centre = t[:, -1:] if include_mean else 0.0
+        return _errors(np.where(valid[rows], w[rows] - centre, 0.0), scored[rows], t[:, :p], t[:, p : p + q])
 
-    best = nelder_mead(objective, x0, max_evals=max_evals) if len(x0) else x0
-    ar, ma, mean = _unpack(best, p, q, include_mean, scale)
-    try:
-        ssq, logdet = _quadratic_terms((w - mean) / scale, ar, ma)
-    except np.linalg.LinAlgError:
-        ssq = logdet = math.inf
-    if not (math.isfinite(ssq) and math.isfinite(logdet)):
-        return Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, len(y), "failed")
-    n = len(w)
-    sigma2 = ssq / n * scale * scale
-    loglik = -0.5 * (n * math.log(2 * math.pi * sigma2) + logdet + n) if sigma2 > 0 else math.inf
-    return Fit(order, ar, ma, mean, sigma2, loglik, len(y), "ok", best)
-
-
-def forecast_blocks(y: np.ndarray, model: Fit, horizon: int, alpha: float = 0.05, block: int = 4096):
-    """Yield ``(first_step, prediction, lower, upper)`` for consecutive blocks of
-    at most ``block`` steps, ``1 - alpha`` bounds, up to ``horizon`` steps.
-
-    The state is advanced a whole block at a time: within a block the
-    forecasts are ``g_j s`` with ``g_j = Z M^j`` precomputed once, and the
-    variances add the block-start covariance term to a precomputed running
-    sum of innovation terms, so memory stays bounded and the work is
-    vectorised however long the horizon.
-    """
-    p, d, q = model.order
-    y = np.asarray(y, dtype=float)
-    t, load = _system(model.ar, model.ma)
-    _, _, state, cov = _filter(difference(y, d) - model.mean, model.ar, model.ma)
-    r = t.shape[0]
-    step = _step_matrix(t, r, d)
-    size = r + d
-    # Augmented state: the ARMA state, then the last value of each
-    # differencing level, known exactly at the forecast origin.
-    levels = [difference(y, k)[-1] for k in range(d - 1, -1, -1)]
-    s = np.concatenate([state, np.asarray(levels, dtype=float)])
-    big_cov = np.zeros((size, size))
-    big_cov[:r, :r] = cov
-    shock = np.zeros((size, size))
-    shock[:r, :r] = np.outer(load, load)
-    obs = np.zeros(size)
-    obs[0] = 1.0
-    obs[r:] = 1.0
-    z_q = NormalDist().inv_cdf(1 - alpha / 2)
-    width = max(1, min(block, horizon))
-    g = np.empty((width, size))
-    row = obs.copy()
-    within = np.zeros((size, size))  # sum of M^i Q M^i' over i < width
-    term = shock.copy()
-    for j in range(width):
-        g[j] = row
-        row = row @ step
-        within += term
-        term = step @ term @ step.T
-    noise = np.concatenate([[0.0], np.cumsum(np.einsum("ij,jk,ik->i", g, shock, g))[:-1]])
-    jump = np.linalg.matrix_power(step, width)
-    done = 0
-    while done < horizon:
-        n = min(width, horizon - done)
-        pred = model.mean + g[:n] @ s
-        var = (np.einsum("ij,jk,ik->i", g[:n], big_cov, g[:n]) + noise[:n]) * model.sigma2
-        half = z_q * np.sqrt(np.maximum(var, 0.0))
-        yield done + 1, pred, pred - half, pred + half
-        s = jump @ s
-        big_cov = jump @ big_cov @ jump.T + within
-        done += n
-
-
-def forecast(y: np.ndarray, model: Fit, horizon: int, alpha: float = 0.05):
-    """Point forecasts and ``1 - alpha`` prediction bounds for ``horizon`` steps.
-
-    Returns three arrays: prediction, lower, upper.
-    """
-    parts = list(forecast_blocks(y, model, horizon, alpha))
-    if not parts:
-        return np.empty(0), np.empty(0), np.empty(0)
-    return tuple(np.concatenate([part[i] for part in parts]) for i in (1, 2, 3))
-
-
-def _step_matrix(t: np.ndarray, r: int, d: int) -> np.ndarray:
-    """Transition of the augmented state ``[alpha_t, L_{d-1}, ..., L_0]``, where
-    level ``L_k`` holds the last value of the k-times differenced series:
-    ``L_k(t) = w_t + L_k(t-1) + ... + L_{d-1}(t-1)`` with ``w_t = alpha_t[0]``."""
-    size = r + d
-    m = np.zeros((size, size))
-    m[:r, :r] = t
-    for i in range(d):
-        row = r + i
-        m[row, 0] = 1.0
-        m[row, r : row + 1] = 1.0
-    return m
-
-
-# ---------------------------------------------------------------- many series at once
-#
-# The fitting jobs hand a task many short series of the same order. The
-# functions below run the same Nelder-Mead steps for all of them in lockstep:
-# each series takes the steps it would take alone (up to rounding in the
-# padded likelihood, which can only matter on a flat ridge of optima), but
-# every likelihood evaluation is one batched array computation, so the
-# per-call overhead is paid once per step instead of once per series.
-
-
-def constrain_many(u: np.ndarray) -> np.ndarray:
-    """Row-wise :func:`constrain` of an ``(m, k)`` array."""
-    r = np.tanh(u)
-    coef = np.zeros_like(r)
-    for j in range(r.shape[1]):
-        prev = coef[:, :j].copy()
-        coef[:, :j] = prev - r[:, j : j + 1] * prev[:, ::-1]
-        coef[:, j] = r[:, j]
-    return coef
-
-
-@lru_cache(maxsize=16)
-def _shift_index(q: int) -> np.ndarray:
-    """``I[k, j] = k + j`` for ``k, j`` in ``0 .. q``."""
-    k = np.arange(q + 1)
-    return k[:, None] + k[None, :]
-
-
-def autocovariances_many(ar: np.ndarray, ma: np.ndarray, lags: int) -> np.ndarray:
-    """Row-wise :func:`autocovariances` for ``(m, p)`` AR and ``(m, q)`` MA rows.
-
-    Lags run along the first axis inside, so every step of the recursions
-    works on one contiguous row of ``m`` values."""
-    m, p = ar.shape
-    q = ma.shape[1]
-    ar_t = np.ascontiguousarray(ar.T)
-    theta = np.concatenate([np.ones((1, m)), ma.T], axis=0)
-    psi = theta.copy()
-    for j in range(1, q + 1):
-        for i in range(min(j, p)):
-            psi[j] += ar_t[i] * psi[j - 1 - i]
-    size = max(lags, p + 1, q + 1)
-    c = np.zeros((size, m))
-    # c[k] = sum over j of theta[k + j] * psi[j], with theta zero beyond q.
-    padded = np.concatenate([theta, np.zeros((q, m))], axis=0)
-    c[: q + 1] = np.einsum("kjm,jm->km", padded[_shift_index(q)], psi)
-    if not p:
-        return c[:lags].T
-    system = np.eye(p + 1)[None, :, :] - np.einsum("mi,ijk->mjk", ar, _lag_pattern(p))
-    first = c[: p + 1].T
-    gamma = np.zeros((size, m))
-    try:
-        gamma[: p + 1] = np.linalg.solve(system, first[:, :, None])[:, :, 0].T
-    except np.linalg.LinAlgError:
-        # A row on the stationarity boundary has a singular system; it gets NaN
-        # (an infinite objective) as in the single-series fit, the rest are solved.
-        for i in range(m):
-            try:
-                gamma[: p + 1, i] = np.linalg.solve(system[i], first[i])
-            except np.linalg.LinAlgError:
-                gamma[: p + 1, i] = np.nan
-    for k in range(p + 1, size):
-        acc = c[k].copy()
-        for i in range(p):
-            acc += ar_t[i] * gamma[k - 1 - i]
-        gamma[k] = acc
-    return gamma[:lags].T
-
-
-class _Batch:
-    """Padded data of series sharing one order, and their batched objective."""
-
-    def __init__(self, ws: list[np.ndarray], p: int, q: int, include_mean: bool):
-        self.p, self.q, self.include_mean = p, q, include_mean
-        self.n = np.array([len(w) for w in ws], dtype=float)
-        width = max(len(w) for w in ws)
-        self.w = np.zeros((len(ws), width))
-        self.pad = np.ones((len(ws), width), dtype=bool)
-        for i, w in enumerate(ws):
-            self.w[i, : len(w)] = w
-            self.pad[i, : len(w)] = False
-        self.scale = np.array([float(np.std(w)) or float(np.max(np.abs(w))) or 1.0 for w in ws])
-        self.index = _toeplitz_index(width)
-
-    def terms(self, x: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(ssq, logdet) for parameter rows ``x`` of series ``rows``."""
-        p, q = self.p, self.q
-        ar = constrain_many(x[:, :p])
-        ma = -constrain_many(x[:, p : p + q])
-        scale = self.scale[rows]
-        mean = x[:, p + q] * scale if self.include_mean else np.zeros(len(rows))
-        pad = self.pad[rows]
-        y = (self.w[rows] - mean[:, None]) / scale[:, None]
-        y[pad] = 0.0
-        gamma = autocovariances_many(ar, ma, self.w.shape[1])
-        cov = gamma[:, self.index]
-        # Padded positions get an identity block: they add nothing to either term.
-        cov[pad] = 0.0
-        cov.transpose(0, 2, 1)[pad] = 0.0
-        diag = np.einsum("mii->mi", cov)
-        diag[pad] = 1.0
-        sign, logdet = np.linalg.slogdet(cov)
-        try:
-            z = np.linalg.solve(cov, y[:, :, None])[:, :, 0]
-        except np.linalg.LinAlgError:
-            z = np.full_like(y, np.nan)
-            for i in range(len(rows)):
-                try:
-                    z[i] = np.linalg.solve(cov[i], y[i])
-                except np.linalg.LinAlgError:
-                    pass
-        ssq = np.sum(y * z, axis=1)
-        bad = ~((sign > 0) & np.isfinite(ssq) & (ssq >= 0))
-        ssq[bad] = np.inf
-        logdet[bad] = np.inf
-        return ssq, logdet
-
-    def objective(self, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        with np.errstate(all="ignore"):
-            ssq, logdet = self.terms(x, rows)
-            n = self.n[rows]
-            value = 0.5 * (n * np.log(ssq / n) + logdet)
-        value[~np.isfinite(value)] = np.inf
-        return value
-
-
-def nelder_mead_many(
-    fun, x0: np.ndarray, step: float = 0.5, max_evals: int | None = None, xatol: float = 1e-4, fatol: float = 1e-4
-) -> np.ndarray:
-    """:func:`nelder_mead` for ``m`` independent problems in lockstep.
-
-    ``fun(points, rows)`` evaluates problem ``rows[i]`` at ``points[i]``.
-    Each problem takes the steps it would take alone and stops on its own
-    tolerance or evaluation budget.
-    """
-    m, k = x0.shape
-    if k == 0:
-        return x0
-    max_evals = max_evals or 200 * k
-    alpha, gamma, rho, sigma = 1.0, 1.0 + 2.0 / k, 0.75 - 1.0 / (2 * k), 1.0 - 1.0 / k
-    simplex = np.repeat(x0[:, None, :], k + 1, axis=1)
-    simplex[:, 1:, :] += step * np.eye(k)[None, :, :]
-    values = fun(simplex.reshape(-1, k), np.repeat(np.arange(m), k + 1)).reshape(m, k + 1)
-    evals = np.full(m, k + 1)
-    active = np.ones(m, dtype=bool)
-    while True:
-        order = np.argsort(values, axis=1, kind="stable")
-        simplex = np.take_along_axis(simplex, order[:, :, None], axis=1)
-        values = np.take_along_axis(values, order, axis=1)
-        with np.errstate(invalid="ignore"):
-            spread_f = np.max(np.abs(values[:, 1:] - values[:, :1]), axis=1)
-        spread_x = np.max(np.abs(simplex[:, 1:] - simplex[:, :1]), axis=(1, 2))
-        active &= (evals < max_evals) & ~((spread_f <= fatol) & (spread_x <= xatol))
-        rows = np.flatnonzero(active)
-        if rows.size == 0:
+    status = np.where(n > size, "ok", "too_short").astype(object)
+    damping = np.full(len(w), 1e-2)
+    todo = np.flatnonzero(n > size) if size else np.array([], int)
+    for _ in range(MAX_STEPS):
+        if not len(todo):
             break
-        s, v = simplex[rows], values[rows]
-        centroid = s[:, :-1].mean(axis=1)
-        worst = s[:, -1]
-        reflected = centroid + alpha * (centroid - worst)
-        f_r = fun(reflected, rows)
-        evals[rows] += 1
-        new_x, new_f = worst.copy(), v[:, -1].copy()
-        replace = np.ones(len(rows), dtype=bool)
-        expand = f_r < v[:, 0]
-        accept = ~expand & (f_r < v[:, -2])
-        contract = ~expand & ~accept
-        e, c = np.flatnonzero(expand), np.flatnonzero(contract)
-        expanded = centroid[e] + gamma * (reflected[e] - centroid[e])
-        outside = f_r[c] < v[c, -1]
-        target = np.where(outside[:, None], reflected[c], worst[c])
-        contracted = centroid[c] + rho * (target - centroid[c])
-        if e.size or c.size:
-            # Expansion and contraction points both follow from the reflection
-            # alone, so the problems that need either are evaluated in one call.
-            f_ec = fun(np.concatenate([expanded, contracted]), np.concatenate([rows[e], rows[c]]))
-            f_e, f_c = f_ec[: e.size], f_ec[e.size :]
-            evals[rows[e]] += 1
-            evals[rows[c]] += 1
-        if e.size:
-            better = f_e < f_r[e]
-            new_x[e] = np.where(better[:, None], expanded, reflected[e])
-            new_f[e] = np.where(better, f_e, f_r[e])
-        new_x[accept], new_f[accept] = reflected[accept], f_r[accept]
-        if c.size:
-            ok = f_c < np.where(outside, f_r[c], v[c, -1])
-            new_x[c[ok]], new_f[c[ok]] = contracted[ok], f_c[ok]
-            shrink = c[~ok]
-            if shrink.size:
-                replace[shrink] = False
-                best = s[shrink, :1]
-                s[shrink, 1:] = best + sigma * (s[shrink, 1:] - best)
-                v[shrink, 1:] = fun(s[shrink, 1:].reshape(-1, k), np.repeat(rows[shrink], k)).reshape(-1, k)
-                evals[rows[shrink]] += k
-        s[replace, -1] = new_x[replace]
-        v[replace, -1] = new_f[replace]
-        simplex[rows], values[rows] = s, v
-    return simplex[np.arange(m), np.argmin(values, axis=1)]
-
-
-def fit_many(
-    ys: list[np.ndarray],
-    order: tuple[int, int, int],
-    include_mean: bool = False,
-    starts: list[np.ndarray | None] | None = None,
-    max_evals: int | None = None,
-) -> list[Fit]:
-    """Maximum-likelihood fits of one ARIMA ``order`` to many series (the
-    finite values of each), batched; ``starts`` optionally gives each
-    series' unconstrained starting parameters."""
-    p, d, q = order
-    results: list[Fit | None] = [None] * len(ys)
-    chosen, ws, x0 = [], [], []
-    for i, y in enumerate(ys):
-        y = np.asarray(y, dtype=float)
-        y = y[np.isfinite(y)]
-        w = difference(y, d)
-        if len(w) < 1 or (include_mean and len(w) < 2):
-            results[i] = Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, len(y), "too_short")
-            continue
-        chosen.append((i, len(y)))
-        ws.append(w)
-    if not ws:
-        return results
-    if max(len(w) for w in ws) > _TOEPLITZ_MAX:
-        for (i, _), w in zip(chosen, ws):
-            results[i] = fit(ys[i], order, include_mean, max_evals, starts[i] if starts else None)
-        return results
-    batch = _Batch(ws, p, q, include_mean)
-    k = p + q + (1 if include_mean else 0)
-    x0 = np.zeros((len(ws), k))
-    if include_mean:
-        x0[:, -1] = np.array([np.mean(w) for w in ws]) / batch.scale
-    for row, (i, _) in enumerate(chosen):
-        start = starts[i] if starts else None
-        if start is not None and len(start) == k:
-            x0[row] = start
-    best = nelder_mead_many(batch.objective, x0, max_evals=max_evals) if k else x0
-    rows = np.arange(len(ws))
-    with np.errstate(all="ignore"):
-        ssq, logdet = batch.terms(best, rows)
-    for row, (i, n_obs) in enumerate(chosen):
-        if not (np.isfinite(ssq[row]) and np.isfinite(logdet[row])):
-            results[i] = Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, n_obs, "failed")
-            continue
-        x = best[row]
-        ar = constrain(x[:p])
-        ma = -constrain(x[p : p + q])
-        scale = batch.scale[row]
-        mean = x[p + q] * scale if include_mean else 0.0
-        n = batch.n[row]
-        sigma2 = ssq[row] / n * scale * scale
-        loglik = -0.5 * (n * math.log(2 * math.pi * sigma2) + logdet[row] + n) if sigma2 > 0 else math.inf
-        results[i] = Fit(order, ar, ma, mean, sigma2, loglik, n_obs, "ok", x)
-    return results
+        now, scale = theta[todo], 1e-6 * (1 + np.abs(theta[todo]))
+        moved = now[:, None] + scale[:, :, None] * np.eye(size)
+        base = errors(todo, now)
+        slope = errors(np.repeat(todo, size), moved.reshape(-1, size)).reshape(len(todo), size, -1)
+        slope = (slope - base[:, None]) / scale[:, :, None]
+        normal = slope @ slope.transpose(0, 2, 1)
+        ridge = damping[todo, None] * (np.einsum("nii->ni", normal) + 1e-9)
+        new = now - np.linalg.solve(normal + ridge[:, :, None] * np.eye(size), slope @ base[:, :, None])[:, :, 0]
+        fine = _stable(new[:, :p]) & _stable(-new[:, p : p + q])
+        old_loss = (base**2).sum(1)
+        loss = np.where(fine, (errors(todo, np.where(fine[:, None], new, now)) ** 2).sum(1), np.inf)
+        better = loss < old_loss
+        theta[todo[better]] = new[better]
+        damping[todo] *= np.where(better, 0.2, 6.0)
+        settled = (better & (old_loss - loss <= 1e-7 * old_loss)) | (damping[todo] > 1e9) | (old_loss < 1e-18)
+        todo = todo[~settled]
+    status[todo] = "not_converged"
+    every = np.arange(len(w))
+    mean = theta[:, -1] if include_mean else np.zeros(len(w))
+    e = errors(every, theta)
+    levels = [np.diff(values, i)[:, -1] for i in range(d)]
+    x = np.where(valid, w - mean[:, None], 0.0)
+    return Fits(order, theta[:, :p], theta[:, p : p + q], mean, (e**2).sum(1) / np.maximum(1, n), status, levels, x, e, late)
+
+
+def forecast(fits: Fits, steps: int, alpha: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+    """Forecasts of the ``steps`` points after each series, and half the width of their ``1 - alpha`` intervals."""
+    p, d, q = fits.order
+    total = steps + int(fits.late.max(initial=0))
+    x, e = np.pad(fits.centred, ((0, 0), (p, 0))), np.pad(fits.errors, ((0, 0), (q, 0)))
+    levels, out = [level.copy() for level in fits.levels], []
+    for _ in range(total):
+        value = (fits.ar * x[:, x.shape[1] - p :][:, ::-1]).sum(1) + (fits.ma * e[:, e.shape[1] - q :][:, ::-1]).sum(1)
+        x, e = np.column_stack((x, value)), np.column_stack((e, np.zeros(len(e))))
+        value = value + fits.mean
+        for level in reversed(levels):
+            level += value
+            value = level.copy()
+        out.append(value)
+    weights = [fits.recurrence(i)[0] for i in range(len(x))]
+    psi = np.zeros((len(x), total))
+    for i, own in enumerate(weights):
+        for h in range(total):
+            back = min(h, len(own))
+            psi[i, h] = (h == 0) + (fits.ma[i, h - 1] if 0 < h <= q else 0) + own[:back] @ psi[i, h - back : h][::-1]
+    wide = NormalDist().inv_cdf(1 - alpha / 2) * np.sqrt(fits.sigma2[:, None] * np.cumsum(psi**2, axis=1))
+    take = fits.late[:, None] + np.arange(steps)
+    return np.take_along_axis(np.column_stack(out), take, 1), np.take_along_axis(wide, take, 1)
+
+
+def continued(head: np.ndarray, weights: np.ndarray, constant: float, first: int, count: int) -> np.ndarray:
+    """Forecasts ``first`` to ``first + count - 1``, from 0, of a series whose forecasts begin with ``head``.
+
+    Steps between ``head`` and ``first`` are jumped by a power of the recurrence.
+    """
+    size = len(weights)
+    if first < len(head):
+        rest = first + count - len(head)
+        more = continued(head, weights, constant, len(head), rest) if rest > 0 else []
+        return np.append(head[first : first + count], more)
+    if not size:
+        return np.full(count, constant)
+    step = np.zeros((size + 1, size + 1))
+    step[0, :size], step[0, size], step[size, size] = weights, constant, 1
+    step[range(1, size), range(size - 1)] = 1
+    state = np.linalg.matrix_power(step, first - len(head)) @ np.append(head[: -size - 1 : -1], 1)
+    out = np.empty(count)
+    for i in range(count):
+        state = step @ state
+        out[i] = state[0]
+    return out

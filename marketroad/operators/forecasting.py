@@ -1,14 +1,9 @@
-"""Grouped forecasting jobs: every street-and-weekday series is fitted in
-parallel with the NumPy kernel of :mod:`marketroad.operators.arima`.
-
-The series are hourly profiles (at most 24 points), so each group handed to
-Python is bounded. Inputs are the long table of
-:func:`marketroad.operators.splits.train_test_split` (``street, weekday,
-pos, hour, median_delay, part``); model orders arrive as columns, so one job
-can fit several models or a per-street order table. Before the grouped fit
-the rows are hash-partitioned on the series keys into a fixed number of
-partitions: adaptive execution would otherwise merge the small (but
-CPU-heavy) inputs into one task.
+"""Grouped forecasting jobs over every street-and-weekday series.
+
+The series are hourly profiles (at most 24 points), so each is packed into one
+row. Python gets batches of whole series and fits all of one batch that share
+a model order at once with :mod:`marketroad.operators.arima`. Model orders
+arrive as columns, so one job can fit several models or an order per street.
 """
 
 from __future__ import annotations
@@ -20,10 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marketroad.functions.joins import salted_join
 from marketroad.functions.metrics import EPSILON, ape
 from marketroad.operators import arima
+from marketroad.session import shared_dir
 
 SERIES = ("street", "weekday")
 METRIC = "median_delay"
@@ -44,18 +40,21 @@ BACKTEST_WEEKDAYS = tuple(range(6))
 
 SPEC_COLUMNS = ("model", "p", "d", "q", "include_mean")
 
+# Rows (series or streets) that one task fits, and steps that one task forecasts of a long horizon.
+ROWS_PER_TASK = 64
+STEPS_PER_BLOCK = 10_000
+
 
 def arima_mean(d: int) -> bool:
     """ARIMA models estimate a mean only without differencing."""
     return d == 0
 
 
-def _fit_width(df: DataFrame) -> int:
-    return max(8, df.sparkSession.sparkContext.defaultParallelism * 4)
-
-
-def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
-    return [df.schema[k] for k in keys]
+def _spread(rows: DataFrame, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows``, computed once, over as many partitions as their number needs."""
+    shared_dir(rows.sparkSession)
+    kept = rows.checkpoint(eager=True)
+    return kept.repartition(max(1, math.ceil(kept.count() / per_task)))
 
 
 def _with_specs(df: DataFrame, specs: Sequence[tuple[str, tuple[int, int, int], bool]]) -> DataFrame:
@@ -85,27 +84,30 @@ def series_parts(split: DataFrame, keys: Sequence[str] = SERIES, metric: str = M
     return train, test
 
 
-def fit_batch(
-    ys: Sequence[np.ndarray],
-    order: tuple[int, int, int],
-    include_mean: bool,
-    starts: Sequence[np.ndarray | None] | None = None,
-) -> list[arima.Fit]:
-    """Fits of one order to many series, batched. Should the batch raise, each
-    series is fitted alone, so a series that breaks the kernel fails only
-    itself (status ``failed: <error>``) and never its bucket or the job."""
-    try:
-        return arima.fit_many(list(ys), order, include_mean, list(starts) if starts else None)
-    except Exception:
-        fits = []
-        for i, y in enumerate(ys):
-            try:
-                fits.append(arima.fit_many([y], order, include_mean, [starts[i]] if starts else None)[0])
-            except Exception as exc:
-                p, _, q = order
-                reason = f"failed: {type(exc).__name__}"
-                fits.append(arima.Fit(order, np.zeros(p), np.zeros(q), 0.0, math.nan, math.nan, len(y), reason))
-        return fits
+def _packed(train: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series with its values in order; missing ones keep their place as NULL."""
+    points = F.sort_array(F.collect_list(F.struct("pos", "value")))
+    return train.groupBy(*keys).agg(F.transform(points, lambda x: x["value"]).alias("_values"))
+
+
+def _specified(
+    train: DataFrame, horizons: DataFrame, specs: DataFrame | Sequence[tuple[str, tuple[int, int, int], bool]], keys: Sequence[str]
+) -> DataFrame:
+    tasks = horizons.join(_packed(train, keys), list(keys), "left")
+    if isinstance(specs, DataFrame):
+        return tasks.join(specs, [c for c in specs.columns if c not in SPEC_COLUMNS])
+    return _with_specs(tasks, specs)
+
+
+def _fitted(pdf: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, arima.Fits]]:
+    """The rows of a batch that share an order, with their fits."""
+    for (p, d, q, mean), rows in pdf.groupby(["p", "d", "q", "include_mean"]):
+        values = [np.array([] if v is None else v, float) for v in rows["_values"]]
+        yield rows, arima.fit(values, (int(p), int(d), int(q)), bool(mean))
+
+
+def _ddl(df: DataFrame, columns: Sequence[str]) -> str:
+    return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
 
 
 def fit_forecast(
@@ -115,84 +117,39 @@ def fit_forecast(
     keys: Sequence[str] = SERIES,
     alpha: float = 0.1,
 ) -> DataFrame:
-    """Fit every (series, model) pair and forecast ``horizon`` steps.
+    """Fit every (series, model) pair and forecast ``horizon`` steps, a few dozen at most.
 
     ``train`` holds ``keys, pos, value``; ``horizons`` one row per series
     with ``keys, horizon``; ``specs`` is either a few literal model specs
     applied to every series, or a DataFrame of specs keyed by a subset of
     ``keys`` (for instance tuned orders per street). Returns ``keys, model,
-    p, d, q, step, prediction, lower, upper, status``; a failed or too-short
-    fit gives one row with NULL step and its status.
+    p, d, q, step, prediction, lower, upper, status`` with a row for every
+    step. A series that is too short to fit keeps its rows without forecasts,
+    and a fit that did not converge says so.
     """
-    keys = list(keys)
-    tasks = train.join(horizons, keys)
-    if isinstance(specs, DataFrame):
-        on = [c for c in specs.columns if c not in SPEC_COLUMNS]
-        tasks = tasks.join(specs, on)
-    else:
-        tasks = _with_specs(tasks, specs)
-    out_schema = T.StructType(
-        _key_fields(train, keys)
-        + [
-            T.StructField("model", T.StringType()),
-            T.StructField("p", T.IntegerType()),
-            T.StructField("d", T.IntegerType()),
-            T.StructField("q", T.IntegerType()),
-            T.StructField("step", T.LongType()),
-            T.StructField("prediction", T.DoubleType()),
-            T.StructField("lower", T.DoubleType()),
-            T.StructField("upper", T.DoubleType()),
-            T.StructField("status", T.StringType()),
-        ]
-    )
-    columns = out_schema.fieldNames()
-    width = _fit_width(tasks)
-
-    def fit_spec(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        # The series of one partition that share a model: each series is a
-        # profile (a few dozen rows), all are fitted together in one batched
-        # optimisation, and forecasts are streamed in blocks, so a long
-        # horizon never sits whole in memory.
-        pdf = pdf.sort_values([*keys, "pos"])
-        first = pdf.iloc[0]
-        order = (int(first["p"]), int(first["d"]), int(first["q"]))
-        series = [(name, g) for name, g in pdf.groupby(keys, sort=True)]
-        ys = [g["value"].to_numpy(dtype=float) for _, g in series]
-        fits = fit_batch(ys, order, bool(first["include_mean"]))
-        for (name, g), y, model in zip(series, ys, fits):
-            row0 = g.iloc[0]
-            base = {k: row0[k] for k in keys}
-            base.update(model=row0["model"], p=order[0], d=order[1], q=order[2])
-            horizon = int(row0["horizon"])
-            status = model.status
-            if status != "ok" or horizon <= 0:
-                yield pd.DataFrame(
-                    [dict(base, step=None, prediction=None, lower=None, upper=None, status=status)], columns=columns
-                )
-                continue
-            y = y[np.isfinite(y)]
-            for start, pred, lo, hi in arima.forecast_blocks(y, model, horizon, alpha):
-                rows = pd.DataFrame(
-                    {"step": np.arange(start, start + len(pred)), "prediction": pred, "lower": lo, "upper": hi}
-                )
-                for k, v in base.items():
-                    rows[k] = v
-                rows["status"] = "ok"
-                yield rows[columns]
+    tasks = _specified(train, horizons, specs, keys)
+    kept = [*keys, "model", "p", "d", "q"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Every row of a series is in this partition, and the partition holds
-        # about 1/width of all series: its rows are gathered and fitted per model.
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        for _, pdf in pd.concat(frames).groupby(list(SPEC_COLUMNS), sort=True):
-            yield from fit_spec(pdf)
-
-    # Series are hashed straight onto the partitions (no intermediate bucket
-    # number hashed a second time), so with many series per partition the
-    # fitting work spreads evenly over the tasks.
-    return tasks.repartition(width, *keys).mapInPandas(run, out_schema)
+        for batch in batches:
+            for rows, fits in _fitted(batch):
+                ahead, wide = arima.forecast(fits, int(rows["horizon"].max()), alpha)
+                none = fits.status == "too_short"
+                ahead[none], wide[none] = np.nan, np.nan
+                steps = rows["horizon"].astype(int)
+                out = rows[kept].copy()
+                out["_ahead"] = [a[:n] for a, n in zip(ahead, steps)]
+                out["_wide"] = [w[:n] for w, n in zip(wide, steps)]
+                out["status"] = fits.status
+                yield out
+
+    schema = f"{_ddl(tasks, kept)}, _ahead array<double>, _wide array<double>, status string"
+    fitted = _spread(tasks).mapInPandas(run, schema)
+    value, half = F.nanvl("_point._ahead", F.lit(None)), F.nanvl("_point._wide", F.lit(None))
+    return fitted.select(*kept, "status", F.posexplode(F.arrays_zip("_ahead", "_wide")).alias("_step", "_point")).select(
+        *kept, (F.col("_step") + 1).cast("long").alias("step"), value.alias("prediction"),
+        (value - half).alias("lower"), (value + half).alias("upper"), "status",
+    )
 
 
 def test_horizons(test: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -201,8 +158,8 @@ def test_horizons(test: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def aligned_forecasts(forecasts: DataFrame, test: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Forecasts matched to held-out actuals by step."""
-    return forecasts.where(F.col("step").isNotNull()).join(test, [*keys, "step"]).select(
-        *keys, "model", "p", "d", "q", "step", "hour", "actual", "prediction", "lower", "upper"
+    return forecasts.join(test, [*keys, "step"]).select(
+        *keys, "model", "p", "d", "q", "step", "pos", "hour", "actual", "prediction", "lower", "upper", "status"
     )
 
 
@@ -224,7 +181,7 @@ def forecast_profiles(
     keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Fit the train part of each profile and forecast its test part:
-    ``keys, model, p, d, q, step, hour, actual, prediction, lower, upper``."""
+    ``keys, model, p, d, q, step, pos, hour, actual, prediction, lower, upper, status``."""
     train, test = series_parts(split, keys)
     return aligned_forecasts(fit_forecast(train, test_horizons(test, keys), specs, keys, alpha), test, keys)
 
@@ -324,100 +281,57 @@ def tune_orders(
     stop_below: float | None = STOP_BELOW,
     weekdays: Sequence[int] = BACKTEST_WEEKDAYS,
 ) -> DataFrame:
-    """Grid search of ARIMA orders per street.
-
-    Each task takes one ``(p, d)`` and a bucket of streets and walks ``q``
-    upward: at every ``q`` it fits the weekday profiles of the streets still
-    walking (all in one batched optimisation, each fit starting from the
-    street's fit at the previous ``q``), scores each street by its mean MAPE
-    over the fits that succeed, and stops a street's walk at its first score
-    below ``stop_below``. Returns every tried candidate: ``street, p, d, q,
+    """Grid search of ARIMA orders for every street.
+
+    For each ``(p, d)`` a street walks ``q`` upward: its weekday profiles are
+    fitted and scored by their mean MAPE, and the walk stops at the first score
+    below ``stop_below``. The streets of a batch walk together, so each order is
+    fitted to all of them at once. Returns every tried candidate: ``street, p, d, q,
     mape, n_fitted, stopped`` (``mape`` is NULL when no weekday could be fitted).
     """
-    rows = split.where(F.col("weekday").isin(list(weekdays))).select(
-        "street", "weekday", "pos", "part", F.col(METRIC).alias("value")
+    values = F.transform(F.sort_array(F.collect_list(F.struct("pos", METRIC))), lambda x: x[METRIC])
+    parts = split.where(F.col("weekday").isin(list(weekdays))).groupBy("street", "weekday", "part").agg(values.alias("v"))
+    series = parts.groupBy("street", "weekday").agg(
+        F.max(F.when(F.col("part") == "train", F.col("v"))).alias("train"),
+        F.max(F.when(F.col("part") == "test", F.col("v"))).alias("test"),
     )
+    # At most one short series for each weekday.
+    streets = series.groupBy("street").agg(F.sort_array(F.collect_list(F.struct("weekday", "train", "test"))).alias("_series"))
     pairs = F.array(*(F.struct(F.lit(p).alias("p"), F.lit(d).alias("d")) for p in p_values for d in d_values))
-    width = _fit_width(rows)
-    buckets = max(1, width // max(1, len(p_values) * len(d_values)))
-    tasks = (
-        rows.withColumn("_pd", F.explode(pairs))
-        .select("*", "_pd.p", "_pd.d")
-        .drop("_pd")
-        .withColumn("_bucket", F.pmod(F.xxhash64("street"), F.lit(buckets)))
-    )
-    out_schema = T.StructType(
-        [
-            rows.schema["street"],
-            T.StructField("p", T.IntegerType()),
-            T.StructField("d", T.IntegerType()),
-            T.StructField("q", T.IntegerType()),
-            T.StructField("mape", T.DoubleType()),
-            T.StructField("n_fitted", T.IntegerType()),
-            T.StructField("stopped", T.BooleanType()),
+    tasks = streets.withColumn("_pd", F.explode(pairs)).select("street", "_series", "_pd.p", "_pd.d")
+
+    def walk(p: int, d: int, rows: pd.DataFrame) -> list[tuple]:
+        out, walking = [], set(rows["street"])
+        series = [
+            (street, *(np.array([] if s[part] is None else s[part], float) for part in ("train", "test")))
+            for street, own in zip(rows["street"], rows["_series"]) for s in own
         ]
-    )
-    q_list = list(q_values)
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        p, d = int(pdf["p"].iloc[0]), int(pdf["d"].iloc[0])
-        mean = arima_mean(d)
-        series = []  # (street, train values, test values)
-        for (street, _), g in pdf.sort_values(["street", "weekday", "pos"]).groupby(["street", "weekday"], sort=True):
-            series.append(
-                (
-                    street,
-                    g.loc[g["part"] == "train", "value"].to_numpy(dtype=float),
-                    g.loc[g["part"] == "test", "value"].to_numpy(dtype=float),
-                )
-            )
-        walking = {street for street, _, _ in series}
-        previous: list[arima.Fit | None] = [None] * len(series)
-        out = []
-        for q in q_list:
-            live = [i for i, (street, _, _) in enumerate(series) if street in walking]
+        for q in q_values:
+            live = [s for s in series if s[0] in walking]
             if not live:
                 break
-            # Each q nests the previous one: start every fit from its optimum.
-            starts = [arima.extend_start(previous[i], (p, d, q), mean) if previous[i] else None for i in live]
-            fits = fit_batch([series[i][1] for i in live], (p, d, q), mean, starts)
-            scores: dict[str, list[float]] = {}
-            for i, model in zip(live, fits):
-                previous[i] = model
-                street, train, test = series[i]
-                scores.setdefault(street, [])
-                if model is None or model.status != "ok" or len(test) == 0:
-                    continue
-                pred, _, _ = arima.forecast(train[np.isfinite(train)], model, len(test), 0.1)
-                score = _mape(test, pred)
+            fits = arima.fit([train for _, train, _ in live], (p, d, q), arima_mean(d))
+            ahead, _ = arima.forecast(fits, max(1, *(len(test) for _, _, test in live)))
+            scores: dict[str, list[float]] = {street: [] for street, _, _ in live}
+            for (street, _, test), status, guess in zip(live, fits.status, ahead):
+                score = _mape(test, guess[: len(test)]) if status != "too_short" else None
                 if score is not None:
                     scores[street].append(score)
-            for street in sorted(scores):
-                values = scores[street]
-                mape = float(np.mean(values)) if values else None
+            for street, own in scores.items():
+                mape = float(np.mean(own)) if own else None
                 stop = stop_below is not None and mape is not None and mape < stop_below
-                out.append((street, p, d, q, mape, len(values), stop))
+                out.append((street, p, d, q, mape, len(own), stop))
                 if stop:
                     walking.discard(street)
-        return pd.DataFrame(out, columns=out_schema.fieldNames())
-
-    # One row per (bucket, p, d) walk, holding its profile points (a bucket's
-    # streets times six weekdays times at most 24 hours). Range-partitioning
-    # these equally weighted rows into as many partitions as there are walks
-    # gives every walk a task of its own (hashing would stack some walks in
-    # one task and leave others empty), and the costly high-p walks come first.
-    point = F.struct("street", "weekday", "pos", "part", "value")
-    packed = tasks.groupBy("_bucket", "p", "d").agg(F.collect_list(point).alias("_points"))
-    walks = buckets * len(p_values) * len(d_values)
+        return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for p, d, points in zip(batch["p"], batch["d"], batch["_points"]):
-                pdf = pd.DataFrame(list(points), columns=["street", "weekday", "pos", "part", "value"])
-                pdf["p"], pdf["d"] = p, d
-                yield walk(pdf)
+            for (p, d), rows in batch.groupby(["p", "d"]):
+                yield pd.DataFrame(walk(int(p), int(d), rows), columns=["street", "p", "d", "q", "mape", "n_fitted", "stopped"])
 
-    return packed.repartitionByRange(walks, F.desc("p"), "d", "_bucket").mapInPandas(run, out_schema)
+    schema = f"{_ddl(tasks, ['street'])}, p int, d int, q int, mape double, n_fitted int, stopped boolean"
+    return _spread(tasks).mapInPandas(run, schema)
 
 
 def best_orders(candidates: DataFrame) -> DataFrame:
@@ -452,39 +366,69 @@ def validate_forecast(
 
     ``validation`` holds the raw validation rows (``street, weekday, pos,
     median_delay``). Returns per series ``street, weekday, p, d, q, horizon,
-    n, mape``.
+    n, mape, status``; a series that can't be fitted has a NULL ``mape``.
     """
     train, _ = series_parts(split)
     # Validation rows are numbered by position after the cut: an aggregate and a
     # join instead of a per-series window, since a raw series can be very long.
-    firsts = validation.groupBy(*SERIES).agg(
-        F.min("pos").alias("_first"), F.count(F.lit(1)).alias("horizon")
-    )
-    actual = validation.join(firsts, list(SERIES)).select(
+    firsts = validation.groupBy(*SERIES).agg(F.min("pos").alias("_first"), F.count(F.lit(1)).alias("horizon"))
+    actual = salted_join(validation.select(*SERIES, "pos", METRIC), firsts, SERIES, "pos", "inner").select(
         *SERIES, (F.col("pos") - F.col("_first") + 1).alias("step"), F.col(METRIC).alias("actual")
     )
     horizons = firsts.select(*SERIES, "horizon")
-    forecasts = fit_forecast(train, horizons, tuned_specs(params), alpha=alpha)
-    scored = (
-        forecasts.where(F.col("step").isNotNull())
-        .join(actual, [*SERIES, "step"])
-        .where(F.col("actual").isNotNull() & ~F.isnan("actual"))
-    )
-    per_series = scored.groupBy(*SERIES, "p", "d", "q").agg(
+    fitted = _fitted_orders(_specified(train, horizons, tuned_specs(params), SERIES))
+    shared_dir(split.sparkSession)
+    fitted = fitted.checkpoint(eager=True)
+    scored = long_forecasts(fitted).join(actual, [*SERIES, "step"]).where(F.col("actual").isNotNull() & ~F.isnan("actual"))
+    scores = scored.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n"), F.avg(ape(F.col("actual"), F.col("prediction"))).alias("mape")
     )
-    return per_series.join(horizons, list(SERIES)).select(*SERIES, "p", "d", "q", "horizon", "n", "mape")
+    return fitted.join(scores, list(SERIES), "left").select(
+        *SERIES, "p", "d", "q", "horizon", F.coalesce("n", F.lit(0)).alias("n"), "mape", "status"
+    )
+
+
+def _fitted_orders(tasks: DataFrame) -> DataFrame:
+    """Each series with its first forecasts and the recurrence that continues them."""
+    kept = [*SERIES, "p", "d", "q", "horizon"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows, fits in _fitted(batch):
+                ahead, _ = arima.forecast(fits, sum(fits.order) + 1)
+                rules = [fits.recurrence(i) for i in range(len(rows))]
+                yield rows[kept].assign(
+                    head=list(ahead), weights=[w for w, _ in rules], constant=[c for _, c in rules], status=fits.status
+                )
+
+    schema = f"{_ddl(tasks, kept)}, head array<double>, weights array<double>, constant double, status string"
+    return _spread(tasks).mapInPandas(run, schema)
+
+
+def long_forecasts(fitted: DataFrame) -> DataFrame:
+    """``street, weekday, step, prediction`` for the whole horizon of every fitted series, in blocks of steps."""
+    starts = F.sequence(F.lit(0).cast("long"), F.col("horizon") - 1, F.lit(STEPS_PER_BLOCK).cast("long"))
+    blocks = fitted.where((F.col("status") != "too_short") & (F.col("horizon") > 0)).withColumn("first", F.explode(starts))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                count = min(STEPS_PER_BLOCK, row.horizon - row.first)
+                ahead = arima.continued(np.asarray(row.head), np.asarray(row.weights), row.constant, row.first, count)
+                steps = np.arange(row.first + 1, row.first + count + 1)
+                yield pd.DataFrame({"street": row.street, "weekday": row.weekday, "step": steps, "prediction": ahead})
+
+    return _spread(blocks).mapInPandas(run, f"{_ddl(fitted, SERIES)}, step long, prediction double")
 
 
 def stand_in_mape(split: DataFrame, profiles: DataFrame) -> DataFrame:
     """MAPE per series when each validation row is predicted by the training
     profile's mean at the same street, weekday and hour."""
     validation = split.where(F.col("part") == "validation").select(
-        *SERIES, "hour", F.col(METRIC).alias("actual")
-    )
-    predicted = validation.join(
-        profiles.select(*SERIES, "hour", F.col(METRIC).alias("prediction")), [*SERIES, "hour"], "left"
+        *SERIES, "hour", "pos", F.col(METRIC).alias("actual")
     )
+    means = profiles.select(*SERIES, "hour", F.col(METRIC).alias("prediction"))
+    predicted = salted_join(validation, means, [*SERIES, "hour"], "pos")
     scored = predicted.where(F.col("actual").isNotNull() & ~F.isnan("actual") & F.col("prediction").isNotNull())
     return scored.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n"), F.avg(ape(F.col("actual"), F.col("prediction"))).alias("mape")

@@ -216,10 +216,22 @@ def _dense_top(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def top_categories_by_segment(purchases: DataFrame, k: int = 3) -> DataFrame:
+def _summed(counts: DataFrame, items: Sequence[str], segments: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Line counts of labelled customers per label and item.
+
+    Both sides are added up per customer first; a customer with several segment
+    rows counts once for each of them.
+    """
+    bought = counts.groupBy("customer_id", *items).agg(F.sum("quantity").alias("_lines"))
+    copies = labelled(segments).groupBy("customer_id", *labels).agg(F.count(F.lit(1)).alias("_copies"))
+    return bought.join(copies, "customer_id").select(*labels, *items, (F.col("_lines") * F.col("_copies")).alias("quantity"))
+
+
+def top_categories_by_segment(counts: DataFrame, segments: DataFrame, k: int = 3) -> DataFrame:
     """Per segment, the categories with the largest line counts; ties share a
     rank (dense), so more than ``k`` rows can come back."""
-    return _dense_top(purchases, "rfm_category", "category_name", k).select(
+    totals = _summed(counts, ["category_name"], segments, ["rfm_category"])
+    return _dense_top(totals, "rfm_category", "category_name", k).select(
         "rfm_category", "category_name", "total_quantity", "rank"
     )
 
@@ -258,8 +270,12 @@ def segment_supplier_purchases(
     )
 
 
-def top_suppliers_by_category(purchases: DataFrame, k: int = 5) -> DataFrame:
-    """Per category, the supplier names with the largest line counts (dense rank)."""
-    return _dense_top(purchases, "category_name", "company_name", k).select(
+def top_suppliers_by_category(
+    counts: DataFrame, segments: DataFrame, k: int = 5, categories: Sequence[str] = CHOSEN_CATEGORIES
+) -> DataFrame:
+    """Per chosen category, the supplier names with the largest line counts among labelled customers (dense rank)."""
+    chosen = counts.where(F.col("category_name").isin(list(categories)))
+    totals = _summed(chosen, ["category_name", "company_name"], segments, [])
+    return _dense_top(totals, "category_name", "company_name", k).select(
         "company_name", "category_name", "total_quantity", "rank"
     )

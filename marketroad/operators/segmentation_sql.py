@@ -1,21 +1,8 @@
-"""Plain SQL statements of what the segmentation jobs return (default
-parameters: year 1997, third-latest order time, quintiles), for DuckDB over
-the tables registered as views under their own names."""
+"""Plain SQL statements of two segmentation results (year 1997, quintiles), for
+DuckDB over the tables registered as views under their own names."""
 
 _YEAR = "o.order_date >= TIMESTAMP '1997-01-01' AND o.order_date < TIMESTAMP '1998-01-01'"
 
-RFM_RECENCY_ROWS_SQL = f"""
-SELECT customer_id, order_id,
-       CAST(date_diff('day', CAST(order_date AS DATE), DATE '1997-12-31') AS INTEGER) AS recency
-FROM (
-  SELECT o.customer_id, o.order_id, o.order_date,
-         dense_rank() OVER (PARTITION BY o.customer_id ORDER BY o.order_date DESC) AS rk
-  FROM order_headers o WHERE {_YEAR}
-) WHERE rk = 3
-"""
-
-RFM_RECENCY_SQL = f"SELECT customer_id, recency FROM ({RFM_RECENCY_ROWS_SQL})"
-
 RFM_FREQUENCY_MONETARY_SQL = f"""
 SELECT o.customer_id, CAST(count(*) AS BIGINT) AS frequency,
        CAST(sum(d.unit_price * d.quantity) AS DECIMAL(38,4)) AS amount
@@ -24,25 +11,6 @@ WHERE {_YEAR}
 GROUP BY o.customer_id
 """
 
-_SCORED = f"""
-WITH r AS ({RFM_RECENCY_ROWS_SQL}),
-     fm AS ({RFM_FREQUENCY_MONETARY_SQL}),
-     j AS (SELECT r.customer_id, r.order_id, r.recency, fm.frequency, fm.amount
-           FROM r JOIN fm ON r.customer_id = fm.customer_id)
-SELECT customer_id, recency, frequency, amount,
-       CAST(ntile(5) OVER (ORDER BY recency DESC, customer_id, order_id) AS INTEGER) AS r,
-       CAST(ntile(5) OVER (ORDER BY frequency DESC, customer_id, order_id) AS INTEGER) AS f,
-       CAST(ntile(5) OVER (ORDER BY amount DESC, customer_id, order_id) AS INTEGER) AS m
-FROM j
-"""
-
-RFM_SCORES_SQL = _SCORED
-
-RFM_CLASSES_SQL = f"""
-SELECT customer_id, concat(CAST(r AS VARCHAR), CAST(f AS VARCHAR), CAST(m AS VARCHAR)) AS rfm_class
-FROM ({_SCORED})
-"""
-
 SEGMENT_CASE = """
 CASE WHEN regexp_full_match(rfm_class, '[4-5][4-5][4-5]') THEN 'Best Customers'
      WHEN regexp_full_match(rfm_class, '[2-4][3-4][4-5]') THEN 'Loyal Customers'
@@ -53,10 +21,6 @@ CASE WHEN regexp_full_match(rfm_class, '[4-5][4-5][4-5]') THEN 'Best Customers'
      ELSE NULL END
 """
 
-RFM_SEGMENTS_SQL = f"""
-SELECT customer_id, rfm_class, {SEGMENT_CASE} AS rfm_category FROM ({RFM_CLASSES_SQL})
-"""
-
 RFM_SEGMENTS_CONVENTIONAL_SQL = f"""
 WITH latest AS (
   SELECT o.customer_id,
@@ -77,95 +41,3 @@ WITH latest AS (
 )
 SELECT customer_id, rfm_class, {SEGMENT_CASE} AS rfm_category FROM c
 """
-
-SEGMENT_SIZES_SQL = f"""
-SELECT rfm_category, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
-FROM ({RFM_SEGMENTS_SQL}) GROUP BY rfm_category
-"""
-
-CUSTOMER_PRODUCT_COUNTS_SQL = f"""
-SELECT o.customer_id, CAST(count(*) AS BIGINT) AS quantity, p.product_name, c.category_name
-FROM order_headers o
-JOIN order_details d ON o.order_id = d.order_id
-JOIN products p ON d.product_id = p.product_id
-JOIN categories c ON p.category_id = c.category_id
-WHERE {_YEAR}
-GROUP BY o.customer_id, p.product_name, c.category_name
-"""
-
-SEGMENT_PURCHASES_SQL = f"""
-SELECT cpc.customer_id, cpc.quantity, cpc.product_name, cpc.category_name, s.rfm_category
-FROM ({CUSTOMER_PRODUCT_COUNTS_SQL}) cpc
-JOIN ({RFM_SEGMENTS_SQL}) s ON cpc.customer_id = s.customer_id
-WHERE s.rfm_category IS NOT NULL
-"""
-
-SEGMENT_CATEGORY_TRENDS_SQL = f"""
-SELECT * FROM (
-  SELECT rfm_category, category_name, total_quantity,
-         CAST(dense_rank() OVER (PARTITION BY rfm_category ORDER BY total_quantity DESC) AS INTEGER) AS rank
-  FROM (SELECT rfm_category, category_name, CAST(sum(quantity) AS BIGINT) AS total_quantity
-        FROM ({SEGMENT_PURCHASES_SQL}) GROUP BY rfm_category, category_name)
-) WHERE rank <= 3
-"""
-
-TARGET_CATEGORIES_SQL = f"""
-SELECT * FROM ({SEGMENT_CATEGORY_TRENDS_SQL}) WHERE rfm_category <> 'Need Attention/Hibernating'
-"""
-
-CUSTOMER_SUPPLIER_COUNTS_SQL = f"""
-SELECT o.customer_id, CAST(count(*) AS BIGINT) AS quantity, p.product_name, c.category_name, s.company_name
-FROM order_headers o
-JOIN order_details d ON o.order_id = d.order_id
-JOIN products p ON d.product_id = p.product_id
-JOIN categories c ON p.category_id = c.category_id
-JOIN suppliers s ON p.supplier_id = s.supplier_id
-WHERE {_YEAR}
-GROUP BY o.customer_id, p.product_name, c.category_name, s.company_name
-"""
-
-SEGMENT_SUPPLIER_PURCHASES_SQL = f"""
-SELECT s.customer_id, s.rfm_category, csc.quantity, csc.product_name, csc.category_name, csc.company_name
-FROM ({RFM_SEGMENTS_SQL}) s
-JOIN ({CUSTOMER_SUPPLIER_COUNTS_SQL}) csc ON s.customer_id = csc.customer_id
-WHERE s.rfm_category IS NOT NULL
-  AND csc.category_name IN ('Confections', 'Beverages', 'Dairy Products')
-"""
-
-SUPPLIER_RECOMMENDATIONS_SQL = f"""
-SELECT * FROM (
-  SELECT company_name, category_name, total_quantity,
-         CAST(dense_rank() OVER (PARTITION BY category_name ORDER BY total_quantity DESC) AS INTEGER) AS rank
-  FROM (SELECT company_name, category_name, CAST(sum(quantity) AS BIGINT) AS total_quantity
-        FROM ({SEGMENT_SUPPLIER_PURCHASES_SQL}) GROUP BY company_name, category_name)
-) WHERE rank <= 5
-"""
-
-# The same two rankings on the textbook segments (one row per customer:
-# latest order, distinct orders, high spend scores high), for comparison
-# with the case-study segments above.
-
-SEGMENT_CATEGORY_TRENDS_CONVENTIONAL_SQL = f"""
-SELECT * FROM (
-  SELECT rfm_category, category_name, total_quantity,
-         CAST(dense_rank() OVER (PARTITION BY rfm_category ORDER BY total_quantity DESC) AS INTEGER) AS rank
-  FROM (SELECT s.rfm_category, cpc.category_name, CAST(sum(cpc.quantity) AS BIGINT) AS total_quantity
-        FROM ({CUSTOMER_PRODUCT_COUNTS_SQL}) cpc
-        JOIN ({RFM_SEGMENTS_CONVENTIONAL_SQL}) s ON cpc.customer_id = s.customer_id
-        WHERE s.rfm_category IS NOT NULL
-        GROUP BY s.rfm_category, cpc.category_name)
-) WHERE rank <= 3
-"""
-
-SUPPLIER_RECOMMENDATIONS_CONVENTIONAL_SQL = f"""
-SELECT * FROM (
-  SELECT company_name, category_name, total_quantity,
-         CAST(dense_rank() OVER (PARTITION BY category_name ORDER BY total_quantity DESC) AS INTEGER) AS rank
-  FROM (SELECT csc.company_name, csc.category_name, CAST(sum(csc.quantity) AS BIGINT) AS total_quantity
-        FROM ({RFM_SEGMENTS_CONVENTIONAL_SQL}) s
-        JOIN ({CUSTOMER_SUPPLIER_COUNTS_SQL}) csc ON s.customer_id = csc.customer_id
-        WHERE s.rfm_category IS NOT NULL
-          AND csc.category_name IN ('Confections', 'Beverages', 'Dairy Products')
-        GROUP BY csc.company_name, csc.category_name)
-) WHERE rank <= 5
-"""

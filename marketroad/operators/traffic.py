@@ -8,12 +8,14 @@ and NaN, and streets are compared exactly (a trailing blank is another street).
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketroad.functions.joins import salted_join
 from marketroad.functions.nulls import is_missing, nan_to_null
 from marketroad.functions.times import hour, parse_strict_time, weekday
 
@@ -267,8 +269,8 @@ def jams_with_alerts(features: DataFrame, alerts: DataFrame) -> DataFrame:
     count of the alerts on its street in the same hour (0 without any).
 
     Alerts are reduced to one row per street and hour before the join, so
-    no jam row is multiplied and the join key spreads a busy street over
-    its hours.
+    no jam row is multiplied, and the rows of a busy street and hour are
+    spread over several tasks.
     """
     per_hour = (
         with_parsed_time(alerts)
@@ -280,10 +282,9 @@ def jams_with_alerts(features: DataFrame, alerts: DataFrame) -> DataFrame:
             F.count_if(F.col("type") == F.lit("ACCIDENT")).alias("accident_rows"),
         )
     )
+    rows = features.where(F.col("street").isNotNull()).select("row_id", "street", "time", "median_delay")
     return (
-        features.where(F.col("street").isNotNull())
-        .select("row_id", "street", "time", "median_delay")
-        .join(per_hour, ["street", "time"], "left")
+        salted_join(rows, per_hour, ["street", "time"], "row_id")
         .select(
             "row_id",
             "street",
@@ -310,3 +311,76 @@ def weekly_street_delay(features: DataFrame) -> DataFrame:
     return weekly.withColumn("previous_delay", previous).withColumn(
         "change", F.col("mean_delay") - F.col("previous_delay")
     )
+
+
+def _observed_delays(features: DataFrame) -> DataFrame:
+    """Number and sum of the known delays per street and time."""
+    known = F.col("street").isNotNull() & nan_to_null(F.col("median_delay")).isNotNull()
+    return features.where(known).groupBy("street", "time", "weekday", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("median_delay").alias("delay")
+    )
+
+
+def alert_delay_impact(features: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per alert type, the mean delay of jam rows whose street has such an alert in
+    the same hour, and the usual delay: that of the rows of the same street,
+    weekday and hour of day without one. Rows without such a counterpart are skipped.
+
+    Delays are added up per street and hour before the alerts are joined.
+    """
+    observed = _observed_delays(features)
+    reported = (
+        with_parsed_time(alerts)
+        .where(F.col("_parsed").isNotNull() & F.col("street").isNotNull() & F.col("type").isNotNull())
+        .select("street", F.col("_parsed").alias("time"), "type").distinct()
+    )
+    cell = ["street", "weekday", "hour"]
+    totals = observed.groupBy(*cell).agg(F.sum("n").alias("all_n"), F.sum("delay").alias("all_delay"))
+    affected = observed.join(reported, ["street", "time"]).groupBy("type", *cell).agg(
+        F.sum("n").alias("n"), F.sum("delay").alias("delay")
+    )
+    usual = (F.col("all_delay") - F.col("delay")) / (F.col("all_n") - F.col("n"))
+    return affected.join(totals, cell).where("all_n > n").groupBy("type").agg(
+        F.sum("n").alias("affected_rows"),
+        (F.sum("delay") / F.sum("n")).alias("mean_delay"),
+        (F.sum(usual * F.col("n")) / F.sum("n")).alias("usual_delay"),
+    )
+
+
+def last_week_forecast(features: DataFrame, weight: float = 3.0) -> DataFrame:
+    """The delay expected in each hour of the last week for every street seen before it, beside the actual mean.
+
+    The expected delay is the street's mean at that weekday and hour, drawn
+    towards its mean at that hour of any day, and that towards its overall
+    mean; each counts like ``weight`` observations.
+    """
+    latest = features.agg(F.max("time")).first()[0]
+    if latest is None:
+        return features.select("street", "time", F.col("median_delay").alias("prediction"), F.col("median_delay").alias("actual")).limit(0)
+    end = latest.replace(minute=0, second=0, microsecond=0)
+    first = end - datetime.timedelta(hours=167)
+    start = F.lit(first).cast("timestamp_ntz")
+    observed = _observed_delays(features)
+    before = observed.where(F.col("time") < start)
+
+    def sums(keys: list[str], name: str) -> DataFrame:
+        return before.groupBy(*keys).agg(F.sum("n").alias(f"{name}_n"), F.sum("delay").alias(f"{name}_sum"))
+
+    def drawn(name: str, towards: Column) -> Column:
+        n, total = F.coalesce(f"{name}_n", F.lit(0)), F.coalesce(f"{name}_sum", F.lit(0.0))
+        return (total + weight * towards) / (n + weight)
+
+    streets = sums(["street"], "street")
+    hours = F.sequence(start, F.lit(end).cast("timestamp_ntz"), F.expr("interval 1 hour"))
+    week = streets.withColumn("time", F.explode(hours)).withColumns({"weekday": weekday(F.col("time")), "hour": hour(F.col("time"))})
+    hourly = F.date_trunc("hour", "time").cast("timestamp_ntz")
+    actual = observed.where(F.col("time") >= start).groupBy("street", hourly.alias("time")).agg(
+        (F.sum("delay") / F.sum("n")).alias("actual")
+    )
+    expected = drawn("cell", drawn("hour", F.col("street_sum") / F.col("street_n")))
+    return (
+        week.join(sums(["street", "hour"], "hour"), ["street", "hour"], "left")
+        .join(sums(["street", "weekday", "hour"], "cell"), ["street", "weekday", "hour"], "left")
+        .join(actual, ["street", "time"], "left")
+        .select("street", "time", expected.alias("prediction"), "actual")
+    )

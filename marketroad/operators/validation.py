@@ -9,9 +9,12 @@ from marketroad.functions.positions import running_max_by_integer_order
 
 
 def orphan_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines whose order or product is unknown, with the problem named."""
-    has_order = orders.select("order_id").distinct().withColumn("_order", F.lit(True))
-    has_product = products.select("product_id").distinct().withColumn("_product", F.lit(True))
+    """Order lines whose order or product is unknown, with the problem named.
+
+    Ids are unique in ``orders`` and ``products``; without an aggregation
+    before the joins Spark can split the lines of a hot product."""
+    has_order = orders.select("order_id").withColumn("_order", F.lit(True))
+    has_product = products.select("product_id").withColumn("_product", F.lit(True))
     checked = lines.join(has_order, "order_id", "left").join(has_product, "product_id", "left")
     problem = (
         F.when(F.col("_order").isNull() & F.col("_product").isNull(), F.lit("missing_both"))

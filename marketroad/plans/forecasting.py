@@ -1,10 +1,7 @@
 """Forecasting jobs over the jam export in ``root``.
 
 Series are the hourly training profiles of every street and weekday (see
-:mod:`marketroad.plans.traffic`), split 90/10 in hour order. Model
-comparison, fixed-order forecasts and backtests cover every series; the
-order search covers the busiest streets prepared for forecasting, as do the
-jobs that use the searched orders.
+:mod:`marketroad.plans.traffic`), split 90/10 in hour order.
 """
 
 from __future__ import annotations
@@ -16,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketroad.operators import forecasting as fc
 from marketroad.operators import splits, traffic
+from marketroad.plans.traffic import prepare
 from marketroad.session import run_dir, ship_package
 from marketroad.sources import read_table, write_new_table
 
@@ -32,15 +30,6 @@ def profile_split(spark: SparkSession, root: str) -> DataFrame:
     return _split_of(traffic.calendar_features(read_table(spark, root, "jams")))[1]
 
 
-def busiest_parts(spark: SparkSession, root: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
-    """(validation split, profile split) of the ``k`` streets with the longest
-    average jams."""
-    ship_package(spark)
-    jams = read_table(spark, root, "jams")
-    rows = traffic.rows_of_streets(traffic.calendar_features(jams), traffic.jam_street_ranking(jams, k))
-    return _split_of(rows)
-
-
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return fc.compare_models(profile_split(spark, root))
 
@@ -94,51 +83,83 @@ def backtest_order(spark: SparkSession, root: str, order: tuple[int, int, int] =
     return fc.backtest_order(profile_split(spark, root), order)
 
 
-def tune(spark: SparkSession, root: str, out_dir: str, k: int = 10, **grid) -> str:
-    """Search orders for the ``k`` busiest streets, write all candidates and the
-    winning ``(street, p, d, q)`` table under ``out_dir``; returns the
-    winners' path."""
-    _, split = busiest_parts(spark, root, k)
-    candidates_path = os.path.join(out_dir, "candidates")
-    params_path = os.path.join(out_dir, "orders")
-    write_new_table(fc.tune_orders(split, **grid), candidates_path)
-    write_new_table(fc.best_orders(spark.read.parquet(candidates_path)), params_path)
-    return params_path
-
-
-# Orders saved by the search in this session, per input folder, so that the
-# jobs using them read the saved table instead of searching again.
-_SAVED_ORDERS: dict[tuple[int, str], str] = {}
+def arima_order_tuning(spark: SparkSession, root: str, out_dir: str | None = None, **grid) -> DataFrame:
+    """The winning order per street, with its mean MAPE and fitted count.
 
+    All candidates and the winners are written as new tables, ``candidates``
+    and ``orders``, below ``out_dir``; later jobs take the path of the latter.
+    """
+    out_dir = out_dir or run_dir(spark, "order-tuning")
+    candidates, orders = os.path.join(out_dir, "candidates"), os.path.join(out_dir, "orders")
+    write_new_table(fc.tune_orders(profile_split(spark, root), **grid), candidates)
+    write_new_table(fc.best_orders(spark.read.parquet(candidates)), orders)
+    return spark.read.parquet(orders)
 
-def arima_order_tuning(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The saved winning order per street, with its mean MAPE and fitted count."""
-    path = tune(spark, root, out_dir or run_dir(spark, "order-tuning"))
-    _SAVED_ORDERS[(id(spark.sparkContext), root)] = path
-    return spark.read.parquet(path)
 
-
-def _tuned(spark: SparkSession, root: str, params_path: str | None) -> DataFrame:
-    """The orders at ``params_path``, else those saved by this session's search
-    over ``root``, else the result of a new search."""
-    path = params_path or _SAVED_ORDERS.get((id(spark.sparkContext), root))
-    if path is None:
-        return arima_order_tuning(spark, root)
-    return spark.read.parquet(path)
+def _orders(spark: SparkSession, root: str, params_path: str | None) -> DataFrame:
+    """The orders saved at ``params_path``, else those of a new search."""
+    found = spark.read.parquet(params_path) if params_path else arima_order_tuning(spark, root)
+    return found.select("street", "p", "d", "q")
 
 
 def forecast_with_tuned_orders(spark: SparkSession, root: str, params_path: str | None = None) -> DataFrame:
-    """Forecasts of every series of the tuned streets with its street's saved order
-    (the search runs first unless ``params_path`` names a saved table)."""
-    params = _tuned(spark, root, params_path).select("street", "p", "d", "q")
-    _, split = busiest_parts(spark, root)
-    return fc.forecast_profiles(split, fc.tuned_specs(params))
+    """Forecasts of every series with its street's saved order (the search runs
+    first unless ``params_path`` names a saved table)."""
+    params = _orders(spark, root, params_path)
+    return fc.forecast_profiles(profile_split(spark, root), fc.tuned_specs(params))
 
 
 def forecast_validation(spark: SparkSession, root: str, params_path: str | None = None) -> DataFrame:
-    """Refit each tuned street's order on its profiles, forecast as many steps as
+    """Refit each street's order on its profiles, forecast as many steps as
     each series has validation rows, and score MAPE by position."""
-    params = _tuned(spark, root, params_path).select("street", "p", "d", "q")
-    validation_split, split = busiest_parts(spark, root)
-    validation = validation_split.where(F.col("part") == "validation")
-    return fc.validate_forecast(split, validation, params)
+    params = _orders(spark, root, params_path)
+    ship_package(spark)
+    split, profiles = _split_of(traffic.calendar_features(read_table(spark, root, "jams")))
+    return fc.validate_forecast(profiles, split.where(F.col("part") == "validation"), params)
+
+
+def chosen_series_forecast(
+    spark: SparkSession, root: str, series: list[tuple[str, int]] | None = None, alpha: float = 0.1
+) -> DataFrame:
+    """ARIMA(2,2,2) forecasts of the held-out hours of chosen (street, weekday) series, beside the actual delays.
+
+    Without a list, two weekdays of each of the three streets with most jam rows are taken.
+    """
+    if series is None:
+        jams = read_table(spark, root, "jams").where(F.col("street").isNotNull())
+        busy = jams.groupBy("street").count().orderBy(F.desc("count"), "street").limit(3).collect()
+        series = [(row.street, day) for row, days in zip(busy, ((2, 3), (1, 3), (4, 6))) for day in days]
+    chosen = spark.createDataFrame(sorted(set(series)), "street string, weekday int")
+    split = profile_split(spark, root).join(F.broadcast(chosen), ["street", "weekday"], "left_semi")
+    found = fc.forecast_profiles(split, [("ARIMA", (2, 2, 2), False)], alpha)
+    return found.select("street", "weekday", "pos", "hour", "actual", "prediction", "lower", "upper")
+
+
+def traffic_forecast_study(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """From the exports to validated forecasts of the ``k`` busiest streets, each stage on the stored tables of the last.
+
+    Prepares and stores profiles, train and validation rows, finds and stores
+    each street's order, and scores every series on its validation rows.
+    ``status`` is ``ok`` or says why there is no score.
+    """
+    out_dir = out_dir or run_dir(spark, "traffic-study")
+    paths = prepare(spark, root, os.path.join(out_dir, "prepared"), k)
+    profiles, validation = spark.read.parquet(paths["profiles"]), spark.read.parquet(paths["validation"])
+    split = splits.train_test_split(profiles)
+    orders = os.path.join(out_dir, "orders")
+    write_new_table(fc.best_orders(fc.tune_orders(split)), orders)
+    params = spark.read.parquet(orders).select("street", "p", "d", "q")
+    scores = fc.validate_forecast(split, validation, params).select("street", "weekday", "mape", F.col("status").alias("fit"))
+    hours = profiles.groupBy("street", "weekday").agg(F.count(F.lit(1)).alias("profile_hours"))
+    status = (
+        F.when(F.col("mape").isNotNull(), "ok").when(F.col("p").isNull(), "no_order")
+        .when(F.col("fit") == "too_short", F.col("fit")).otherwise("no_actual_values")
+    )
+    return (
+        validation.groupBy("street", "weekday").agg(F.count(F.lit(1)).alias("validation_rows"))
+        .join(hours, ["street", "weekday"], "left").join(params, "street", "left").join(scores, ["street", "weekday"], "left")
+        .select(
+            "street", "weekday", F.coalesce("profile_hours", F.lit(0)).alias("profile_hours"), "validation_rows",
+            "p", "d", "q", "mape", status.alias("status"),
+        )
+    )

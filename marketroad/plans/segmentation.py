@@ -75,11 +75,11 @@ def customer_product_counts(spark: SparkSession, root: str, year: int = 1997) ->
     )
 
 
-def _stored_segments(spark: SparkSession, root: str, out_dir: str, year: int) -> DataFrame:
-    """Segments written once and read back, so both recommendation branches
-    share one computation instead of recomputing the quintiles."""
-    path = os.path.join(out_dir, "segments")
-    write_new_table(rfm_segments(spark, root, year), path)
+def _stored_segments(spark: SparkSession, root: str, out_dir: str, year: int, segments_path: str | None) -> DataFrame:
+    """The segments stored at ``segments_path``, or new ones written once below ``out_dir``."""
+    path = segments_path or os.path.join(out_dir, "segments")
+    if not segments_path:
+        write_new_table(rfm_segments(spark, root, year), path)
     return spark.read.parquet(path)
 
 
@@ -88,20 +88,19 @@ def segment_purchases(spark: SparkSession, root: str, year: int = 1997) -> DataF
 
 
 def segment_category_trends(
-    spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997, k: int = 3
+    spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997, k: int = 3, segments_path: str | None = None
 ) -> DataFrame:
     """Top categories per segment, stored as a new table; returns the stored rows."""
     out_dir = out_dir or run_dir(spark, "segment-categories")
-    segments = _stored_segments(spark, root, out_dir, year)
-    top = seg.top_categories_by_segment(seg.segment_purchases(customer_product_counts(spark, root, year), segments), k)
+    segments = _stored_segments(spark, root, out_dir, year, segments_path)
     path = os.path.join(out_dir, "segment_category_trends")
-    write_new_table(top, path)
+    write_new_table(seg.top_categories_by_segment(customer_product_counts(spark, root, year), segments, k), path)
     return spark.read.parquet(path)
 
 
 def target_categories(spark: SparkSession, root: str, year: int = 1997, k: int = 3) -> DataFrame:
-    purchases = segment_purchases(spark, root, year)
-    return seg.target_categories(seg.top_categories_by_segment(purchases, k))
+    counts = customer_product_counts(spark, root, year)
+    return seg.target_categories(seg.top_categories_by_segment(counts, rfm_segments(spark, root, year), k))
 
 
 def customer_supplier_counts(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
@@ -120,54 +119,57 @@ def segment_supplier_purchases(spark: SparkSession, root: str, year: int = 1997)
 
 
 def supplier_recommendations(
-    spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997, k: int = 5
+    spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997, k: int = 5, segments_path: str | None = None
 ) -> DataFrame:
     """Top suppliers per chosen category among segmented customers, stored as a
     new table; returns the stored rows."""
     out_dir = out_dir or run_dir(spark, "supplier-recommendations")
-    segments = _stored_segments(spark, root, out_dir, year)
-    purchases = seg.segment_supplier_purchases(segments, customer_supplier_counts(spark, root, year))
+    segments = _stored_segments(spark, root, out_dir, year, segments_path)
     path = os.path.join(out_dir, "supplier_recommendations")
-    write_new_table(seg.top_suppliers_by_category(purchases, k), path)
+    write_new_table(seg.top_suppliers_by_category(customer_supplier_counts(spark, root, year), segments, k), path)
     return spark.read.parquet(path)
 
 
 def segment_category_trends_conventional(spark: SparkSession, root: str, year: int = 1997, k: int = 3) -> DataFrame:
     """Top categories per textbook segment (latest order, distinct orders, high
-    spend scores high), to compare with the case-study segments; the segments
-    feed the ranking within one plan, so the quintiles are computed once."""
+    spend scores high), to compare with the case-study segments."""
     segments = rfm_segments_conventional(spark, root, year)
-    purchases = seg.segment_purchases(customer_product_counts(spark, root, year), segments)
-    return seg.top_categories_by_segment(purchases, k)
+    return seg.top_categories_by_segment(customer_product_counts(spark, root, year), segments, k)
 
 
 def supplier_recommendations_conventional(spark: SparkSession, root: str, year: int = 1997, k: int = 5) -> DataFrame:
     """Top suppliers per chosen category among customers with a textbook
     segment, to compare with the recommendations of the case-study segments."""
     segments = rfm_segments_conventional(spark, root, year)
-    purchases = seg.segment_supplier_purchases(segments, customer_supplier_counts(spark, root, year))
-    return seg.top_suppliers_by_category(purchases, k)
+    return seg.top_suppliers_by_category(customer_supplier_counts(spark, root, year), segments, k)
+
 
+def segmentation_study(spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997) -> DataFrame:
+    """The whole customer study: segments stored and exported once, and both rankings built on the stored segments.
 
-def publish_segmentation_study(spark: SparkSession, root: str, out_dir: str | None = None, year: int = 1997) -> DataFrame:
-    """The whole case study: segments stored and exported once, then category
-    trends and supplier recommendations built on the stored segments.
-    Returns ``(output, rows)``."""
+    Writes three new tables and a CSV export below ``out_dir`` and refuses to
+    overwrite earlier ones. Returns ``ranking`` (categories or suppliers),
+    ``group_name``, ``item_name``, ``total_quantity`` and ``rank``.
+    """
     out_dir = out_dir or run_dir(spark, "segmentation")
-    seg_path = os.path.join(out_dir, "segments")
-    publish_segments(rfm_segments(spark, root, year), seg_path, os.path.join(out_dir, "segments_csv"))
-    segments = spark.read.parquet(seg_path)
-    trends = seg.top_categories_by_segment(seg.segment_purchases(customer_product_counts(spark, root, year), segments))
-    write_new_table(trends, os.path.join(out_dir, "segment_category_trends"))
-    recs = seg.top_suppliers_by_category(
-        seg.segment_supplier_purchases(segments, customer_supplier_counts(spark, root, year))
+    path = os.path.join(out_dir, "segments")
+    rfm_segmentation_publish(spark, root, out_dir, year)
+    trends = segment_category_trends(spark, root, out_dir, year, segments_path=path)
+    suppliers = supplier_recommendations(spark, root, out_dir, year, segments_path=path)
+
+    def ranked(df: DataFrame, name: str, group: str, item: str) -> DataFrame:
+        columns = F.col(group).alias("group_name"), F.col(item).alias("item_name")
+        return df.select(F.lit(name).alias("ranking"), *columns, "total_quantity", "rank")
+
+    return ranked(trends, "categories", "rfm_category", "category_name").unionByName(
+        ranked(suppliers, "suppliers", "category_name", "company_name")
+    )
+
+
+def segment_migration(spark: SparkSession, root: str, first: int = 1997, second: int = 1998) -> DataFrame:
+    """Every customer's textbook segment in two years; NULL for a year without a score."""
+    before = rfm_segments_conventional(spark, root, first).select(
+        "customer_id", F.col("rfm_class").alias("previous_class"), F.col("rfm_category").alias("previous_category")
     )
-    write_new_table(recs, os.path.join(out_dir, "supplier_recommendations"))
-    outputs = ["segments", "segment_category_trends", "supplier_recommendations"]
-    parts = [
-        spark.read.parquet(os.path.join(out_dir, name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("output"), "rows"
-        )
-        for name in outputs
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    after = rfm_segments_conventional(spark, root, second).select("customer_id", "rfm_class", "rfm_category")
+    return before.join(after, "customer_id", "full")

@@ -124,19 +124,27 @@ def jams_with_alerts(spark: SparkSession, root: str) -> DataFrame:
     return traffic.jams_with_alerts(features(spark, root), _t(spark, root, "alerts"))
 
 
-def approx_street_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_street_delay_percentiles(features(spark, root))
-
-
-
-
+def alert_delay_impact(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.alert_delay_impact(features(spark, root), _t(spark, root, "alerts"))
 
 
+def last_week_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.last_week_forecast(features(spark, root))
 
 
+def approx_street_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_street_delay_percentiles(features(spark, root))
 
 
-PREPARED_TABLES = ("export_profile", "quarantine", "streets", "train", "validation", "profiles")
+# Folders of the prepared tables; train and validation are the two partitions of one split.
+PREPARED_TABLES = {
+    "export_profile": "export_profile",
+    "quarantine": "quarantine",
+    "streets": "streets",
+    "train": "split/part=train",
+    "validation": "split/part=validation",
+    "profiles": "profiles",
+}
 
 
 def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[str, str]:
@@ -155,7 +163,7 @@ def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[s
     """
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = os.path.join(out_dir, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
-    paths = {name: os.path.join(version, name) for name in PREPARED_TABLES}
+    paths = {name: os.path.join(version, folder) for name, folder in PREPARED_TABLES.items()}
     exports = {name: read_table(spark, root, name) for name in TRAFFIC_TABLES}
     jams = exports["jams"]
     write_new_table(traffic.table_profile(exports), paths["export_profile"])
@@ -164,10 +172,7 @@ def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[s
     busiest = traffic.rows_of_streets(traffic.calendar_features(jams), spark.read.parquet(paths["streets"]))
     split_path = os.path.join(version, "split")
     splits.validation_split(busiest).write.mode("errorifexists").partitionBy("part").parquet(split_path)
-    stored = spark.read.parquet(split_path)
-    write_new_table(stored.where(F.col("part") == "train").drop("part"), paths["train"])
-    write_new_table(stored.where(F.col("part") == "validation").drop("part"), paths["validation"])
-    write_new_table(splits.training_profiles(stored), paths["profiles"])
+    write_new_table(splits.training_profiles(spark.read.parquet(split_path)), paths["profiles"])
     return paths
 
 
@@ -186,7 +191,7 @@ def latest_prepared(spark: SparkSession, out_dir: str) -> str:
 def load_prepared(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables of the newest run of :func:`prepare`, for the forecasting stage."""
     version = latest_prepared(spark, out_dir)
-    return {name: spark.read.parquet(os.path.join(version, name)) for name in PREPARED_TABLES}
+    return {name: spark.read.parquet(os.path.join(version, folder)) for name, folder in PREPARED_TABLES.items()}
 
 
 def traffic_preparation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -38,16 +38,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marke
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings above to an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # Static settings of an already running session cannot change.
-            pass
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

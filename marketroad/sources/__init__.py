@@ -6,7 +6,6 @@ from marketroad.sources.tables import (
     read_table,
     read_tables,
     read_traffic_csv,
-    stream_table,
 )
 
 __all__ = [
@@ -15,6 +14,5 @@ __all__ = [
     "read_table",
     "read_tables",
     "read_traffic_csv",
-    "stream_table",
     "write_new_table",
 ]

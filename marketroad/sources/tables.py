@@ -145,16 +145,10 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
     return {name: read_table(spark, root, name) for name in names}
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as an append-only stream.
-
-    New files dropped into ``path`` are picked up by later micro-batches;
-    ``max_files_per_trigger`` bounds the size of each one.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+def stream_path(root: str, name: str) -> str:
+    """A pattern for streaming readers that matches table ``name`` alone, be it one
+    file or a folder that new files arrive in (a plain path has to be a folder)."""
+    return os.path.join(root, f"{name}.parque[t]")
 
 
 def read_traffic_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

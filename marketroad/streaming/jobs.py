@@ -7,7 +7,9 @@ folder, so a stopped query restarted on the same checkpoint resumes without
 loss or double counting.
 
 * The ingest deduplicates on ``row_id`` with streaming state and appends to a
-  Parquet file sink, whose commit log makes each micro-batch land once.
+  Parquet file sink, whose commit log makes each micro-batch land once. That
+  state grows with the distinct ids: choose the RocksDB state store
+  (``spark.sql.streaming.stateStore.providerClass``) for long-running ingests.
 * Running aggregates keep one state row per group (street and hour, street,
   type, or month) and run in complete mode. Every micro-batch publishes the
   whole result as a new snapshot folder ``table/batch=<id>/attempt=<id>``;
@@ -33,19 +35,6 @@ from marketroad.session import list_folders, path_exists, remove_own_folder
 from marketroad.operators.traffic import ALERT_TYPES, JAM_MEASURES, alert_type_columns, rank_streets
 from marketroad.sources.tables import SCHEMAS
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spilled to local disk and
-    checkpointed incrementally) unless the session already chose a provider;
-    deduplication state grows with the number of distinct keys."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
 def read_stream(
     spark: SparkSession, source: str, name: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -87,7 +76,6 @@ def ingest_jams(
     With ``until_done`` both queries process what has arrived and stop;
     otherwise they keep running. Returns the started queries.
     """
-    use_rocksdb_state(spark)
     raw = read_stream(spark, source, "jams", file_glob, max_files_per_trigger)
     parsed = raw.withColumn("_parsed", parse_strict_time(F.col("time")))
     cols = [F.col("_parsed").alias("time") if c == "time" else F.col(c) for c in raw.columns]
@@ -161,7 +149,6 @@ def hourly_profile_stream(
     until_done: bool = True,
 ) -> StreamingQuery:
     """Keep the street, weekday and hour jam profile current in ``table``."""
-    use_rocksdb_state(spark)
     jams = _valid_jams(spark, source, file_glob, max_files_per_trigger)
     agg = jams.groupBy("street", weekday(F.col("_t")).alias("weekday"), hour(F.col("_t")).alias("hour")).agg(
         *(F.avg(nan_to_null(F.col(m))).alias(m) for m in JAM_MEASURES)
@@ -191,7 +178,6 @@ def street_ranking_stream(
     Streaming state holds the per-street means; each micro-batch ranks that
     (one row per street) result.
     """
-    use_rocksdb_state(spark)
     jams = read_stream(spark, source, "jams", file_glob, max_files_per_trigger).where(F.col("street").isNotNull())
     means = jams.groupBy("street").agg(*(F.avg(nan_to_null(F.col(m))).alias(m) for m in JAM_MEASURES))
     return _publish_complete(
@@ -209,7 +195,6 @@ def alert_pivot_stream(
     until_done: bool = True,
 ) -> StreamingQuery:
     """Keep street-by-type totals of merged alert reports current in ``table``."""
-    use_rocksdb_state(spark)
     alerts = read_stream(spark, source, "alerts", file_glob, max_files_per_trigger)
     listed = [t for t, _ in ALERT_TYPES]
     agg = alerts.where(F.col("street").isNotNull() & F.col("type").isin(listed)).groupBy("street").agg(
@@ -228,7 +213,6 @@ def alert_type_counts_stream(
     until_done: bool = True,
 ) -> StreamingQuery:
     """Keep the number of alert rows per type current in ``table``."""
-    use_rocksdb_state(spark)
     alerts = read_stream(spark, source, "alerts", file_glob, max_files_per_trigger)
     agg = alerts.where(F.col("type").isNotNull()).groupBy("type").agg(F.count(F.lit(1)).alias("alerts"))
     return _publish_complete(agg, table, checkpoint, lambda df: df, until_done)
@@ -249,7 +233,6 @@ def monthly_active_customers_stream(
     customer too, so that a month whose orders all lack a customer shows 0);
     the per-month count then only sees first occurrences.
     """
-    use_rocksdb_state(spark)
     orders = read_stream(spark, source, "order_headers", file_glob, max_files_per_trigger)
     firsts = (
         orders.where(F.col("order_date").isNotNull())

@@ -1,76 +1,68 @@
-"""The NumPy ARIMA kernel: likelihood, constraints, recovery and forecasts."""
+"""The least-squares ARIMA kernel: recovery, closed forms, gaps, intervals and long forecasts."""
+
+from statistics import NormalDist
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from marketroad.operators import arima
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.floats(-3, 3), min_size=1, max_size=4))
-def test_constrained_ar_polynomials_are_stationary(u):
-    coef = arima.constrain(np.array(u))
-    companion = np.zeros((len(coef), len(coef)))
-    companion[0, :] = coef
-    companion[1:, :-1] = np.eye(len(coef) - 1)
-    assert np.all(np.abs(np.linalg.eigvals(companion)) < 1 + 1e-9)
-
+def _moving(rng, n, ar, ma):
+    e, x = rng.normal(size=n), np.zeros(n)
+    for i in range(1, n):
+        x[i] = ar * x[i - 1] + e[i] + ma * e[i - 1]
+    return x
 
-def test_autocovariance_likelihood_equals_the_kalman_filter():
-    rng = np.random.default_rng(3)
-    for p, q in [(0, 1), (1, 0), (2, 3), (3, 9)]:
-        ar = arima.constrain(rng.normal(size=p))
-        ma = -arima.constrain(rng.normal(size=q))
-        y = rng.normal(size=21)
-        ssq, logdet = arima._quadratic_terms(y, ar, ma)
-        k_ssq, k_logdet, _, _ = arima._filter(y, ar, ma)
-        assert np.isclose(ssq, k_ssq) and np.isclose(logdet, k_logdet)
 
-
-def test_autocovariances_match_a_long_moving_average_sum():
-    ar, ma = np.array([0.5, -0.2, 0.1]), np.array([0.3, 0.1, -0.2])
-    psi = np.zeros(500)
-    theta = np.concatenate([[1.0], ma, np.zeros(500)])
-    for j in range(500):
-        psi[j] = theta[j] + sum(ar[i - 1] * psi[j - i] for i in range(1, min(j, 3) + 1))
-    brute = [psi[: 500 - k] @ psi[k:] for k in range(8)]
-    assert np.allclose(arima.autocovariances(ar, ma, 8), brute)
+def test_recovers_arma_parameters_of_every_series_of_a_batch():
+    rng = np.random.default_rng(11)
+    fits = arima.fit([_moving(rng, 3000, 0.6, 0.3), _moving(rng, 2000, -0.4, 0.5)], (1, 0, 1))
+    assert np.allclose(fits.ar.ravel(), [0.6, -0.4], atol=0.08) and np.allclose(fits.ma.ravel(), [0.3, 0.5], atol=0.08)
+    assert np.allclose(fits.sigma2, 1, atol=0.1) and list(fits.status) == ["ok", "ok"]
 
 
-def test_recovers_arma_parameters():
-    rng = np.random.default_rng(11)
-    e = rng.normal(size=1500)
-    x = np.zeros(1500)
-    for i in range(1, 1500):
-        x[i] = 0.6 * x[i - 1] + e[i] + 0.3 * e[i - 1]
-    fit = arima.fit(x[500:], (1, 0, 1))
-    assert abs(fit.ar[0] - 0.6) < 0.1 and abs(fit.ma[0] - 0.3) < 0.1 and abs(fit.sigma2 - 1) < 0.15
+def test_a_fit_does_not_depend_on_its_batch():
+    rng = np.random.default_rng(2)
+    series = [40 + np.cumsum(rng.normal(size=n)) for n in (21, 12, 17)]
+    for order, mean in (((1, 0, 1), False), ((2, 2, 2), False), ((1, 0, 0), True)):
+        together, _ = arima.forecast(arima.fit(series, order, mean), 3)
+        for y, row in zip(series, together):
+            assert np.allclose(arima.forecast(arima.fit([y], order, mean), 3)[0], row, rtol=1e-5)
 
 
 def test_closed_forms_and_interval_growth():
     y = np.array([2.0, 4.0, 6.0, 8.0])
-    pred, lo, hi = arima.forecast(y, arima.fit(y, (0, 1, 0)), 3)
-    assert np.allclose(pred, 8) and np.all(np.diff(hi - lo) > 0)
-    assert np.allclose(arima.forecast(y, arima.fit(y, (0, 0, 0), include_mean=True), 2)[0], 5)
-    assert np.allclose(arima.forecast(y, arima.fit(y, (0, 2, 0)), 2)[0], [10, 12])
+    ahead, wide = arima.forecast(arima.fit([y], (0, 1, 0)), 3)
+    assert np.allclose(ahead, 8) and np.all(np.diff(wide) > 0)
+    assert np.allclose(arima.forecast(arima.fit([y], (0, 0, 0), True), 2)[0], 5)
+    assert np.allclose(arima.forecast(arima.fit([y], (0, 2, 0)), 2)[0], [10, 12])
 
 
-def test_too_short_series_report_a_status():
-    assert arima.fit(np.array([5.0]), (1, 1, 1)).status == "too_short"
+def test_gaps_keep_their_place():
+    y = np.array([np.nan, 2.0, 4.0, np.nan, 8.0, np.nan])
+    assert np.allclose(arima.forecast(arima.fit([y, y[:5]], (0, 2, 0)), 2)[0], [[12, 14], [10, 12]])
 
 
-def test_integrated_forecast_variance_matches_the_psi_weight_formula():
-    from statistics import NormalDist
+def test_short_and_unsettled_fits_say_so(monkeypatch):
+    assert list(arima.fit([np.array([5.0]), np.array([np.nan] * 4), np.array([])], (1, 1, 1)).status) == ["too_short"] * 3
+    monkeypatch.setattr(arima, "MAX_STEPS", 1)
+    assert arima.fit([_moving(np.random.default_rng(1), 50, 0.5, 0.5)], (1, 0, 1)).status[0] == "not_converged"
 
+
+def test_integrated_forecast_variance_matches_the_psi_weight_formula():
     rng = np.random.default_rng(21)
     e = rng.normal(size=1201)
-    w = e[1:] + 0.5 * e[:-1]
-    y = 100 + np.cumsum(w)
-    model = arima.fit(y[:300], (0, 1, 1))
-    pred, lo, hi = arima.forecast(y[:300], model, 5, alpha=0.05)
-    theta, sigma2 = model.ma[0], model.sigma2
-    expected = [sigma2 * (1 + h * (1 + theta) ** 2) for h in range(5)]
-    got = ((hi - pred) / NormalDist().inv_cdf(0.975)) ** 2
-    assert np.allclose(got, expected, rtol=1e-3)
-    assert abs(theta - 0.5) < 0.15
+    fits = arima.fit([100 + np.cumsum(e[1:] + 0.5 * e[:-1])], (0, 1, 1))
+    _, wide = arima.forecast(fits, 5, alpha=0.05)
+    expected = [fits.sigma2[0] * (1 + h * (1 + fits.ma[0, 0]) ** 2) for h in range(5)]
+    assert np.allclose((wide[0] / NormalDist().inv_cdf(0.975)) ** 2, expected)
+
+
+def test_blocks_of_a_long_forecast_equal_the_whole():
+    rng = np.random.default_rng(5)
+    for order in ((2, 1, 2), (0, 2, 1), (3, 0, 2), (0, 0, 2)):
+        fits = arima.fit([40 + np.cumsum(rng.normal(size=24))], order, order[1] == 0)
+        whole = arima.forecast(fits, 60)[0][0]
+        weights, constant = fits.recurrence(0)
+        for first in (0, 2, 6, 41):
+            assert np.allclose(arima.continued(whole[: sum(order) + 1], weights, constant, first, 10), whole[first : first + 10])

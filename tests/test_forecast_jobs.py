@@ -72,101 +72,37 @@ def _walks(seed, lengths):
     return [40.0 + np.cumsum(rng.normal(size=n)) for n in lengths]
 
 
-def test_batched_fits_reach_the_optimum_of_single_fits():
-    ys = _walks(7, (21, 17, 9, 3))
-    ys[1][5] = np.nan  # a gap: only finite values are fitted
-    # A constant series has an unbounded likelihood under most orders (its
-    # optimum runs to the boundary); it shares the batch but is not compared.
-    constant = np.full(12, 4.0)
-    for order, mean in (((1, 0, 1), False), ((2, 2, 2), False), ((1, 1, 1), False), ((1, 0, 0), True)):
-        fits = arima.fit_many([*ys, constant], order, mean)
-        assert fits[-1].status in ("ok", "failed")
-        for y, batched in zip(ys, fits):
-            single = arima.fit(y[np.isfinite(y)], order, mean)
-            assert batched.status == single.status, (order, len(y))
-            if single.status == "ok":
-                # Short series can have a flat ridge of optima, so the
-                # likelihood reached is compared, not the parameters.
-                assert math.isclose(batched.loglik, single.loglik, rel_tol=1e-6, abs_tol=1e-6), (order, len(y))
-
-
-def test_grouped_forecasts_equal_the_kernel_run_series_by_series(spark):
-    walks = _walks(11, (24, 24, 24, 10))
-    keys = [("A", 0), ("A", 1), ("B", 4), ("C", 2)]
-    series = dict(zip(keys, (list(w) for w in walks)))
-    split = splits.train_test_split(_profiles(spark, series))
-    order = (1, 1, 1)
-    got = fc.forecast_profiles(split, [("ARIMA", order, False)], alpha=0.1).collect()
+def test_grouped_forecasts_equal_the_kernel_and_keep_every_series(spark):
+    walks = [w.tolist() for w in _walks(11, (24, 24, 20, 10))]
+    walks[1][3], walks[2][17] = None, None  # a gap inside, and the last training hour
+    series = dict(zip([("A", 0), ("A", 1), ("B", 4), ("C", 2), ("D", 5)], [*walks, [7.0, 8.0]]))
+    rows = [(s, wd, h, v) for (s, wd), values in series.items() for h, v in enumerate(values)]
+    split = splits.train_test_split(spark.createDataFrame(rows, "street string, weekday int, hour int, median_delay double"))
+    got = fc.forecast_profiles(split, [("ARIMA", (1, 1, 1), False)], alpha=0.1).collect()
     for key, values in series.items():
         cut = math.floor(0.9 * len(values))
-        train, test = np.array(values[:cut]), values[cut:]
-        model = arima.fit(train, order, False)
-        pred, lower, upper = arima.forecast(train, model, len(test), 0.1)
-        rows = sorted((r for r in got if (r["street"], r["weekday"]) == key), key=lambda r: r["step"])
-        assert [r["step"] for r in rows] == list(range(1, len(test) + 1))
-        assert [r["actual"] for r in rows] == test
-        np.testing.assert_allclose([r["prediction"] for r in rows], pred, rtol=1e-4)
-        np.testing.assert_allclose([r["lower"] for r in rows], lower, rtol=1e-4)
-        np.testing.assert_allclose([r["upper"] for r in rows], upper, rtol=1e-4)
-
-
-def test_a_series_that_breaks_the_kernel_fails_alone(monkeypatch):
-    real = arima.fit_many
-
-    def fragile(ys, order, include_mean=False, starts=None, max_evals=None):
-        if any(len(y) == 5 for y in ys):
-            raise FloatingPointError("made up for the test")
-        return real(ys, order, include_mean, starts, max_evals)
-
-    monkeypatch.setattr(arima, "fit_many", fragile)
-    fits = fc.fit_batch(_walks(3, (20, 5, 18)), (1, 1, 1), False)
-    assert [f.status for f in fits] == ["ok", "failed: FloatingPointError", "ok"]
-
-
-def test_search_batched_across_streets_equals_each_street_searched_alone(spark):
-    # 17 made-up streets over at most 16 street buckets (two (p, d) pairs on
-    # eight cores): at least two streets are walked in one batch.
-    walks = _walks(21, (20,) * 17)
-    streets = [f"S{i:02d}" for i in range(17)]
-    split = splits.train_test_split(_profiles(spark, {(s, 0): list(w) for s, w in zip(streets, walks)}))
-    p_values, d_values, q_values = (0, 1), (1,), (0, 1)
-    got = {
-        (r["street"], r["p"], r["d"], r["q"]): (r["mape"], r["n_fitted"])
-        for r in fc.tune_orders(split, p_values, d_values, q_values, stop_below=None).collect()
-    }
-    assert len(got) == 17 * 4
-    for street, w in zip(streets, walks):
-        cut = math.floor(0.9 * len(w))
-        train, test = w[:cut], w[cut:]
-        for p in p_values:
-            for d in d_values:
-                previous = None
-                for q in q_values:
-                    start = arima.extend_start(previous, (p, d, q), d == 0) if previous else None
-                    model = arima.fit(train, (p, d, q), d == 0, start=start)
-                    previous = model
-                    mape, fitted = got[(street, p, d, q)]
-                    assert fitted == (model.status == "ok")
-                    if fitted:
-                        pred, _, _ = arima.forecast(train, model, len(test), 0.1)
-                        expected = float(np.mean(np.abs(test - pred) / np.abs(test)))
-                        assert math.isclose(mape, expected, rel_tol=1e-4), (street, p, d, q)
-
-
-def test_forecasts_do_not_depend_on_the_number_of_fitting_tasks(spark, monkeypatch):
-    walks = _walks(31, (24, 24, 24, 20, 16, 12))
-    keys = [("A", 0), ("A", 1), ("B", 0), ("B", 3), ("C", 2), ("D", 6)]
-    series = {key: list(w) for key, w in zip(keys, walks)}
-    split = splits.train_test_split(_profiles(spark, series))
-    models = [("ARMA", (1, 0, 1), False), ("ARIMA", (1, 1, 1), False)]
-
-    def forecasts():
-        rows = fc.forecast_profiles(split, models).collect()
-        return {(r["street"], r["weekday"], r["model"], r["step"]): r["prediction"] for r in rows}
-
-    spread = forecasts()
-    monkeypatch.setattr(fc, "_fit_width", lambda df: 1)  # every series in one task and one batch
-    together = forecasts()
-    assert spread.keys() == together.keys() and len(spread) > 0
-    for key, value in spread.items():
-        assert math.isclose(value, together[key], rel_tol=1e-6, abs_tol=1e-9), key
+        own = sorted((r for r in got if (r["street"], r["weekday"]) == key), key=lambda r: r["step"])
+        assert [r["actual"] for r in own] == values[cut:] and [r["pos"] for r in own] == list(range(cut, len(values)))
+        if key == ("D", 5):
+            assert (own[0]["status"], own[0]["prediction"]) == ("too_short", None)
+            continue
+        ahead, wide = arima.forecast(arima.fit([np.array(values[:cut], float)], (1, 1, 1)), len(own), 0.1)
+        np.testing.assert_allclose([r["prediction"] for r in own], ahead[0], rtol=1e-5)
+        np.testing.assert_allclose([r["upper"] - r["lower"] for r in own], 2 * wide[0], rtol=1e-4)
+
+
+def test_every_street_gets_an_order(spark):
+    streets = {(f"S{i:02d}", wd): list(w) for i in range(23) for wd, w in enumerate(_walks(i, (20, 20)))}
+    found = fc.best_orders(fc.tune_orders(splits.train_test_split(_profiles(spark, streets)), (0, 1), (1,), (0, 1)))
+    assert {r["street"] for r in found.collect()} == {street for street, _ in streets}
+
+
+def test_long_horizons_are_forecast_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(fc, "STEPS_PER_BLOCK", 7)
+    split = splits.train_test_split(_profiles(spark, {("A", 3): list(_walks(4, (20,))[0])}))
+    validation = spark.range(30).selectExpr("'A' as street", "3 as weekday", "id + 50 as pos", "cast(40 + id as double) as median_delay")
+    row = fc.validate_forecast(split, validation, spark.createDataFrame([("A", 1, 1, 1)], "street string, p int, d int, q int")).first()
+    train = np.array([r["median_delay"] for r in split.where("part = 'train'").orderBy("pos").collect()])
+    ahead = arima.forecast(arima.fit([train], (1, 1, 1)), 30)[0][0]
+    actual = 40.0 + np.arange(30)
+    assert (row["horizon"], row["n"]) == (30, 30) and math.isclose(row["mape"], np.mean(np.abs(actual - ahead) / actual), rel_tol=1e-6)

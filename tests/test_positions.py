@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketroad.functions.positions import (
     positions_by_integer_order,
     positions_in_groups,
-    running_max_before,
     running_max_by_integer_order,
 )
 from marketroad.functions.quantiles import add_ntile
@@ -48,12 +47,6 @@ def test_one_hot_group_is_spread_over_several_tasks(spark):
     assert numbered.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first() == (0, 19999, 20000)
 
 
-def test_running_max_sees_only_strictly_earlier_rows(spark):
-    df = spark.createDataFrame([(1, 5), (2, 3), (2, 3), (3, 9), (4, 1)], "id long, v long").repartition(3)
-    got = sorted((r["id"], r["m"]) for r in running_max_before(df, "id", "v", "m").collect())
-    assert got == [(1, None), (2, 5), (2, 5), (3, 5), (4, 9)]
-
-
 @settings(max_examples=8, deadline=None)
 @given(
     rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300)), min_size=1, max_size=80, unique_by=lambda r: r[1]),

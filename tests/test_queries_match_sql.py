@@ -22,22 +22,8 @@ CASES = [
     (sales.order_invoices, sales_sql.ORDER_INVOICES_SQL),
     (sales.customer_invoice_lookup, sales_sql.CUSTOMER_INVOICE_LOOKUP_SQL),
     (sales.category_monthly_revenue, sales_sql.CATEGORY_MONTHLY_REVENUE_SQL),
-    (segmentation.rfm_recency, segmentation_sql.RFM_RECENCY_SQL),
     (segmentation.rfm_frequency_monetary, segmentation_sql.RFM_FREQUENCY_MONETARY_SQL),
-    (segmentation.rfm_scores, segmentation_sql.RFM_SCORES_SQL),
-    (segmentation.rfm_classes, segmentation_sql.RFM_CLASSES_SQL),
-    (segmentation.rfm_segmentation_publish, segmentation_sql.RFM_SEGMENTS_SQL),
     (segmentation.rfm_segments_conventional, segmentation_sql.RFM_SEGMENTS_CONVENTIONAL_SQL),
-    (segmentation.segment_sizes, segmentation_sql.SEGMENT_SIZES_SQL),
-    (segmentation.customer_product_counts, segmentation_sql.CUSTOMER_PRODUCT_COUNTS_SQL),
-    (segmentation.segment_purchases, segmentation_sql.SEGMENT_PURCHASES_SQL),
-    (segmentation.segment_category_trends, segmentation_sql.SEGMENT_CATEGORY_TRENDS_SQL),
-    (segmentation.target_categories, segmentation_sql.TARGET_CATEGORIES_SQL),
-    (segmentation.customer_supplier_counts, segmentation_sql.CUSTOMER_SUPPLIER_COUNTS_SQL),
-    (segmentation.segment_supplier_purchases, segmentation_sql.SEGMENT_SUPPLIER_PURCHASES_SQL),
-    (segmentation.supplier_recommendations, segmentation_sql.SUPPLIER_RECOMMENDATIONS_SQL),
-    (segmentation.segment_category_trends_conventional, segmentation_sql.SEGMENT_CATEGORY_TRENDS_CONVENTIONAL_SQL),
-    (segmentation.supplier_recommendations_conventional, segmentation_sql.SUPPLIER_RECOMMENDATIONS_CONVENTIONAL_SQL),
     (sales.orphan_order_lines, traffic_sql.ORPHAN_ORDER_LINES_SQL),
     (sales.orphan_order_customers, traffic_sql.ORPHAN_ORDER_CUSTOMERS_SQL),
     (traffic.table_profile, traffic_sql.TABLE_PROFILE_SQL),
@@ -92,11 +78,10 @@ def test_job_matches_sql_on_odd_tables(spark, odd, odd_sql, job, sql):
 @pytest.mark.parametrize(
     "job,sql",
     [
-        (segmentation.rfm_scores, segmentation_sql.RFM_SCORES_SQL),
         (traffic.validation_split, traffic_sql.VALIDATION_SPLIT_SQL),
         (sales.monthly_top_lines, sales_sql.MONTHLY_TOP_LINES_SQL),
     ],
-    ids=["rfm_scores", "validation_split", "monthly_top_lines"],
+    ids=["validation_split", "monthly_top_lines"],
 )
 def test_job_matches_sql_on_smallest_tables(spark, data_dir, job, sql):
     root = os.path.join(data_dir, "sf0.001")

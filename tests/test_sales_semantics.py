@@ -148,13 +148,43 @@ def test_high_volume_is_strictly_above_the_threshold(spark):
     assert got == [("Five Hundred One", 501)]
 
 
-def test_dense_rank_keeps_ties(spark):
-    purchases = spark.createDataFrame(
-        [("Seg", f"cat{i}", q) for i, q in enumerate([9, 9, 7, 5, 3])],
-        "rfm_category string, category_name string, quantity long",
+def test_rankings_keep_ties_and_count_a_doubled_customer_twice(spark):
+    counts = spark.createDataFrame(
+        [("A", "Beverages", "Acme", 5), ("A", "Condiments", "Acme", 9), ("B", "Beverages", "Best", 10), ("C", "Beverages", "Coop", 99)],
+        "customer_id string, category_name string, company_name string, quantity long",
     )
-    got = sorted(r["rank"] for r in seg.top_categories_by_segment(purchases).collect())
-    assert got == [1, 1, 2, 3]
+    segments = spark.createDataFrame([("A", "Lost"), ("A", "Lost"), ("B", "Lost"), ("B", "New"), ("C", None)], "customer_id string, rfm_category string")
+    got = {tuple(r) for r in seg.top_categories_by_segment(counts, segments, 1).collect()}
+    assert got == {("Lost", "Beverages", 20, 1), ("New", "Beverages", 10, 1)}
+    got = {tuple(r) for r in seg.top_suppliers_by_category(counts, segments, 1).collect()}
+    assert got == {("Best", "Beverages", 20, 1)}
+    got = {tuple(r) for r in seg.top_categories_by_segment(counts, segments, 2).where("rfm_category = 'Lost'").collect()}
+    assert got == {("Lost", "Beverages", 20, 1), ("Lost", "Condiments", 18, 2)}
+
+
+def test_purchases_are_counted_by_names_and_joined_to_segments(spark):
+    orders = frame(spark, "order_headers", [
+        {"order_id": 1, "customer_id": "A", "order_date": ts(1997, 5, 1)},
+        {"order_id": 2, "customer_id": "A", "order_date": ts(1998, 5, 1)},
+        {"order_id": 3, "customer_id": None, "order_date": ts(1997, 5, 1)},
+    ])
+    lines = frame(spark, "order_details", [{"order_id": o, "product_id": p} for o, p in ((1, 1), (1, 2), (1, 2), (1, 3), (1, 9), (2, 1), (3, 1))])
+    products = frame(spark, "products", [
+        {"product_id": 1, "product_name": "Tea", "category_id": 1, "supplier_id": 7},
+        {"product_id": 2, "product_name": "Tea", "category_id": 1, "supplier_id": 8},
+        {"product_id": 3, "product_name": "Jam", "category_id": None, "supplier_id": 7},
+    ])
+    categories = frame(spark, "categories", [{"category_id": 1, "category_name": "Beverages"}])
+    suppliers = frame(spark, "suppliers", [{"supplier_id": 7, "company_name": "Acme"}, {"supplier_id": 8, "company_name": "Best"}])
+    counts = seg.customer_product_counts(orders, lines, products, categories)
+    assert {tuple(r) for r in counts.collect()} == {("A", 3, "Tea", "Beverages"), (None, 1, "Tea", "Beverages")}
+    by_supplier = seg.customer_supplier_counts(orders, lines, products, categories, suppliers)
+    assert {tuple(r) for r in by_supplier.collect()} == {
+        ("A", 1, "Tea", "Beverages", "Acme"), ("A", 2, "Tea", "Beverages", "Best"), (None, 1, "Tea", "Beverages", "Acme")
+    }
+    segments = spark.createDataFrame([("A", "Lost"), ("A", "Lost"), ("B", "New")], "customer_id string, rfm_category string")
+    assert [tuple(r) for r in seg.segment_purchases(counts, segments).collect()] == [("A", 3, "Tea", "Beverages", "Lost")] * 2
+    assert seg.segment_supplier_purchases(segments, by_supplier).count() == 4
 
 
 def test_invoice_lookup_binds_the_id_as_a_parameter(spark):

@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketroad.operators import traffic
+from marketroad.plans import streams
 from marketroad.sources import read_table
 from marketroad.streaming import jobs
 from tests.sqlcheck import rows_of_spark
@@ -112,3 +114,22 @@ def test_running_street_ranking_after_restart(spark, data_dir, scratch):
     root, ranking = _restart_twice(spark, data_dir, scratch, "jams", jobs.street_ranking_stream)
     expected = traffic.jam_street_ranking(read_table(spark, root, "jams"))
     _same_rows(ranking.select(*expected.columns), expected)
+
+
+JOBS = [
+    (streams.jams_stream_ingest, "jams"), (streams.stream_hourly_profile, "jams"), (streams.stream_street_ranking, "jams"),
+    (streams.stream_alert_pivot, "alerts"), (streams.stream_alert_type_counts, "alerts"),
+    (streams.stream_monthly_active_customers, "order_headers"),
+]
+
+
+@pytest.mark.parametrize("job,table", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_a_folder_of_part_files_streams_like_a_single_file(spark, data_dir, scratch, job, table):
+    root = os.path.join(data_dir, "sf0.001")
+    rows = read_table(spark, root, table)
+    rows.repartition(4).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+
+    def result(folder):  # as text, so that NaN equals itself
+        return sorted(repr([round(v, 9) if isinstance(v, float) else v for v in r]) for r in job(spark, folder).collect())
+
+    assert result(scratch) == result(root) != []

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from marketroad.functions.metrics import EPSILON, ape
+from marketroad.functions.times import parse_strict_time
 from marketroad.operators import forecasting as fc
 from marketroad.operators import splits, traffic
 from tests.builders import export_time, frame
@@ -168,3 +169,10 @@ def test_interval_coverage_of_the_random_walk_matches_a_direct_computation(spark
     assert row["points"] == 2
     assert math.isclose(row["coverage"], sum(inside) / 2)
     assert math.isclose(row["mean_width"], sum(2 * w for w in half) / 2)
+
+
+def test_only_real_times_in_the_export_form_are_valid(spark):
+    good = ["2023-03-06 10:59:59.000", "2024-02-29 00:00:00.000"]
+    bad = ["2023-03-06 10:59:60.000", "2023-03-06 10:00:00.000\n", "2023-02-30 10:00:00.000", "2023-03-06 24:00:00.000", "2023-03-06T10:00:00", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "time string").select("time", parse_strict_time(F.col("time")).alias("t"))
+    assert {r["time"] for r in rows.where("t is not null").collect()} == set(good)
