@@ -15,11 +15,12 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketroad.llm.arrow import map_columns
-from marketroad.session import run_dir
+from marketroad.session import remove_own_folder, run_dir
 
 WINDOW = 200
 ANCHOR = 41
@@ -27,6 +28,10 @@ ANCHOR = 41
 BLOCK = 1 << 20
 #: Bytes of region text that are sorted at a time, unless one anchor has more.
 SORT_BYTES = 1 << 21
+#: Different regions of one anchor that one task sorts. The windows of anchors
+#: with more, as at the ends of a passage that very many texts quote, are
+#: counted by their hashes over all tasks.
+CROWD = 10_000
 
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTE = _RANDOM.integers(1 << 62, 1 << 63, 256, dtype=np.uint64)
@@ -168,6 +173,20 @@ def _sorted_regions(batches, window: int):
         yield found
 
 
+def _single_windows(texts: DataFrame, id_type: str, window: int) -> DataFrame:
+    """Two 64-bit halves, ``a`` and ``b``, of the hash of every window of the regions, with its place."""
+
+    def run(batches):
+        for _, ids, firsts, regions_ in batches:
+            for name, first, text in zip(ids, firsts, regions_, strict=True):
+                count = len(text) - window + 1
+                digests = b"".join(xxhash.xxh3_128_digest(text[i : i + window]) for i in range(count))
+                halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+                yield [halves[:, 0].tolist(), halves[:, 1].tolist(), [name] * count, list(range(first, first + count))]
+
+    return map_columns(texts, run, f"a long, b long, _id {id_type}, first int")
+
+
 def covered_bytes(windows: list[tuple[int, int]], window: int = WINDOW) -> list[tuple[int, int]]:
     """Maximal runs of bytes covered by runs of windows, each given by its start and number of windows."""
     merged: list[list[int]] = []
@@ -197,50 +216,58 @@ def _with_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> D
                         column += values
             yield out
 
-    path = run_dir(spark, "regions")
-    map_columns(raw, cut, f"_id {id_type}, anchor long, body long, first int, n int").write.parquet(path)
-    found = spark.read.parquet(path)
-
-    again = (
-        found.groupBy("anchor").agg(F.count(F.lit(1)).alias("c"), F.min("body").alias("a"), F.max("body").alias("b"))
-        .where("c > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
-    )
-    path = run_dir(spark, "repeated-regions")
-    found.join(again, "anchor").write.parquet(path)
-    shared = spark.read.parquet(path)
+    # Tables that take part in a join are stored first: Spark can then split the rows of a hot anchor.
+    def stored(df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    every = run_dir(spark, "regions")
+    found = stored(map_columns(raw, cut, f"_id {id_type}, anchor long, body long, first int, n int"), every)
+    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("c"), F.min("body").alias("a"), F.max("body").alias("b"))
+    again = stored(again.where("c > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")), run_dir(spark, "repeated-anchors"))
+    shared = stored(found.join(again, "anchor"), run_dir(spark, "repeated-regions"))
+    remove_own_folder(spark, every)
     # Regions with equal bytes stand for each other, so each body is sorted once.
     bodies = shared.where("mixed").groupBy("anchor", "body").agg(
         F.count(F.lit(1)).alias("c"), F.min(F.struct("_id", "first", "n")).alias("one")
     )
-    path = run_dir(spark, "bodies")
-    bodies.write.parquet(path)
-    bodies = spark.read.parquet(path)
+    bodies = stored(bodies, run_dir(spark, "bodies"))
     whole = shared.where("not mixed").select("_id", "first", "n").unionByName(
         shared.where("mixed").join(bodies.where("c > 1").select("anchor", "body"), ["anchor", "body"], "left_semi")
         .select("_id", "first", "n")
     )
-    wanted = bodies.groupBy(F.col("one._id").alias("_id")).agg(
-        F.collect_list(F.struct("anchor", "one.first", "one.n")).alias("wanted")
-    )
-
-    def texts_of(batches):
-        for ids, texts, lists in batches:
-            rows = [
-                (w["anchor"], name, w["first"], text[w["first"] : w["first"] + w["n"] + window - 1])
-                for name, text, own in zip(ids, texts, lists, strict=True) for w in own or ()
-            ]
-            if rows:
-                yield list(map(list, zip(*rows, strict=True)))
-
-    # Both joins of the texts are left joins on the id, so that Spark deals the texts out once and uses them twice.
-    texts = map_columns(
-        raw.join(wanted, "_id", "left").select("_id", F.when(F.col("wanted").isNotNull(), F.col("raw")), "wanted"),
-        texts_of, f"anchor long, _id {id_type}, first int, text binary",
-    )
+    crowds = stored(bodies.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), run_dir(spark, "crowded-anchors"))
+
+    def cut_out(some: DataFrame) -> DataFrame:
+        """``anchor, _id, first, text`` of the chosen regions."""
+        wanted = some.groupBy(F.col("one._id").alias("_id")).agg(
+            F.collect_list(F.struct("anchor", "one.first", "one.n")).alias("wanted")
+        )
+
+        def run(batches):
+            for ids, texts, lists in batches:
+                rows = [
+                    (w["anchor"], name, w["first"], text[w["first"] : w["first"] + w["n"] + window - 1])
+                    for name, text, own in zip(ids, texts, lists, strict=True) for w in own or ()
+                ]
+                if rows:
+                    yield list(map(list, zip(*rows, strict=True)))
+
+        # All joins of the texts are left joins on the id, so that Spark deals the texts out once and uses them again.
+        return map_columns(
+            raw.join(wanted, "_id", "left").select("_id", F.when(F.col("wanted").isNotNull(), F.col("raw")), "wanted"),
+            run, f"anchor long, _id {id_type}, first int, text binary",
+        )
+
+    schema = f"_id {id_type}, first int, n int"
     compared = map_columns(
-        texts.repartition("anchor").sortWithinPartitions("anchor"),
-        lambda batches: _sorted_regions(batches, window), f"_id {id_type}, first int, n int",
+        cut_out(bodies.join(crowds, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor"),
+        lambda batches: _sorted_regions(batches, window), schema,
     )
+    if not crowds.isEmpty():
+        single = stored(_single_windows(cut_out(bodies.join(crowds, "anchor", "left_semi")), id_type, window), run_dir(spark, "windows"))
+        often = stored(single.groupBy("a", "b").count().where("count > 1").select("a", "b"), run_dir(spark, "repeated-windows"))
+        compared = compared.unionByName(single.join(often, ["a", "b"], "left_semi").selectExpr("_id", "first", "1 as n"))
     windows = whole.unionByName(compared).groupBy("_id").agg(F.collect_list(F.struct("first", "n")).alias("windows"))
 
     return raw.join(windows, "_id", "left").select("_id", "raw", "windows")

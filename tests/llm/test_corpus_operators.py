@@ -92,7 +92,9 @@ def test_cuts_are_made_only_where_a_tokenizer_starts_afresh():
     assert [len(b) for b in token_counts.batches_by_bytes(["aaaa"] * 5, 8)] == [2, 2, 1]
 
 
-def test_repeated_windows_equal_a_direct_count(docs, none):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 1])
+def test_repeated_windows_equal_a_direct_count(docs, none, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     width = suffix_dedup.WINDOW
     raw = {k: (v or "").encode() for k, v in TEXTS.items() if k != 12}
     seen = Counter(t[i : i + width] for t in raw.values() for i in range(len(t) - width + 1))
