@@ -236,36 +236,33 @@ def _with_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> D
         shared.where("mixed").join(bodies.where("c > 1").select("anchor", "body"), ["anchor", "body"], "left_semi")
         .select("_id", "first", "n")
     )
-    crowds = stored(bodies.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), run_dir(spark, "crowded-anchors"))
-
-    def cut_out(some: DataFrame) -> DataFrame:
-        """``anchor, _id, first, text`` of the chosen regions."""
-        wanted = some.groupBy(F.col("one._id").alias("_id")).agg(
-            F.collect_list(F.struct("anchor", "one.first", "one.n")).alias("wanted")
-        )
-
-        def run(batches):
-            for ids, texts, lists in batches:
-                rows = [
-                    (w["anchor"], name, w["first"], text[w["first"] : w["first"] + w["n"] + window - 1])
-                    for name, text, own in zip(ids, texts, lists, strict=True) for w in own or ()
-                ]
-                if rows:
-                    yield list(map(list, zip(*rows, strict=True)))
-
-        # All joins of the texts are left joins on the id, so that Spark deals the texts out once and uses them again.
-        return map_columns(
-            raw.join(wanted, "_id", "left").select("_id", F.when(F.col("wanted").isNotNull(), F.col("raw")), "wanted"),
-            run, f"anchor long, _id {id_type}, first int, text binary",
-        )
+    wanted = bodies.groupBy(F.col("one._id").alias("_id")).agg(
+        F.collect_list(F.struct("anchor", "one.first", "one.n")).alias("wanted")
+    )
+
+    def cut_out(batches):
+        for ids, texts, lists in batches:
+            rows = [
+                (w["anchor"], name, w["first"], text[w["first"] : w["first"] + w["n"] + window - 1])
+                for name, text, own in zip(ids, texts, lists, strict=True) for w in own
+            ]
+            if rows:
+                yield list(map(list, zip(*rows, strict=True)))
+
+    texts = map_columns(
+        raw.join(wanted, "_id").select("_id", "raw", "wanted"), cut_out, f"anchor long, _id {id_type}, first int, text binary"
+    )
+    texts = stored(texts, run_dir(spark, "region-texts"))
+    crowds = texts.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
+    crowds = stored(crowds, run_dir(spark, "crowded-anchors"))
 
     schema = f"_id {id_type}, first int, n int"
     compared = map_columns(
-        cut_out(bodies.join(crowds, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor"),
+        texts.join(crowds, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor"),
         lambda batches: _sorted_regions(batches, window), schema,
     )
     if not crowds.isEmpty():
-        single = stored(_single_windows(cut_out(bodies.join(crowds, "anchor", "left_semi")), id_type, window), run_dir(spark, "windows"))
+        single = stored(_single_windows(texts.join(crowds, "anchor", "left_semi"), id_type, window), run_dir(spark, "windows"))
         often = stored(single.groupBy("a", "b").count().where("count > 1").select("a", "b"), run_dir(spark, "repeated-windows"))
         compared = compared.unionByName(single.join(often, ["a", "b"], "left_semi").selectExpr("_id", "first", "1 as n"))
     windows = whole.unionByName(compared).groupBy("_id").agg(F.collect_list(F.struct("first", "n")).alias("windows"))
