@@ -307,14 +307,37 @@ def test_chunked_bodies_that_end_early_raise():
         warc.unchunked(body[:8])
 
 
-def test_raking_meets_every_target():
+def test_raking_meets_every_target(spark):
     cells = np.random.default_rng(2).uniform(1, 9, (3, 4, 2))
     targets = [np.array([0.2, 0.3, 0.5]), np.full(4, 0.25), np.array([0.9, 0.1])]
-    fitted = mixing.rake(cells, targets)
-    for axis, target in enumerate(targets):
-        assert np.allclose(fitted.sum(tuple(i for i in range(3) if i != axis)), target)
-    rates = mixing.calibrated(fitted / cells, cells, 0.6)
-    assert rates.max() <= 1 and np.isclose((rates * cells).sum(), 0.6 * cells.sum())
+    dims = ["a", "b", "c"]
+    sums = spark.createDataFrame(
+        [(*map(str, at), float(t)) for at, t in np.ndenumerate(cells)], "a string, b string, c string, tokens double"
+    )
+    shares = {d: {str(i): float(v) for i, v in enumerate(target)} for d, target in zip(dims, targets, strict=True)}
+    for part in (0.1, 0.6):
+        rates = np.zeros(cells.shape)
+        for *at, rate in mixing.drawing_rates(sums, dims, shares, 1.0, part, rounds=500, tolerance=1e-9).collect():
+            rates[tuple(map(int, at))] = rate
+        drawn = rates * cells
+        assert rates.max() <= 1 and np.isclose(drawn.sum(), part * cells.sum())
+        if part == 0.1:  # no value is wanted more than it has
+            for axis, target in enumerate(targets):
+                assert np.allclose(drawn.sum(tuple(i for i in range(3) if i != axis)) / drawn.sum(), target)
+
+
+def test_default_targets_are_reachable_and_met(spark):
+    rows = spark.range(2000).selectExpr(
+        "id as doc_id", "if(id % 7 = 0, 'law ', 'word ') || repeat('word ', 9) as text",
+        "'s' || int(sqrt(id % 20)) as source", "if(id % 10 = 0, 'es', 'en') as lang",
+    )
+    found = mixing.mixing_probabilities(rows)
+    for dim in ("source", "lang", "topic"):
+        sums = found.groupBy(dim).agg(F.sum("n_tokens"), F.sum(F.col("n_tokens") * F.col("probability"))).collect()
+        own, drawn = np.array([r[1:] for r in sums], float).T
+        scales = np.linspace(0, 2 * (own / own**0.7).max(), 200_001)
+        wanted = next(w for k in scales if (w := np.minimum(own, k * own**0.7)).sum() >= 0.8 * own.sum())
+        assert np.allclose(drawn, wanted, rtol=0.01)
 
 
 def test_mixing_draws_the_target_shares(spark, docs, none):
