@@ -326,6 +326,19 @@ def test_raking_meets_every_target(spark):
                 assert np.allclose(drawn.sum(tuple(i for i in range(3) if i != axis)) / drawn.sum(), target)
 
 
+def test_every_value_has_a_target_of_its_own(spark):
+    sums = spark.range(600).selectExpr("'h' || id % 300 as source", "if(id < 300, 'en', 'es') as lang", "double(10 + id % 300) as tokens")
+    dims = ["source", "lang"]
+    found = [
+        by_id(mixing.drawing_rates(sums, dims, targets, 0.0, 0.02, **where).groupBy("source").agg(F.sum("probability").alias("p")))
+        for targets in ({}, {"source": {f"h{i}": 1 / 300 for i in range(300)}})
+        for where in ({}, {"local_rows": 0})
+    ]
+    share = 0.02 * 2 * sum(range(10, 310)) / 300
+    for rates in found:
+        assert np.allclose([r.p * (10 + int(k[1:])) for k, r in rates.items()], share)
+
+
 def test_default_targets_are_reachable_and_met(spark):
     rows = spark.range(2000).selectExpr(
         "id as doc_id", "if(id % 7 = 0, 'law ', 'word ') || repeat('word ', 9) as text",
