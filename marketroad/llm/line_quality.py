@@ -19,10 +19,11 @@ from marketroad.llm.arrow import map_columns, materialised
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is shared if more distinct documents of its host have it than this
-#: number and than this share of the host's documents.
-SHARED_LINE_DOCS = 50
+#: A line is shared if more than this share of its host's distinct documents have it, and at least a few,
 SHARED_LINE_PART = 0.01
+SHARED_LINE_LEAST = 5
+#: or if more than this number have it, however large the host is.
+SHARED_LINE_DOCS = 1000
 #: Least part of a document's words that must be left without shared lines.
 LEAST_LEFT = 0.3
 
@@ -89,8 +90,9 @@ def judge_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     host_col: str = "source",
-    shared_line_docs: int = SHARED_LINE_DOCS,
     shared_line_part: float = SHARED_LINE_PART,
+    shared_line_least: int = SHARED_LINE_LEAST,
+    shared_line_docs: int = SHARED_LINE_DOCS,
     least_left: float = LEAST_LEFT,
 ) -> DataFrame:
     """Measures and verdict for every row.
@@ -121,10 +123,9 @@ def judge_documents(
         "_row", "_host", "_key", F.xxhash64("_host", "_line._lines").alias("_line"), F.col("_line._sizes").alias("_size")
     )
     hosts = measured.groupBy("_host").agg(F.countDistinct("_key").alias("_all"))
-    held = lines.groupBy("_host", "_line").agg(F.countDistinct("_key").alias("_docs")).where(F.col("_docs") > shared_line_docs)
-    shared = materialised(
-        held.join(hosts, "_host").where(F.col("_docs") > F.col("_all") * shared_line_part).select("_line")
-    )
+    held = lines.groupBy("_host", "_line").agg(F.countDistinct("_key").alias("_docs")).where(F.col("_docs") >= shared_line_least)
+    common = (F.col("_docs") > F.col("_all") * shared_line_part) | (F.col("_docs") > shared_line_docs)
+    shared = materialised(held.join(hosts, "_host").where(common).select("_line"))
     lost = lines.join(shared, "_line", "left_semi").groupBy("_row").agg(F.sum("_size").alias("n_shared_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (

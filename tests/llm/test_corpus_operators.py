@@ -218,6 +218,17 @@ def test_quality_measures_and_shared_lines(spark, docs, none):
     assert line_quality.judge_documents(none).count() == 0
 
 
+def test_shared_lines_are_found_on_hosts_of_any_size(spark):
+    menu, notice = "home news contact", "all rights reserved"
+    pages = [(i, f"{menu}\n{prose(i, 60)}", "small") for i in range(20)]
+    pages += [(100 + i, f"{notice}\n{prose(100 + i, 60)}" if i < 9 else prose(100 + i, 60), "large") for i in range(1000)]
+    frame = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    for limit, found in ((1000, {menu: 20}), (8, {menu: 20, notice: 9})):
+        judged = line_quality.judge_documents(frame, shared_line_docs=limit).where("n_shared_words > 0").collect()
+        texts = {k: text for k, text, _ in pages}
+        assert Counter(texts[r.doc_id].split("\n")[0] for r in judged) == found
+
+
 def test_toxicity_ranks_held_out_texts(spark, docs, none):
     rng = random.Random(4)
     rows = []
