@@ -61,27 +61,43 @@ def normalised_line(line: bytes) -> bytes:
     return b" ".join(_DIGITS.sub(b"0", line.lower()).split())
 
 
-def _measures(text: str | None) -> tuple[int, int, int, int, int, list[int], list[int]]:
+def line_key(line: bytes) -> int:
+    """A hash of the normalised line."""
+    return xxhash.xxh3_64_intdigest(normalised_line(line)) - (1 << 63)
+
+
+def line_keys(text: str | None) -> list[int]:
+    """The distinct keys of a text's lines, without blank ones."""
+    return list({line_key(line) for line in (text or "").encode().split(b"\n") if line.split()})
+
+
+def without_lines(text: str | None, keys: list[int] | None) -> str | None:
+    """``text`` without the lines that have one of ``keys``."""
+    if not text or not keys:
+        return text
+    gone = set(keys)
+    return b"\n".join(line for line in text.encode().split(b"\n") if not line.split() or line_key(line) not in gone).decode()
+
+
+def _measures(text: str | None, shared: list[int] | None) -> tuple[int, int, int, int, int, int, str | None]:
+    clean = without_lines(text, shared)
     text = text or ""
     raw = text.encode()
     words = raw.split()
     seen: set[bytes] = set()
-    repeats, lines = 0, {}
+    repeats = 0
     for line in raw.split(b"\n"):
-        size = len(line.split())
-        if size:
+        if line.split():
             repeats += line in seen
             seen.add(line)
-            key = xxhash.xxh3_64_intdigest(normalised_line(line)) - (1 << 63)
-            lines[key] = lines.get(key, 0) + size
     return (
         len(words),
         len(text) - sum(map(text.count, _SPACES)),
         sum(map(text.count, _SYMBOLS)),
         repeats,
         repeated_window_words(words),
-        list(lines),
-        list(lines.values()),
+        len(words) - len(clean.encode().split()) if shared and clean is not None else 0,
+        clean,
     )
 
 
@@ -95,50 +111,44 @@ def judge_documents(
     shared_line_docs: int = SHARED_LINE_DOCS,
     least_left: float = LEAST_LEFT,
 ) -> DataFrame:
-    """Measures and verdict for every row.
+    """Measures and verdict for every row, and its text without the lines shared across its host.
 
     Returns ``id_col``; ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one) and
-    ``n_repeat_words``; ``n_shared_words`` (words in lines shared across the
-    host); ``base_failed`` (under 50 words, or over half of them repeated) and
-    ``kept``. A NULL text has no words and fails. NULL is a host like any
+    ``n_repeat_words``; ``n_shared_words`` (words lost with the shared lines);
+    ``clean_text`` (what is left); ``base_failed`` (under 50 words, or over half
+    of them repeated) and ``kept``. A NULL text has no words and fails. NULL is a host like any
     other. Documents with equal texts count as one in the line frequencies, so
     being copied doesn't make a text's own lines shared ones.
     """
-    fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shared_words")
     id_type = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(
+        F.col(id_col), F.col(text_col).alias("_text"), F.xxhash64(host_col).alias("_host"), F.xxhash64(text_col).alias("_key")
+    )
 
-    def run(batches):
-        for ids, hosts, keys, texts in batches:
-            yield [ids, hosts, keys, *map(list, zip(*map(_measures, texts), strict=True))]
+    def split(batches):
+        for hosts, keys, texts in batches:
+            yield [hosts, keys, list(map(line_keys, texts))]
 
-    measured = map_columns(
-        docs.select(F.col(id_col), F.xxhash64(host_col), F.xxhash64(text_col), F.col(text_col)),
-        run,
-        f"`{id_col}` {id_type}, _host long, _key long, {', '.join(f'{f} long' for f in fields)}, "
-        "_lines array<long>, _sizes array<long>",
-    )
-    measured = materialised(measured.withColumn("_row", F.monotonically_increasing_id()))
-    lines = measured.select("_row", "_host", "_key", F.explode(F.arrays_zip("_lines", "_sizes")).alias("_line")).select(
-        "_row", "_host", "_key", F.xxhash64("_host", "_line._lines").alias("_line"), F.col("_line._sizes").alias("_size")
-    )
-    hosts = measured.groupBy("_host").agg(F.countDistinct("_key").alias("_all"))
+    def measure(batches):
+        for ids, texts, shared in batches:
+            yield [ids, *map(list, zip(*map(_measures, texts, shared), strict=True))]
+
+    texts = materialised(map_columns(rows.select("_host", "_key", "_text"), split, "_host long, _key long, _lines array<long>"))
+    lines = texts.select("_host", "_key", F.explode("_lines").alias("_line"))
+    hosts = texts.groupBy("_host").agg(F.countDistinct("_key").alias("_all"))
     held = lines.groupBy("_host", "_line").agg(F.countDistinct("_key").alias("_docs")).where(F.col("_docs") >= shared_line_least)
     common = (F.col("_docs") > F.col("_all") * shared_line_part) | (F.col("_docs") > shared_line_docs)
-    shared = materialised(held.join(hosts, "_host").where(common).select("_line"))
-    lost = lines.join(shared, "_line", "left_semi").groupBy("_row").agg(F.sum("_size").alias("n_shared_words"))
+    shared = materialised(held.join(hosts, "_host").where(common).select("_host", "_line"))
+    lost = lines.join(shared, ["_host", "_line"], "left_semi").groupBy("_host", "_key").agg(F.collect_set("_line").alias("_shared"))
+    measured = map_columns(
+        rows.join(lost, ["_host", "_key"], "left").select(id_col, "_text", "_shared"),
+        measure,
+        f"`{id_col}` {id_type}, {', '.join(f'{f} long' for f in fields)}, clean_text string",
+    )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (
-        measured.drop("_lines", "_sizes", "_host", "_key")
-        .join(lost, "_row", "left")
-        .select(
-            id_col,
-            *fields,
-            F.coalesce("n_shared_words", F.lit(0)).alias("n_shared_words"),
-            failed.alias("base_failed"),
-        )
-        .withColumn(
-            "kept",
-            ~F.col("base_failed") & (F.col("n_words") - F.col("n_shared_words") >= least_left * F.col("n_words")),
-        )
+    left = F.col("n_words") - F.col("n_shared_words")
+    return measured.withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words"))
     )

@@ -215,6 +215,7 @@ def test_quality_measures_and_shared_lines(spark, docs, none):
     judged = by_id(line_quality.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string")))
     assert {k for k, r in judged.items() if not r.kept} == set(range(60))
     assert judged[99].n_shared_words == len(menu.split())
+    assert judged[99].clean_text == prose(99, 300) and judged[100].clean_text == menu
     assert line_quality.judge_documents(none).count() == 0
 
 
@@ -226,7 +227,7 @@ def test_shared_lines_are_found_on_hosts_of_any_size(spark):
     for limit, found in ((1000, {menu: 20}), (8, {menu: 20, notice: 9})):
         judged = line_quality.judge_documents(frame, shared_line_docs=limit).where("n_shared_words > 0").collect()
         texts = {k: text for k, text, _ in pages}
-        assert Counter(texts[r.doc_id].split("\n")[0] for r in judged) == found
+        assert Counter(texts[r.doc_id].removesuffix("\n" + r.clean_text) for r in judged) == found
 
 
 def test_toxicity_ranks_held_out_texts(spark, docs, none):
