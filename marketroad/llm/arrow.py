@@ -45,6 +45,26 @@ def map_columns(df: DataFrame, fn: Callable[[Iterator[list[list]]], Iterator[lis
     return df.mapInArrow(run, kind)
 
 
+def map_batches(
+    df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence[object]]], schema: str
+) -> DataFrame:
+    """As :func:`map_columns` for functions that work on Arrow data itself: ``fn`` gets
+    record batches and yields one Arrow array, numpy array or list for each column of ``schema``."""
+    ship_package(df.sparkSession)
+    kind = StructType.fromDDL(schema)
+    out = to_arrow_schema(kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in fn(_slices(batches)):
+            arrays = [
+                c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
+                for c, f in zip(columns, out, strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, schema=out)
+
+    return df.mapInArrow(run, kind)
+
+
 def beside(
     df: DataFrame, keep: Sequence[str], inputs: Sequence[str], fn: Callable[..., list[list]], schema: str
 ) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketroad.llm import (
+    centroids,
     decontamination,
     html_text,
     line_quality,
     mixing,
+    packing,
     sharding,
     simhash,
     suffix_dedup,
@@ -124,3 +127,28 @@ def document_shards(spark: SparkSession, root: str, shards: int = SHARDS) -> Dat
     return sharding.slots_in_shards(placed, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every piece of every document with its place in the training sequences.
+
+    ``tokenizer_file`` is as for :func:`document_token_counts`.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, root, "documents"), file).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+        "window", "step",
+    )
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding's cluster and distance, with how tight its cluster and the whole clustering are."""
+    nearest, centres = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in centres.tolist()]
+    names = spark.createDataFrame(list(enumerate(digests)), "cluster int, centroid_sha256 string")
+    sums = nearest.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = Window.partitionBy()  # one row for each cluster
+    clusters = sums.join(names, "cluster").withColumn("inertia", F.sum("cluster_inertia").over(whole))
+    return nearest.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

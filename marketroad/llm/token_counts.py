@@ -49,7 +49,7 @@ def split_safely(text: str) -> list[str]:
     return _SAFE_SPACE.split(text) if _SPACE_RUNS.search(text) else text.split(" ")
 
 
-def _restarts_at_spaces(settings: dict) -> bool:
+def restarts_at_spaces(settings: dict) -> bool:
     """Whether a tokenizer's pieces never reach across a single space."""
     pre = settings.get("pre_tokenizer") or {}
     return (
@@ -109,7 +109,7 @@ def _counter(kind: str, payload: bytes) -> Callable[[list[str]], list[int]]:
     def encode(texts: list[str]) -> list[int]:
         return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if _restarts_at_spaces(json.loads(payload)):
+    if restarts_at_spaces(json.loads(payload)):
         return _PieceCounter(encode)
     return lambda texts: [n for batch in batches_by_bytes(texts) for n in encode(batch)]
 
