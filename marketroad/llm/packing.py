@@ -146,7 +146,7 @@ def pack_documents(
     path = os.path.join(run_dir(spark, "packing"), "pieces")
     map_batches(docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")), run, schema).write.parquet(path)
     pieces = spark.read.schema(schema).parquet(path)
-    # One row for each task and length.
+    # One row for each task and length, so small enough to broadcast.
     held = pieces.groupBy("window", "_task").agg((F.max("_nth") + 1).alias("_held"))
     before = Window.orderBy(F.desc("window"), "_task").rowsBetween(Window.unboundedPreceding, -1)
     alike = Window.partitionBy("window").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,7 +156,7 @@ def pack_documents(
     )
     per_step = F.lit(step_tokens) / F.col("window")
     step = F.floor((F.col("_alike") + F.col("_nth")) / F.greatest(per_step, F.lit(1)))
-    return pieces.join(places, ["window", "_task"]).select(
+    return pieces.join(F.broadcast(places), ["window", "_task"]).select(
         f"`{id_col}`", "start", "length", "token_ids", "doc_tokens", (F.col("_before") + F.col("_nth")).alias("sequence_id"),
         "offset", "window", F.concat_ws("-", "window", step).alias("step"),
     )

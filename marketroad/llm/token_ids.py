@@ -1,8 +1,9 @@
 """Token ids of whole texts, one array for a batch of texts.
 
 A byte-level BPE starts afresh at every single space between two visible
-characters, so texts are cut there, each different piece is encoded once, and
-the ids of all pieces are laid end to end with array operations.
+characters. Texts are cut there and each different piece of a batch is encoded
+once, many pieces in one call: where a piece ends follows from the bytes that
+each token stands for. The ids of all texts are then laid end to end.
 """
 
 from __future__ import annotations
@@ -15,23 +16,25 @@ import pyarrow as pa
 
 from marketroad.llm.token_counts import restarts_at_spaces
 
-#: Pieces whose ids a worker remembers, and the longest that it remembers.
-REMEMBERED_PIECES = 500_000
-REMEMBERED_BYTES = 48
+#: Bytes of pieces encoded as one text.
+CALL_BYTES = 1 << 14
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Places of single spaces in UTF-8 ``data`` between characters that are surely no white space.
+def _visible(first: np.ndarray) -> np.ndarray:
+    """Whether a character with this first UTF-8 byte is surely no white space.
 
-    A few visible characters whose bytes resemble those of Unicode's wide or
-    no-break spaces count as unsure; a piece is then longer, not wrong.
+    Some visible characters share their first byte with Unicode's wide and
+    no-break spaces. They count as unsure; a piece is then longer, not wrong.
     """
+    return ((first > 0x20) & (first < 0x7F)) | ((first >= 0xC3) & (first < 0xE0)) | (first >= 0xE4)
+
+
+def _safe_spaces(data: np.ndarray) -> np.ndarray:
+    """Places of single spaces in UTF-8 ``data`` between surely visible characters."""
     at = np.flatnonzero(data[1:-1] == 0x20) + 1
-    before, after = data[at - 1], data[at + 1]
-    plain = (before > 0x20) & (before < 0x7F)
-    two_bytes = (before >= 0x80) & (data[np.maximum(at - 2, 0)] >= 0xC3) & (data[np.maximum(at - 2, 0)] < 0xE0)
-    visible = ((after > 0x20) & (after < 0x7F)) | ((after >= 0xC3) & (after < 0xE0)) | (after >= 0xE4)
-    return at[(plain | two_bytes) & visible]
+    before, earlier = data[at - 1], data[np.maximum(at - 2, 0)]
+    ended = np.where(before < 0x80, _visible(before), (earlier >= 0xC3) & (earlier < 0xE0))
+    return at[ended & _visible(data[at + 1])]
 
 
 class TextEncoder:
@@ -45,17 +48,26 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cut = restarts_at_spaces(json.loads(payload))
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece as unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        new = [piece for piece in pieces if piece not in self.known]
-        found = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        passing = {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(new, found)}
-        self.known.update((piece, ids) for piece, ids in passing.items() if len(piece) <= REMEMBERED_BYTES)
-        return [passing[piece] if piece in passing else self.known[piece] for piece in pieces]
+        if self.cut:
+            # In this vocabulary a character stands for a byte, but for tokens added as they are.
+            sizes = {id: len(token) for token, id in self.tokenizer.get_vocab().items()}
+            added = self.tokenizer.get_added_tokens_decoder()
+            sizes.update((id, len(token.content.encode())) for id, token in added.items())
+            self.token_bytes = np.zeros(max(sizes) + 1, np.int64)
+            self.token_bytes[list(sizes)] = list(sizes.values())
+
+    def _encode(self, data: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
+        texts = [data[a:b].tobytes().decode() for a, b in zip(edges[:-1], edges[1:])]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    def _pieces(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces of ``data`` between ``edges``, end to end, and where each piece's ids end."""
+        starts = edges[:-1]
+        joins = (data[starts] == 0x20) & (np.diff(edges) > 1) & _visible(data[np.minimum(starts + 1, len(data) - 1)])
+        alone = ~joins | (np.diff(starts // CALL_BYTES, prepend=-1) > 0)
+        ids = np.concatenate(self._encode(data, np.append(starts[alone], len(data))))
+        return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), edges[1:], "right")
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, end to end, and where each text's ids end. NULL is an empty text."""
@@ -63,17 +75,20 @@ class TextEncoder:
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        if not len(data):
-            return np.array([], np.uint32), np.zeros(len(texts), np.int64)
-        starts = np.unique(np.append(bounds[:-1], _safe_cuts(data) if self.cut else []).astype(np.int64))
-        starts = starts[starts < len(data)]
-        edges = np.append(starts, len(data))
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        if not self.cut or not len(data):
+            ids = self._encode(data, bounds)
+            return np.concatenate([np.array([], np.uint32), *ids]), np.cumsum([len(own) for own in ids])
+        starts = np.zeros(len(data) + 1, bool)
+        starts[bounds] = True
+        starts[_safe_spaces(data)] = True
+        edges = np.flatnonzero(starts)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        which = pieces.indices.to_numpy()
-        ids = self._ids(pieces.dictionary.to_pylist())
-        sizes = np.array([len(own) // 4 for own in ids])
-        firsts = np.cumsum(sizes) - sizes
-        ends = np.append(0, np.cumsum(sizes[which]))
-        places = np.repeat(firsts[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(ids), "<u4")[places], ends[np.searchsorted(starts, bounds[1:])]
+        which, distinct = pieces.indices.to_numpy(), pieces.dictionary
+        own_edges = np.frombuffer(distinct.buffers()[1], np.int64)[: len(distinct) + 1]
+        ids, stops = self._pieces(np.frombuffer(distinct.buffers()[2], np.uint8)[: own_edges[-1]], own_edges)
+        firsts = np.append(0, stops[:-1])
+        sizes = (stops - firsts)[which]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.repeat(firsts[which] - ends[:-1], sizes) + np.arange(ends[-1])
+        return ids[places], ends[np.searchsorted(edges, bounds[1:])]
