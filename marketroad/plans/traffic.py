@@ -9,10 +9,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from marketroad.functions.nulls import nan_to_null
 from marketroad.operators import approx, splits, traffic, validation
 from marketroad.session import list_folders, path_exists, run_dir
-from marketroad.sources import read_table, write_new_table
+from marketroad.sources import SCHEMAS, read_table, write_new_table
+from marketroad.sources.csv_exports import parse_export
 
 TRAFFIC_TABLES = ("jams", "irregularities", "alerts")
 
@@ -136,6 +139,26 @@ def approx_street_delay_percentiles(spark: SparkSession, root: str) -> DataFrame
     return approx.approx_street_delay_percentiles(features(spark, root))
 
 
+def load_csv_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> dict[str, DataFrame]:
+    """Load comma-separated exports into typed tables below ``out_dir`` and set malformed records aside.
+
+    ``exports`` maps table names to the paths of their files. Each table gets a
+    folder with the partitions ``kind=rows``, the typed table, and
+    ``kind=malformed``, whose column ``malformed`` holds the original text. NaN
+    loads as NULL. Returns the typed tables.
+    """
+    loaded = {}
+    for name, path in exports.items():
+        folder = os.path.join(out_dir, name)
+        kind = F.when(F.col("malformed").isNull(), "rows").otherwise("malformed")
+        measures = {f.name: nan_to_null(F.col(f.name)) for f in SCHEMAS[name] if f.dataType == DoubleType()}
+        parsed = parse_export(spark, path, name).withColumns(measures)
+        parsed.withColumn("kind", kind).write.partitionBy("kind").parquet(folder)
+        stored = spark.read.schema(StructType([*SCHEMAS[name], StructField("kind", StringType())])).parquet(folder)
+        loaded[name] = stored.where("kind = 'rows'").drop("kind")
+    return loaded
+
+
 # Folders of the prepared tables; train and validation are the two partitions of one split.
 PREPARED_TABLES = {
     "export_profile": "export_profile",

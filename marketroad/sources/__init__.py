@@ -1,11 +1,11 @@
 """Readers with declared schemas for the order database and the traffic exports."""
 
+from marketroad.sources.csv_exports import read_traffic_csv
 from marketroad.sources.sinks import export_csv, write_new_table
 from marketroad.sources.tables import (
     SCHEMAS,
     read_table,
     read_tables,
-    read_traffic_csv,
 )
 
 __all__ = [

@@ -149,20 +149,3 @@ def stream_path(root: str, name: str) -> str:
     """A pattern for streaming readers that matches table ``name`` alone, be it one
     file or a folder that new files arrive in (a plain path has to be a folder)."""
     return os.path.join(root, f"{name}.parque[t]")
-
-
-def read_traffic_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a traffic export delivered as CSV with a header and a leading index column.
-
-    The index column becomes ``row_id``; the rest follow the declared schema,
-    so ``time`` stays text until :func:`marketroad.functions.times.parse_strict_time`.
-    """
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        # Blanks are data: a street with a trailing blank is another street.
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
