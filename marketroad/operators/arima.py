@@ -64,7 +64,7 @@ def _errors(x: np.ndarray, scored: np.ndarray, ar: np.ndarray, ma: np.ndarray) -
     return e
 
 
-def _stable(coef: np.ndarray) -> np.ndarray:
+def stable(coef: np.ndarray) -> np.ndarray:
     """Whether recurrences with these weights die out."""
     if not coef.shape[1]:
         return np.ones(len(coef), bool)
@@ -106,7 +106,7 @@ def fit(series: list[np.ndarray], order: tuple[int, int, int], include_mean: boo
         normal = slope @ slope.transpose(0, 2, 1)
         ridge = damping[todo, None] * (np.einsum("nii->ni", normal) + 1e-9)
         new = now - np.linalg.solve(normal + ridge[:, :, None] * np.eye(size), slope @ base[:, :, None])[:, :, 0]
-        fine = _stable(new[:, :p]) & _stable(-new[:, p : p + q])
+        fine = stable(new[:, :p]) & stable(-new[:, p : p + q])
         old_loss = (base**2).sum(1)
         loss = np.where(fine, (errors(todo, np.where(fine[:, None], new, now)) ** 2).sum(1), np.inf)
         better = loss < old_loss

@@ -106,7 +106,7 @@ def _fitted(pdf: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, arima.Fits]]:
         yield rows, arima.fit(values, (int(p), int(d), int(q)), bool(mean))
 
 
-def _ddl(df: DataFrame, columns: Sequence[str]) -> str:
+def ddl(df: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
 
 
@@ -143,7 +143,7 @@ def fit_forecast(
                 out["status"] = fits.status
                 yield out
 
-    schema = f"{_ddl(tasks, kept)}, _ahead array<double>, _wide array<double>, status string"
+    schema = f"{ddl(tasks, kept)}, _ahead array<double>, _wide array<double>, status string"
     fitted = _spread(tasks).mapInPandas(run, schema)
     value, half = F.nanvl("_point._ahead", F.lit(None)), F.nanvl("_point._wide", F.lit(None))
     return fitted.select(*kept, "status", F.posexplode(F.arrays_zip("_ahead", "_wide")).alias("_step", "_point")).select(
@@ -330,7 +330,7 @@ def tune_orders(
             for (p, d), rows in batch.groupby(["p", "d"]):
                 yield pd.DataFrame(walk(int(p), int(d), rows), columns=["street", "p", "d", "q", "mape", "n_fitted", "stopped"])
 
-    schema = f"{_ddl(tasks, ['street'])}, p int, d int, q int, mape double, n_fitted int, stopped boolean"
+    schema = f"{ddl(tasks, ['street'])}, p int, d int, q int, mape double, n_fitted int, stopped boolean"
     return _spread(tasks).mapInPandas(run, schema)
 
 
@@ -376,7 +376,7 @@ def validate_forecast(
         *SERIES, (F.col("pos") - F.col("_first") + 1).alias("step"), F.col(METRIC).alias("actual")
     )
     horizons = firsts.select(*SERIES, "horizon")
-    fitted = _fitted_orders(_specified(train, horizons, tuned_specs(params), SERIES))
+    fitted = fitted_orders(_specified(train, horizons, tuned_specs(params), SERIES))
     shared_dir(split.sparkSession)
     fitted = fitted.checkpoint(eager=True)
     scored = long_forecasts(fitted).join(actual, [*SERIES, "step"]).where(F.col("actual").isNotNull() & ~F.isnan("actual"))
@@ -388,7 +388,7 @@ def validate_forecast(
     )
 
 
-def _fitted_orders(tasks: DataFrame) -> DataFrame:
+def fitted_orders(tasks: DataFrame) -> DataFrame:
     """Each series with its first forecasts and the recurrence that continues them."""
     kept = [*SERIES, "p", "d", "q", "horizon"]
 
@@ -401,12 +401,13 @@ def _fitted_orders(tasks: DataFrame) -> DataFrame:
                     head=list(ahead), weights=[w for w, _ in rules], constant=[c for _, c in rules], status=fits.status
                 )
 
-    schema = f"{_ddl(tasks, kept)}, head array<double>, weights array<double>, constant double, status string"
+    schema = f"{ddl(tasks, kept)}, head array<double>, weights array<double>, constant double, status string"
     return _spread(tasks).mapInPandas(run, schema)
 
 
 def long_forecasts(fitted: DataFrame) -> DataFrame:
-    """``street, weekday, step, prediction`` for the whole horizon of every fitted series, in blocks of steps."""
+    """``street, weekday, p, d, q, step, prediction`` for the whole horizon of every fitted series, in blocks of steps."""
+    kept = [*SERIES, "p", "d", "q"]
     starts = F.sequence(F.lit(0).cast("long"), F.col("horizon") - 1, F.lit(STEPS_PER_BLOCK).cast("long"))
     blocks = fitted.where((F.col("status") != "too_short") & (F.col("horizon") > 0)).withColumn("first", F.explode(starts))
 
@@ -416,9 +417,10 @@ def long_forecasts(fitted: DataFrame) -> DataFrame:
                 count = min(STEPS_PER_BLOCK, row.horizon - row.first)
                 ahead = arima.continued(np.asarray(row.head), np.asarray(row.weights), row.constant, row.first, count)
                 steps = np.arange(row.first + 1, row.first + count + 1)
-                yield pd.DataFrame({"street": row.street, "weekday": row.weekday, "step": steps, "prediction": ahead})
+                own = {column: getattr(row, column) for column in kept}
+                yield pd.DataFrame(own | {"step": steps, "prediction": ahead})
 
-    return _spread(blocks).mapInPandas(run, f"{_ddl(fitted, SERIES)}, step long, prediction double")
+    return _spread(blocks).mapInPandas(run, f"{ddl(fitted, kept)}, step long, prediction double")
 
 
 def stand_in_mape(split: DataFrame, profiles: DataFrame) -> DataFrame:

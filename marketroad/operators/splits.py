@@ -22,7 +22,7 @@ from marketroad.operators.traffic import JAM_MEASURES, SERIES_KEYS, hourly_profi
 SPLIT_COLUMNS = ("street", "weekday", "pos", "part", "row_id", "time", "hour", *JAM_MEASURES)
 
 
-def _exact(fraction: float):
+def exact_fraction(fraction: float):
     """The fraction as an exact decimal literal, so ``floor(fraction * n)`` has no
     binary rounding error."""
     return F.lit(decimal.Decimal(str(fraction)))
@@ -53,7 +53,7 @@ def validation_split(
     in both), else ``pos < cut``; validation is ``pos >= cut``.
     """
     numbered = number_series(features, keys, order)
-    cut = F.floor(F.col("n") * _exact(fraction))
+    cut = F.floor(F.col("n") * exact_fraction(fraction))
     in_train = (F.col("pos") <= cut) if overlap else (F.col("pos") < cut)
     parts = F.array(
         F.when(in_train, F.lit("train")),
@@ -83,7 +83,7 @@ def train_test_split(
     numbered = profiles.withColumn("pos", (F.row_number().over(w.orderBy("hour")) - 1).cast("long")).withColumn(
         "n", F.count(F.lit(1)).over(w)
     )
-    part = F.when(F.col("pos") < F.floor(F.col("n") * _exact(fraction)), F.lit("train")).otherwise(F.lit("test"))
+    part = F.when(F.col("pos") < F.floor(F.col("n") * exact_fraction(fraction)), F.lit("train")).otherwise(F.lit("test"))
     return numbered.select(*keys, "pos", "hour", metric, part.alias("part"))
 
 

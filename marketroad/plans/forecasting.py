@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketroad.operators import forecasting as fc
 from marketroad.operators import splits, traffic
+from marketroad.operators.long_series import compare_raw_series
 from marketroad.plans.traffic import prepare
 from marketroad.session import run_dir, ship_package
 from marketroad.sources import read_table, write_new_table
@@ -34,6 +35,12 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return fc.compare_models(profile_split(spark, root))
 
 
+def raw_series_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The models of :func:`model_comparison` fitted to each series' raw train rows instead of its hourly profile."""
+    ship_package(spark)
+    return compare_raw_series(splits.validation_split(traffic.calendar_features(read_table(spark, root, "jams"))))
+
+
 def model_comparison_by_street(spark: SparkSession, root: str) -> DataFrame:
     """The model ranking of :func:`model_comparison` within each street."""
     return fc.compare_models_by_street(profile_split(spark, root))
