@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketroad.functions.quantiles import add_ntile
+from marketroad.functions.quantiles import add_ntiles
 from marketroad.functions.times import year_range
 
 # Segment rules, first match wins; each bracket is a digit range for r, f and m in turn.
@@ -94,17 +94,13 @@ def rfm_scores(recency: DataFrame, fm: DataFrame, tiles: int = 5, high_is_good:
     """Quintiles r, f and m of every recency row that has frequency and amount.
 
     One row per recency row (an inner join on customer id), so a doubled
-    customer stays doubled. Each score is an exact NTILE computed with a
-    distributed sort; ties break by customer id, then the order id behind
+    customer stays doubled. Each score is an exact NTILE; ties break by customer id, then the order id behind
     the recency row. By default all three sort descending; ``high_is_good``
     sorts frequency and amount ascending so that 5 is the heaviest buyer.
     """
     joined = recency.join(fm, "customer_id")
-    ties = [F.asc("customer_id"), F.asc("order_id")]
-    fm_dir = F.asc if high_is_good else F.desc
-    scored = add_ntile(joined, [F.desc("recency"), *ties], tiles, "r")
-    scored = add_ntile(scored, [fm_dir("frequency"), *ties], tiles, "f")
-    scored = add_ntile(scored, [fm_dir("amount"), *ties], tiles, "m")
+    measures = {"r": ("recency", True), "f": ("frequency", not high_is_good), "m": ("amount", not high_is_good)}
+    scored = add_ntiles(joined, measures, ["customer_id", "order_id"], tiles)
     return scored.select("customer_id", "recency", "frequency", "amount", "r", "f", "m", "order_id")
 
 
@@ -155,10 +151,8 @@ def conventional_segments(orders: DataFrame, lines: DataFrame, year: int = 1997,
     )
     fm = rfm_frequency_monetary(orders, lines, year, frequency="orders").where(F.col("customer_id").isNotNull())
     joined = latest.join(fm, "customer_id")
-    tie = [F.asc("customer_id")]
-    scored = add_ntile(joined, [F.desc("recency"), *tie], tiles, "r")
-    scored = add_ntile(scored, [F.asc("frequency"), *tie], tiles, "f")
-    scored = add_ntile(scored, [F.asc("amount"), *tie], tiles, "m")
+    measures = {"r": ("recency", True), "f": ("frequency", False), "m": ("amount", False)}
+    scored = add_ntiles(joined, measures, ["customer_id"], tiles)
     return rfm_segments(rfm_classes(scored.select("customer_id", "r", "f", "m")))
 
 

@@ -10,7 +10,7 @@ from marketroad.functions.positions import (
     positions_in_groups,
     running_max_by_integer_order,
 )
-from marketroad.functions.quantiles import add_ntile
+from marketroad.functions.quantiles import add_ntiles
 
 
 @settings(max_examples=12, deadline=None)
@@ -22,11 +22,26 @@ from marketroad.functions.quantiles import add_ntile
 def test_ntile_matches_the_window_function(spark, values, parts, tiles):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long").repartition(parts)
     order = [F.desc("v"), F.asc("id")]
-    ours = {r["id"]: r["b"] for r in add_ntile(df, order, tiles, "b").collect()}
+    ours = {r["id"]: r["b"] for r in add_ntiles(df, {"b": ("v", True)}, ["id"], tiles).collect()}
     window = {r["id"]: r["b"] for r in df.select("id", F.ntile(tiles).over(Window.orderBy(*order)).alias("b")).collect()}
     assert ours == window
 
 
+def test_ntile_of_many_rows_with_ties_nulls_and_copies(spark):
+    """More rows than one task sorts, so the bucket edges are narrowed down."""
+    rows = spark.range(5000).select(
+        (F.col("id") % 1700).cast("string").alias("id"),
+        F.when(F.col("id") % 1700 % 90 != 7, F.col("id") % 1700 % 3).alias("few"),
+        (F.xxhash64(F.col("id") % 1700) % 100000).cast("decimal(20,2)").alias("many"),
+    )
+    found = add_ntiles(rows, {"a": ("few", True), "b": ("many", False), "c": ("few", False)}, ["id"], 7, held=100)
+    window = rows.select(
+        "*", *(F.ntile(7).over(Window.orderBy(order, "id")).alias(name) for name, order in (("a", F.desc("few")), ("b", F.asc("many")), ("c", F.asc("few"))))
+    )
+    for name in "abc":  # copies of a row are alike, so the buckets are compared as a whole
+        assert sorted(found.select("id", name).collect()) == sorted(window.select("id", name).collect())
+
+
 @settings(max_examples=8, deadline=None)
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 1000)), min_size=1, max_size=80, unique_by=lambda r: r[1]))
 def test_positions_in_groups_match_row_number(spark, rows):

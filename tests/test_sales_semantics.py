@@ -5,7 +5,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from marketroad.functions.quantiles import add_ntile
+from marketroad.functions.quantiles import add_ntiles
 from marketroad.operators import sales, segmentation as seg
 from tests.builders import frac, frame, money, ts
 
@@ -78,7 +78,7 @@ def test_frequency_counts_lines_and_amount_ignores_discount(spark):
 
 def test_quintiles_of_seven_rows_put_the_biggest_spender_first(spark):
     df = spark.createDataFrame([(f"C{i}", float(i * 10)) for i in range(7)], "customer_id string, amount double")
-    scored = add_ntile(df, [F.desc("amount"), F.asc("customer_id")], 5, "m").collect()
+    scored = add_ntiles(df, {"m": ("amount", True)}, ["customer_id"], 5).collect()
     sizes = sorted([sum(1 for r in scored if r["m"] == b) for b in range(1, 6)], reverse=True)
     assert sizes == [2, 2, 1, 1, 1]
     assert next(r["m"] for r in scored if r["customer_id"] == "C6") == 1
