@@ -22,6 +22,8 @@ ASIDE_NAMES = {
     "form": "form search login subscribe signup newsletter register contact poll",
 }
 MAIN_NAMES = "article content main post entry story text body article-body post-content entry-content page-content blog".split()
+#: Words before or after which the names of the main text stand, though they also occur in names of other parts.
+MAIN_PREFIXES = "page site top legal more news full blog primary".split()
 ASIDE_TAGS = {
     "menu": ("nav", "div", "ul", "nav"), "header": ("header", "div", "header"), "footer": ("footer", "div", "footer"),
     "sidebar": ("aside", "div", "section"), "notice": ("div", "p", "section", "dialog"), "advert": ("div", "aside", "ins", "p"),
@@ -49,7 +51,13 @@ def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
     def aside(kind: str) -> str:
         tag = rng.choice(ASIDE_TAGS[kind])
         bare = tag in ("nav", "header", "footer", "aside", "form") and rng.random() < 0.5
-        if kind in ("menu", "share"):
+        if kind == "header" and rng.random() < 0.5:
+            name = words(1, 4)
+            inner = rng.choice((f"<h1>{name}</h1>", f'<h1><a href="/">{name}</a></h1>', f'<a href="/">{name}</a>', name))
+            inner += rng.choice(("", f"<p>{words(2, 8)}</p>", f"<nav><ul>{links(2, 6)}</ul></nav>"))
+        elif kind == "share" and rng.random() < 0.5:
+            inner = f"{words(1, 3)} {links(2, 4)}" if tag == "ul" else f"<p>{words(1, 3)}</p><ul>{links(2, 4)}</ul>"
+        elif kind in ("menu", "share"):
             inner = links(2, 9) if tag == "ul" else f"<ul>{links(2, 9)}</ul>"
         elif kind == "comments":
             inner = f"<h3>{words(1, 2)}</h3>" + "".join(
@@ -84,13 +92,18 @@ def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
         body = [part(terse) for _ in range(rng.randint(1, rng.choice((3, 50)) if terse else 14))]
         for _ in range(rng.choice((0, 0, 1, 1, 2))):
             body.insert(rng.randint(0, len(body)), aside(rng.choice(("advert", "share", "notice", "sidebar", "comments", "form"))))
-        title = f"<h1>{words(2, 10)}</h1>"
+        title = f"<h1>{words(2, 10)}</h1>" if rng.random() < 0.7 else ""
+        if rng.random() < 0.15:  # no element of its own
+            return "".join(b if "data-main" in b else b.replace(">", ' data-main="yes">', 1) for b in (title, *body) if b)
         head = f"<header>{title}</header>" if rng.random() < 0.15 else title
         inner = head + "".join(body)
         if rng.random() < 0.25:
             inner = f"<section>{inner}</section>" if rng.random() < 0.5 else f"<div>{inner}</div>"
         tag = rng.choice(("article", "article", "main", "div", "div", "section"))
-        name = f' class="{rng.choice(MAIN_NAMES)}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
+        name = rng.choice(MAIN_NAMES)
+        if rng.random() < 0.4:
+            name = f"{rng.choice(MAIN_PREFIXES)}-{rng.choice((name, 'page', 'area', 'column'))}"
+        name = f' {rng.choice(("class", "id"))}="{name}"' if rng.random() < (0.8 if tag in ("div", "section") else 0.3) else ""
         return f'<{tag}{name} data-main="yes">{inner}</{tag}>'
 
     pages = []
