@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketroad.operators import approx, sales, validation
+from marketroad.operators import approx, sales, sketches, validation
 from marketroad.operators.segmentation import rfm_frequency_monetary
 from marketroad.session import run_dir
-from marketroad.sources import read_table
+from marketroad.sources import read_table, write_new_table
 
 DISCOUNTED_LINES_VIEW = "discounted_lines"
 ORDER_INVOICES_VIEW = "order_invoices"
@@ -123,6 +123,21 @@ def approx_monthly_active_customers(spark: SparkSession, root: str, year: int =
     return approx.approx_monthly_active_customers(_t(spark, root, "order_headers"), year)
 
 
+def rolling_active_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct customers of the 7, 30 and 365 days up to each day.
+
+    A sketch of each day's customers and those of longer runs of days are
+    written as tables, ``days`` and ``runs``, below ``out_dir``.
+    :func:`marketroad.operators.sketches.customers_in_periods` answers any other
+    period from ``runs`` without the orders.
+    """
+    out_dir = out_dir or run_dir(spark, "customer-sketches")
+    days, runs = os.path.join(out_dir, "days"), os.path.join(out_dir, "runs")
+    write_new_table(sketches.daily_customers(_t(spark, root, "order_headers")), days)
+    write_new_table(sketches.merged_runs(spark.read.parquet(days)), runs)
+    return sketches.rolling_customers(spark.read.parquet(days), spark.read.parquet(runs))
+
+
 def approx_rfm_quintile_edges(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
     fm = rfm_frequency_monetary(_t(spark, root, "order_headers"), _t(spark, root, "order_details"), year)
     return approx.approx_quantile_edges(fm.where(F.col("customer_id").isNotNull()), ("frequency", "amount"))
