@@ -91,6 +91,14 @@ def beside(
     return df.select(row, *(F.col(c).alias(f"in{i}") for i, c in enumerate(inputs))).mapInArrow(run, kind)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder."""
     shared_dir(df.sparkSession)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketroad.llm.arrow import materialised
+from marketroad.llm.arrow import free_name, materialised
 from marketroad.session import run_dir
 
 #: Stands for all values that given targets leave out.
@@ -237,6 +237,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **set
 
     Rows are told apart by id and text together, so rows without an id are drawn one by one.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
-    drawn = mixing_probabilities(keyed, id_col="_key", text_col=text_col, **settings).where("sampled")
-    return keyed.join(drawn.select("_key").distinct(), "_key", "left_semi").drop("_key")
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
+    drawn = mixing_probabilities(keyed, id_col=key, text_col=text_col, **settings).where("sampled")
+    return keyed.join(drawn.select(key).distinct(), key, "left_semi").select(docs.columns)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketroad.llm.arrow import map_columns, materialised
+from marketroad.llm.arrow import free_name, map_columns, materialised
 from marketroad.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -189,7 +189,8 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Rows are told apart by id and text together, so rows without an id and rows
     that share one are judged like any other, and one of several whole copies stays.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
-    groups = near_duplicates(keyed, "_key", text_col, **settings)
-    chosen = groups.where("_key = component_id").select("_key").distinct()
-    return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
+    groups = near_duplicates(keyed, key, text_col, **settings)
+    chosen = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(chosen, key, "left_semi").dropDuplicates([key]).select(docs.columns)

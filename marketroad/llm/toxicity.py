@@ -32,6 +32,8 @@ STEM_CHARS = 4
 #: A learned beginning occurs in at least so many toxic texts, and so large a part of the texts with it are toxic.
 MIN_TOXIC_TEXTS, MIN_TOXIC_PART = 5, 0.6
 THRESHOLD = 0.3
+#: Without trees, two insults in a hundred words make a text toxic.
+INSULTING = 20.0
 
 #: Common insults in English, known before any label is seen.
 INSULTS = (
@@ -120,17 +122,17 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
 
 @dataclass
 class ToxicityModel:
-    """A fitted scorer; without trees it gives every text the same score."""
+    """A fitted scorer; without trees a text's score follows from its density of insults alone."""
 
     lexicon: dict[str, float]
     trees: GBTClassificationModel | None
     steps: IsotonicRegressionModel | None
-    rate: float
 
     def _scored(self, docs: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
+        features = with_features(docs, self.lexicon, text_col, keep)
         if self.trees is None:
-            return docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.lit(self.rate).alias("score"))
-        return _calibrated(_raw(with_features(docs, self.lexicon, text_col, keep), self.trees), self.steps)
+            return features.withColumn("score", 1 - F.exp(-INSULTING * F.col("insult_density")))
+        return _calibrated(_raw(features, self.trees), self.steps)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """``id_col``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row.
@@ -168,8 +170,8 @@ def fit_toxicity(
     At most about ``max_rows`` labelled rows, chosen by a hash of the id, are
     used. A third of them teaches the lexicon, a third the trees, and a third
     the calibration, so that no part judges texts it was fitted to. If a class
-    is missing from the middle or last third, every text scores the overall
-    share of toxic labels.
+    is missing from the middle or last third, texts are scored by their density
+    of insults.
     """
     marks = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic"))
     total = marks.count()
@@ -181,15 +183,13 @@ def fit_toxicity(
     lexicon = learn_lexicon(rows.where("_third = 0"), "_text")
     features = with_features(rows.where("_third > 0"), lexicon, "_text", ["_third", "_toxic"])
     features = materialised(features.select("row.*", *FEATURES).coalesce(4))
-    seen = {(r._third, r._toxic): r["count"] for r in features.groupBy("_third", "_toxic").count().collect()}
-    toxic = sum(n for (_, label), n in seen.items() if label)
-    rate = (toxic + 0.5) / (sum(seen.values()) + 5)
+    seen = {(r._third, r._toxic) for r in features.select("_third", "_toxic").distinct().collect()}
     if any((third, label) not in seen for third in (1, 2) for label in (0, 1)):
-        return ToxicityModel(lexicon, None, None, rate)
+        return ToxicityModel(lexicon, None, None)
     trees = GBTClassifier(
         featuresCol="_features", labelCol="_toxic", maxIter=12, maxDepth=3, seed=7, minInstancesPerNode=5
     ).fit(_assembled(features.where("_third = 1")))
     steps = IsotonicRegression(featuresCol="_raw", labelCol="_toxic", predictionCol="_step").fit(
         _raw(features.where("_third = 2"), trees).withColumn("_toxic", F.col("_toxic").cast("double"))
     )
-    return ToxicityModel(lexicon, trees, steps, rate)
+    return ToxicityModel(lexicon, trees, steps)
