@@ -32,7 +32,7 @@ ASIDE_TAGS = {
 ROLES = {"menu": "navigation", "header": "banner", "footer": "contentinfo", "sidebar": "complementary", "form": "search"}
 
 
-def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
+def labelled_pages(count: int = 350, seed: int = 5) -> list[str]:
     """``count`` pages; the same for the same ``seed``."""
     rng = random.Random(seed)
 
@@ -89,7 +89,7 @@ def labelled_pages(count: int = 300, seed: int = 5) -> list[str]:
 
     def main() -> str:
         terse = rng.random() < 0.35
-        body = [part(terse) for _ in range(rng.randint(1, rng.choice((3, 50)) if terse else 14))]
+        body = [part(terse) for _ in range(rng.randint(1, rng.choice((3, 50, 250)) if terse else 14))]
         for _ in range(rng.choice((0, 0, 1, 1, 2))):
             body.insert(rng.randint(0, len(body)), aside(rng.choice(("advert", "share", "notice", "sidebar", "comments", "form"))))
         title = f"<h1>{words(2, 10)}</h1>" if rng.random() < 0.7 else ""
