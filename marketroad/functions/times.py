@@ -34,6 +34,11 @@ def hour(ts: Column) -> Column:
     return F.hour(ts).cast("int")
 
 
+def clock_hour(ts: Column) -> Column:
+    """The start of the hour that ``ts`` lies in, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def year_range(column: str, year: int) -> Column:
     """``column`` falls in calendar ``year``, written as a half-open range of
     zone-less literals so that Parquet row groups are skipped by min/max

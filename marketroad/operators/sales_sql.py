@@ -110,3 +110,42 @@ JOIN categories c ON p.category_id = c.category_id
 WHERE o.{YEAR_1997}
 GROUP BY 1, 2
 """
+
+SALES_MART_SQL = """
+WITH alike AS (
+  SELECT lower(trim(customer_id)) AS folded, min(customer_id) AS customer_id, min(company_name) AS company_name
+  FROM customers GROUP BY 1 HAVING count(*) = 1
+)
+SELECT d.order_id, o.order_date, coalesce(c.customer_id, a.customer_id, o.customer_id) AS customer_id,
+       CASE WHEN c.customer_id IS NOT NULL THEN c.company_name ELSE a.company_name END AS company_name,
+       p.product_id, p.product_name, g.category_name, s.company_name AS supplier_name,
+       d.unit_price, d.quantity, d.discount,
+       CAST(d.unit_price * d.quantity * (1 - d.discount) AS DECIMAL(38,6)) AS revenue
+FROM order_details d
+JOIN order_headers o ON d.order_id = o.order_id
+JOIN products p ON d.product_id = p.product_id
+LEFT JOIN categories g ON p.category_id = g.category_id
+LEFT JOIN suppliers s ON p.supplier_id = s.supplier_id
+LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN alike a ON lower(trim(o.customer_id)) = a.folded
+"""
+
+# Equal lifts are told apart by 15 decimal places of the shared part, enough for a million orders.
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH basket AS (SELECT DISTINCT order_id, product_id FROM order_details WHERE product_id IN (SELECT product_id FROM products)),
+sold AS (SELECT product_id, count(*) AS n FROM basket GROUP BY 1),
+pair AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_orders
+  FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+),
+lifted AS (
+  SELECT pair.*, x.n AS own, y.n AS others, (SELECT count(DISTINCT order_id) FROM basket) AS orders
+  FROM pair JOIN sold x ON x.product_id = pair.product_id JOIN sold y ON y.product_id = other_product_id
+)
+SELECT product_id, other_product_id, shared_orders, shared_orders / own AS confidence,
+       shared_orders / own / (others / orders) AS lift,
+       CAST(row_number() OVER (PARTITION BY product_id
+            ORDER BY shared_orders * 1000000000000000::HUGEINT // others DESC, other_product_id) AS INTEGER) AS rank
+FROM lifted WHERE shared_orders >= 5 AND shared_orders * orders > own * others
+QUALIFY rank <= 5
+"""

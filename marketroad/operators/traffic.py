@@ -347,6 +347,15 @@ def alert_delay_impact(features: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def last_week(features: DataFrame) -> tuple[datetime.datetime, datetime.datetime] | None:
+    """The first and last of the 168 clock hours that end with the latest row's; None without rows."""
+    latest = features.agg(F.max("time")).first()[0]
+    if latest is None:
+        return None
+    end = latest.replace(minute=0, second=0, microsecond=0)
+    return end - datetime.timedelta(hours=167), end
+
+
 def last_week_forecast(features: DataFrame, weight: float = 3.0) -> DataFrame:
     """The delay expected in each hour of the last week for every street seen before it, beside the actual mean.
 
@@ -354,11 +363,10 @@ def last_week_forecast(features: DataFrame, weight: float = 3.0) -> DataFrame:
     towards its mean at that hour of any day, and that towards its overall
     mean; each counts like ``weight`` observations.
     """
-    latest = features.agg(F.max("time")).first()[0]
-    if latest is None:
+    week = last_week(features)
+    if week is None:
         return features.select("street", "time", F.col("median_delay").alias("prediction"), F.col("median_delay").alias("actual")).limit(0)
-    end = latest.replace(minute=0, second=0, microsecond=0)
-    first = end - datetime.timedelta(hours=167)
+    first, end = week
     start = F.lit(first).cast("timestamp_ntz")
     observed = _observed_delays(features)
     before = observed.where(F.col("time") < start)

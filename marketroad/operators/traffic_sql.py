@@ -257,3 +257,22 @@ FROM (
   FROM {_FEATURES} GROUP BY 1, 2
 )
 """
+
+CONGESTION_EPISODES_SQL = f"""
+WITH hours AS (
+  SELECT street, date_trunc('hour', time) AS h, max(median_delay) FILTER (WHERE NOT isnan(median_delay)) AS delay
+  FROM {_FEATURES} GROUP BY 1, 2 HAVING max(level) >= 4
+),
+reported AS (
+  SELECT street, date_trunc('hour', t) AS h, count(*) AS n FROM (SELECT street, {_PARSE} AS t FROM alerts)
+  WHERE street IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+),
+begun AS (
+  SELECT *, CASE WHEN lag(h) OVER w = h - INTERVAL 1 HOUR THEN 0 ELSE 1 END AS new
+  FROM hours LEFT JOIN reported USING (street, h) WINDOW w AS (PARTITION BY street ORDER BY h)
+),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY street ORDER BY h) AS episode FROM begun)
+SELECT street, min(h) AS start_time, max(h) + INTERVAL 1 HOUR AS end_time, count(*) AS hours,
+       max(delay) AS peak_delay, CAST(coalesce(sum(n), 0) AS BIGINT) AS alert_rows
+FROM numbered GROUP BY street, episode
+"""

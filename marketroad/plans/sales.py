@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketroad.operators import approx, sales, sketches, validation
+from marketroad.operators import approx, baskets, purchasing, sales, sales_mart, sketches, validation
 from marketroad.operators.segmentation import rfm_frequency_monetary
 from marketroad.session import run_dir
-from marketroad.sources import read_table, write_new_table
+from marketroad.sources import SCHEMAS, read_table, read_tables, write_new_table
+from marketroad.sources.sinks import latest_version, new_version, stored_in_buckets, write_clustered
 
 DISCOUNTED_LINES_VIEW = "discounted_lines"
 ORDER_INVOICES_VIEW = "order_invoices"
@@ -138,6 +139,51 @@ def rolling_active_customers(spark: SparkSession, root: str, out_dir: str | None
     return sketches.rolling_customers(spark.read.parquet(days), spark.read.parquet(runs))
 
 
+def load_sales_mart(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write every order line with the details of its order, customer and product as a new version below ``out_dir``.
+
+    The table ``lines`` is divided by ``problem``: lines of an unknown order or
+    product are set aside under its name. Rows are clustered by customer.
+    """
+    names = ("order_details", "order_headers", "products", "categories", "suppliers", "customers")
+    lines = sales_mart.sales_lines(*read_tables(spark, root, *names).values())
+    write_clustered(lines, os.path.join(new_version(out_dir), "lines"), "customer_id", "order_id", partition_by="problem")
+
+
+def sales_mart_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sales table of the newest version that :func:`load_sales_mart` wrote below ``out_dir``."""
+    lines = spark.read.parquet(os.path.join(latest_version(spark, out_dir, "lines"), "lines"))
+    return lines.where(F.col("problem") == sales_mart.NO_PROBLEM).select(*sales_mart.MART_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The order lines that the newest version sets aside, as they were, with their ``problem``."""
+    lines = spark.read.parquet(os.path.join(latest_version(spark, out_dir, "lines"), "lines"))
+    return lines.where(F.col("problem") != sales_mart.NO_PROBLEM).select(*SCHEMAS["order_details"].names, "problem")
+
+
+def sales_mart_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run :func:`load_sales_mart` and return the sales table it wrote."""
+    out_dir = out_dir or run_dir(spark, "sales-mart")
+    load_sales_mart(spark, root, out_dir)
+    return sales_mart_lines(spark, out_dir)
+
+
+def products_bought_together(spark: SparkSession, root: str, k: int = 5, min_orders: int = 5) -> DataFrame:
+    """For each product, the ``k`` others that customers most often order with it, compared to chance."""
+    filled = baskets.baskets(_t(spark, root, "order_details"), _t(spark, root, "products"))
+    filled = stored_in_buckets(filled, run_dir(spark, "baskets"), "order_id")
+    orders = filled.select("order_id").distinct().count()
+    return baskets.bought_together(filled, orders, k, min_orders)
+
+
+def stock_purchase_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Demand expected in the next 30 days and units to buy, for every product still sold."""
+    path = run_dir(spark, "demand")
+    write_new_table(purchasing.period_demand(_t(spark, root, "order_details"), _t(spark, root, "order_headers")), path)
+    return purchasing.stock_purchase_plan(_t(spark, root, "products"), spark.read.parquet(path))
+
+
 def approx_rfm_quintile_edges(spark: SparkSession, root: str, year: int = 1997) -> DataFrame:
     fm = rfm_frequency_monetary(_t(spark, root, "order_headers"), _t(spark, root, "order_details"), year)
     return approx.approx_quantile_edges(fm.where(F.col("customer_id").isNotNull()), ("frequency", "amount"))

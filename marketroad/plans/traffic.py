@@ -3,19 +3,18 @@
 
 from __future__ import annotations
 
-import datetime
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketroad.functions.nulls import nan_to_null
-from marketroad.operators import approx, splits, traffic, validation
-from marketroad.session import list_folders, path_exists, run_dir
+from marketroad.operators import approx, splits, street_hours, traffic, validation
+from marketroad.session import run_dir
 from marketroad.sources import SCHEMAS, read_table, write_new_table
 from marketroad.sources.csv_exports import parse_export
+from marketroad.sources.sinks import latest_version, new_version
 
 TRAFFIC_TABLES = ("jams", "irregularities", "alerts")
 
@@ -135,6 +134,14 @@ def last_week_forecast(spark: SparkSession, root: str) -> DataFrame:
     return traffic.last_week_forecast(features(spark, root))
 
 
+def congestion_episodes(spark: SparkSession, root: str, level: int = 4) -> DataFrame:
+    return street_hours.congestion_episodes(features(spark, root), _t(spark, root, "alerts"), level)
+
+
+def next_hour_delay_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return street_hours.next_hour_delay_forecast(features(spark, root), _t(spark, root, "alerts"))
+
+
 def approx_street_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_street_delay_percentiles(features(spark, root))
 
@@ -184,8 +191,7 @@ def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[s
     replaces the outputs seen by later stages without deleting anything.
     Returns the paths written.
     """
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = os.path.join(out_dir, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+    version = new_version(out_dir)
     paths = {name: os.path.join(version, folder) for name, folder in PREPARED_TABLES.items()}
     exports = {name: read_table(spark, root, name) for name in TRAFFIC_TABLES}
     jams = exports["jams"]
@@ -201,14 +207,7 @@ def prepare(spark: SparkSession, root: str, out_dir: str, k: int = 10) -> dict[s
 
 def latest_prepared(spark: SparkSession, out_dir: str) -> str:
     """The newest complete version folder written by :func:`prepare`."""
-    versions = [
-        d
-        for d in list_folders(spark, out_dir)
-        if d.startswith("run-") and path_exists(spark, os.path.join(out_dir, d, "profiles", "_SUCCESS"))
-    ]
-    if not versions:
-        raise FileNotFoundError(f"no prepared tables under {out_dir}")
-    return os.path.join(out_dir, versions[-1])
+    return latest_version(spark, out_dir, "profiles")
 
 
 def load_prepared(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:

@@ -22,6 +22,8 @@ CASES = [
     (sales.order_invoices, sales_sql.ORDER_INVOICES_SQL),
     (sales.customer_invoice_lookup, sales_sql.CUSTOMER_INVOICE_LOOKUP_SQL),
     (sales.category_monthly_revenue, sales_sql.CATEGORY_MONTHLY_REVENUE_SQL),
+    (sales.sales_mart_load, sales_sql.SALES_MART_SQL),
+    (sales.products_bought_together, sales_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (segmentation.rfm_frequency_monetary, segmentation_sql.RFM_FREQUENCY_MONETARY_SQL),
     (segmentation.rfm_segments_conventional, segmentation_sql.RFM_SEGMENTS_CONVENTIONAL_SQL),
     (sales.orphan_order_lines, traffic_sql.ORPHAN_ORDER_LINES_SQL),
@@ -49,6 +51,7 @@ CASES = [
     (traffic.duplicate_jam_rows, traffic_sql.DUPLICATE_JAM_ROWS_SQL),
     (traffic.jams_with_alerts, traffic_sql.JAMS_WITH_ALERTS_SQL),
     (traffic.weekly_street_delay, traffic_sql.WEEKLY_STREET_DELAY_SQL),
+    (traffic.congestion_episodes, traffic_sql.CONGESTION_EPISODES_SQL),
     (forecasting.forecast_mape, traffic_sql.FORECAST_MAPE_SQL),
     (forecasting.persistence_baseline_mape, traffic_sql.PERSISTENCE_BASELINE_MAPE_SQL),
     (streams.jams_stream_ingest, traffic_sql.JAMS_STREAM_INGEST_SQL),
@@ -80,8 +83,9 @@ def test_job_matches_sql_on_odd_tables(spark, odd, odd_sql, job, sql):
     [
         (traffic.validation_split, traffic_sql.VALIDATION_SPLIT_SQL),
         (sales.monthly_top_lines, sales_sql.MONTHLY_TOP_LINES_SQL),
+        (sales.products_bought_together, sales_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ],
-    ids=["validation_split", "monthly_top_lines"],
+    ids=["validation_split", "monthly_top_lines", "products_bought_together"],
 )
 def test_job_matches_sql_on_smallest_tables(spark, data_dir, job, sql):
     root = os.path.join(data_dir, "sf0.001")
