@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketroad.functions.nulls import nan_to_null
 from marketroad.functions.times import clock_hour, hour, weekday
 from marketroad.operators.traffic import last_week, with_parsed_time
+from marketroad.session import shared_dir
 
 #: The weekly pattern of a street, from coarse to fine.
 PATTERN = (["street"], ["street", "hour"], ["street", "weekday", "hour"])
@@ -88,6 +89,9 @@ def next_hour_delay_forecast(features: DataFrame, alerts: DataFrame, weight: flo
         features.where(F.col("street").isNotNull() & delay.isNotNull())
         .groupBy("street", clock_hour(F.col("time")).alias("time")).agg(F.avg(delay).alias("delay"))
     )
+    # Street hours are few beside the rows, and stored, so that each export is read once for them.
+    shared_dir(features.sparkSession)
+    observed = observed.checkpoint()
     streets = observed.where(F.col("time") < start).select("street").distinct()
     ahead = streets.withColumn("time", F.explode(F.sequence(start, end, F.expr("interval 1 hour"))))
     hours = observed.where(F.col("time") < start).unionByName(
@@ -102,7 +106,7 @@ def next_hour_delay_forecast(features: DataFrame, alerts: DataFrame, weight: flo
     in_order = Window.partitionBy("street").orderBy("time")
     follows = F.lag("time").over(in_order) == _later("time", -1)
     longer = F.when(follows, F.lag(F.col("delay") - F.col("usual")).over(in_order))
-    hours = hours.withColumn("longer", F.coalesce(longer, F.lit(0.0)))
+    hours = hours.withColumn("longer", F.coalesce(longer, F.lit(0.0))).checkpoint()
 
     known = {"a": F.col("longer"), "b": F.col("more_alerts"), "y": F.col("delay") - F.col("usual")}
     sums = hours.where("past").agg(
