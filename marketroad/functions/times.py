@@ -14,15 +14,9 @@ def parse_strict_time(text: Column) -> Column:
     shape and names a real calendar date and time of day.
 
     The regular expression rejects other shapes (ISO ``T`` form, missing
-    milliseconds); ``try_make_timestamp_ntz`` rejects impossible dates such as
-    30 February, without raising under ANSI mode.
+    milliseconds); the cast gives NULL for impossible dates such as 30 February.
     """
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
-
-    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(text.rlike(EXPORT_TIME_PATTERN), stamp)
+    return F.when(text.rlike(EXPORT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def weekday(ts: Column) -> Column:

@@ -30,13 +30,20 @@ class Fits:
     errors: np.ndarray
     late: np.ndarray  # missing points at the end of each series
 
-    def recurrence(self, i: int) -> tuple[np.ndarray, float]:
-        """Weights of earlier values, latest first, and constant of forecasts beyond the moving average."""
-        poly = np.append(1.0, -self.ar[i])
-        constant = self.mean[i] * poly.sum()
+    def weights(self) -> np.ndarray:
+        """Each series' weights of its earlier values, latest first, in forecasts beyond the moving average."""
+        poly = np.column_stack((np.ones(len(self.ar)), -self.ar))
         for _ in range(self.order[1]):
-            poly = np.convolve(poly, (1.0, -1.0))
-        return -poly[1:], constant
+            poly = np.pad(poly, ((0, 0), (0, 1))) - np.pad(poly, ((0, 0), (1, 0)))
+        return -poly[:, 1:]
+
+    def constants(self) -> np.ndarray:
+        """What these forecasts add to the weighted values."""
+        return self.mean * (1 - self.ar.sum(1))
+
+    def recurrence(self, i: int) -> tuple[np.ndarray, float]:
+        """Weights and constant of series ``i``."""
+        return self.weights()[i], self.constants()[i]
 
 
 def _aligned(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,24 +61,32 @@ def _aligned(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _errors(x: np.ndarray, scored: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    # Time comes first here, so that each step works on neighbouring numbers of all series.
+    x, scored, ma = (np.ascontiguousarray(a.T) for a in (x, scored, ma))
     e = x.copy()
     for i in range(ar.shape[1]):
-        e[:, i + 1 :] -= ar[:, i, None] * x[:, : x.shape[1] - i - 1]
+        e[i + 1 :] -= ar[:, i] * x[: len(x) - i - 1]
     e *= scored
-    for t in range(1, x.shape[1] if ma.shape[1] else 0):
-        back = min(t, ma.shape[1])
-        e[:, t] -= scored[:, t] * (ma[:, :back] * e[:, t - back : t][:, ::-1]).sum(1)
-    return e
+    for t in range(1, len(x) if len(ma) else 0):
+        back = min(t, len(ma))
+        e[t] -= scored[t] * np.einsum("jn,jn->n", ma[:back], e[t - back : t][::-1])
+    return e.T
 
 
 def stable(coef: np.ndarray) -> np.ndarray:
-    """Whether recurrences with these weights die out."""
-    if not coef.shape[1]:
-        return np.ones(len(coef), bool)
-    companion = np.zeros((len(coef), coef.shape[1], coef.shape[1]))
-    companion[:, 0] = coef
-    companion[:, range(1, coef.shape[1]), range(coef.shape[1] - 1)] = 1
-    return np.abs(np.linalg.eigvals(companion)).max(1) < 0.999
+    """Whether recurrences with these weights die out: all roots lie within 0.999.
+
+    The weights are reduced to partial autocorrelations, which is far cheaper than
+    finding the roots; all of them are below 1 exactly if the roots are.
+    """
+    rest = coef / 0.999 ** np.arange(1, coef.shape[1] + 1)
+    fine = np.isfinite(rest).all(1)
+    for _ in range(coef.shape[1]):
+        last = rest[:, -1:]
+        fine &= np.abs(last[:, 0]) < 1
+        last = np.where(fine[:, None], last, 0.0)
+        rest = (rest[:, :-1] + last * rest[:, -2::-1]) / (1 - last**2) if rest.shape[1] > 1 else rest[:, :0]
+    return fine
 
 
 def fit(series: list[np.ndarray], order: tuple[int, int, int], include_mean: bool = False) -> Fits:
@@ -137,12 +152,11 @@ def forecast(fits: Fits, steps: int, alpha: float = 0.1) -> tuple[np.ndarray, np
             level += value
             value = level.copy()
         out.append(value)
-    weights = [fits.recurrence(i)[0] for i in range(len(x))]
+    weights = fits.weights()
     psi = np.zeros((len(x), total))
-    for i, own in enumerate(weights):
-        for h in range(total):
-            back = min(h, len(own))
-            psi[i, h] = (h == 0) + (fits.ma[i, h - 1] if 0 < h <= q else 0) + own[:back] @ psi[i, h - back : h][::-1]
+    for h in range(total):
+        back = min(h, weights.shape[1])
+        psi[:, h] = (h == 0) + (fits.ma[:, h - 1] if 0 < h <= q else 0) + (weights[:, :back] * psi[:, h - back : h][:, ::-1]).sum(1)
     wide = NormalDist().inv_cdf(1 - alpha / 2) * np.sqrt(fits.sigma2[:, None] * np.cumsum(psi**2, axis=1))
     take = fits.late[:, None] + np.arange(steps)
     return np.take_along_axis(np.column_stack(out), take, 1), np.take_along_axis(wide, take, 1)

@@ -38,10 +38,15 @@ STOP_BELOW = 0.2
 # Weekdays used when scoring one order per street (Monday = 0 ... Saturday = 5).
 BACKTEST_WEEKDAYS = tuple(range(6))
 
-SPEC_COLUMNS = ("model", "p", "d", "q", "include_mean")
-
-# Rows (series or streets) that one task fits, and steps that one task forecasts of a long horizon.
-ROWS_PER_TASK = 64
+ORDER = ("p", "d", "q")
+SPEC_COLUMNS = ("model", *ORDER, "include_mean")
+
+# Fewest and most rows (series or streets) that one task fits. Fitting many at once
+# costs little more than fitting a few, so small tasks are only made to use all cores.
+FEWEST_ROWS, MOST_ROWS = 64, 1024
+# Values of series that are fitted at once.
+VALUES_AT_ONCE = 1 << 19
+# Steps of a long horizon that are forecast at once.
 STEPS_PER_BLOCK = 10_000
 
 
@@ -50,11 +55,16 @@ def arima_mean(d: int) -> bool:
     return d == 0
 
 
-def _spread(rows: DataFrame, per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """``rows``, computed once, over as many partitions as their number needs."""
+def spread(rows: DataFrame, fewest: int = FEWEST_ROWS, most: int = MOST_ROWS, by: Sequence[str] = ()) -> DataFrame:
+    """``rows``, computed once, in partitions of ``fewest`` to ``most`` rows: enough for all cores, no more than needed.
+
+    Rows that are alike in ``by`` come together, in as few partitions as that allows.
+    """
     shared_dir(rows.sparkSession)
     kept = rows.checkpoint(eager=True)
-    return kept.repartition(max(1, math.ceil(kept.count() / per_task)))
+    count, cores = kept.count(), rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(count / most), min(math.ceil(count / fewest), 2 * cores))
+    return kept.repartitionByRange(parts, *by, F.xxhash64("street")) if by else kept.repartition(parts)
 
 
 def _with_specs(df: DataFrame, specs: Sequence[tuple[str, tuple[int, int, int], bool]]) -> DataFrame:
@@ -100,10 +110,13 @@ def _specified(
 
 
 def _fitted(pdf: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, arima.Fits]]:
-    """The rows of a batch that share an order, with their fits."""
-    for (p, d, q, mean), rows in pdf.groupby(["p", "d", "q", "include_mean"]):
-        values = [np.array([] if v is None else v, float) for v in rows["_values"]]
-        yield rows, arima.fit(values, (int(p), int(d), int(q)), bool(mean))
+    """Rows of a batch that share an order and are about as long, with their fits."""
+    sizes = pdf["_values"].map(lambda v: 0 if v is None else len(v))
+    pdf = pdf.assign(_size=sizes).sort_values("_size", kind="stable")
+    for (p, d, q, mean), alike in pdf.groupby(["p", "d", "q", "include_mean"]):
+        for _, rows in alike.groupby(alike["_size"].clip(lower=1).cumsum() // VALUES_AT_ONCE):
+            values = [np.array([] if v is None else v, float) for v in rows["_values"]]
+            yield rows, arima.fit(values, (int(p), int(d), int(q)), bool(mean))
 
 
 def ddl(df: DataFrame, columns: Sequence[str]) -> str:
@@ -144,7 +157,7 @@ def fit_forecast(
                 yield out
 
     schema = f"{ddl(tasks, kept)}, _ahead array<double>, _wide array<double>, status string"
-    fitted = _spread(tasks).mapInPandas(run, schema)
+    fitted = spread(tasks, by=ORDER).mapInPandas(run, schema)
     value, half = F.nanvl("_point._ahead", F.lit(None)), F.nanvl("_point._wide", F.lit(None))
     return fitted.select(*kept, "status", F.posexplode(F.arrays_zip("_ahead", "_wide")).alias("_step", "_point")).select(
         *kept, (F.col("_step") + 1).cast("long").alias("step"), value.alias("prediction"),
@@ -331,7 +344,7 @@ def tune_orders(
                 yield pd.DataFrame(walk(int(p), int(d), rows), columns=["street", "p", "d", "q", "mape", "n_fitted", "stopped"])
 
     schema = f"{ddl(tasks, ['street'])}, p int, d int, q int, mape double, n_fitted int, stopped boolean"
-    return _spread(tasks).mapInPandas(run, schema)
+    return spread(tasks, by=["p", "d"]).mapInPandas(run, schema)
 
 
 def best_orders(candidates: DataFrame) -> DataFrame:
@@ -396,13 +409,12 @@ def fitted_orders(tasks: DataFrame) -> DataFrame:
         for batch in batches:
             for rows, fits in _fitted(batch):
                 ahead, _ = arima.forecast(fits, sum(fits.order) + 1)
-                rules = [fits.recurrence(i) for i in range(len(rows))]
                 yield rows[kept].assign(
-                    head=list(ahead), weights=[w for w, _ in rules], constant=[c for _, c in rules], status=fits.status
+                    head=list(ahead), weights=list(fits.weights()), constant=fits.constants(), status=fits.status
                 )
 
     schema = f"{ddl(tasks, kept)}, head array<double>, weights array<double>, constant double, status string"
-    return _spread(tasks).mapInPandas(run, schema)
+    return spread(tasks, by=ORDER).mapInPandas(run, schema)
 
 
 def long_forecasts(fitted: DataFrame) -> DataFrame:
@@ -413,14 +425,18 @@ def long_forecasts(fitted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                count = min(STEPS_PER_BLOCK, row.horizon - row.first)
-                ahead = arima.continued(np.asarray(row.head), np.asarray(row.weights), row.constant, row.first, count)
-                steps = np.arange(row.first + 1, row.first + count + 1)
-                own = {column: getattr(row, column) for column in kept}
-                yield pd.DataFrame(own | {"step": steps, "prediction": ahead})
-
-    return _spread(blocks).mapInPandas(run, f"{ddl(fitted, kept)}, step long, prediction double")
+            ahead = [
+                arima.continued(
+                    np.asarray(row.head), np.asarray(row.weights), row.constant, row.first, min(STEPS_PER_BLOCK, row.horizon - row.first)
+                )
+                for row in batch.itertuples()
+            ]
+            yield batch[[*kept, "first"]].assign(ahead=ahead)
+
+    found = spread(blocks).mapInPandas(run, f"{ddl(fitted, kept)}, first long, ahead array<double>")
+    return found.select(*kept, "first", F.posexplode("ahead").alias("_nth", "prediction")).select(
+        *kept, (F.col("first") + F.col("_nth") + 1).alias("step"), "prediction"
+    )
 
 
 def stand_in_mape(split: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import math
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
 from marketroad.operators import arima
 from marketroad.operators import forecasting as fc
@@ -106,3 +108,17 @@ def test_long_horizons_are_forecast_in_blocks(spark, monkeypatch):
     ahead = arima.forecast(arima.fit([train], (1, 1, 1)), 30)[0][0]
     actual = 40.0 + np.arange(30)
     assert (row["horizon"], row["n"]) == (30, 30) and math.isclose(row["mape"], np.mean(np.abs(actual - ahead) / actual), rel_tol=1e-6)
+
+
+def test_series_of_one_order_are_fitted_together_in_no_more_tasks_than_needed(spark):
+    rows = spark.range(2000).selectExpr("cast(id AS string) AS street", "cast(id % 4 AS int) AS p")
+    spread = fc.spread(rows, by=["p"])
+    kinds = [row.kinds for row in spread.groupBy(F.spark_partition_id()).agg(F.count_distinct("p").alias("kinds")).collect()]
+    assert len(kinds) <= 2 * spark.sparkContext.defaultParallelism and sum(kinds) <= len(kinds) + 3
+
+
+def test_fits_of_long_series_take_few_at_once(monkeypatch):
+    monkeypatch.setattr(fc, "VALUES_AT_ONCE", 40)
+    series = pd.DataFrame({"_values": [[1.0, 2.0] * 15, None, [3.0] * 5, [2.0, 5.0] * 15], "p": 0, "d": 1, "q": 0, "include_mean": False})
+    found = [(list(rows.index), len(fits.status)) for rows, fits in fc._fitted(series)]
+    assert found == [([1, 2, 0], 3), ([3], 1)]
