@@ -27,6 +27,8 @@ from marketroad.session import shared_dir
 BLOCK = 1 << 14
 #: Points before a block that its differences and lags reach back to: p + d at most.
 CONTEXT = 8
+#: Blocks that one task sums up in each step.
+BLOCKS_PER_TASK = 32
 ORDER = ["p", "d", "q"]
 FIT = [*fc.SERIES, *ORDER]
 STATE = "theta array<double>, trial array<double>, loss double, normal array<double>, slope array<double>, damping double, tries int, errors array<double>, status string"
@@ -91,13 +93,34 @@ def _lagged(row, p: int, d: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _filtered(inputs: np.ndarray, scored: np.ndarray, ma: np.ndarray, initial: np.ndarray) -> np.ndarray:
-    """Sequences that follow the moving average: time by rows by sequences, after their ``initial`` values."""
-    out = np.concatenate((initial, inputs * scored[:, :, None]))
-    weights = [scored[:, :, None] * ma[None, :, j, None] for j in range(ma.shape[1])]
-    for t in range(len(initial), len(out)):
-        for j, weight in enumerate(weights):
-            out[t] -= weight[t - len(initial)] * out[t - j - 1]
-    return out
+    """Sequences that follow the moving average: time by rows by sequences, after their ``initial`` values.
+
+    The time is cut into stretches that run side by side, each after zeros. The
+    echo of the values before a stretch is added once these are known.
+    """
+    (total, rows, width), q = inputs.shape, len(initial)
+    if not q:
+        return inputs * scored[:, :, None]
+    steps = max(q, int(np.ceil(np.sqrt(total))))
+    count = -(-total // steps)
+
+    def cut(a: np.ndarray) -> np.ndarray:
+        padded = np.pad(a, ((0, count * steps - total), (0, 0), (0, 0)))
+        return padded.reshape(count, steps, rows, -1).swapaxes(0, 1)
+
+    out = np.zeros((q + steps, count, rows, width + q))
+    out[q:, ..., :width] = cut(inputs * scored[:, :, None])
+    out[range(q), ..., range(width + q - 1, width - 1, -1)] = 1
+    weights = cut(scored[:, :, None] * ma)
+    for t in range(steps):
+        for j in range(q):
+            out[q + t] -= weights[t, ..., j, None] * out[q + t - j - 1]
+    before, echoes = [initial], out[..., width:]
+    for i in range(count):
+        before.append(out[steps:, i, :, :width] + sum(echoes[steps:, i, :, m, None] * before[i][q - 1 - m] for m in range(q)))
+    earlier = np.stack(before[:-1])
+    found = out[q:, ..., :width] + sum(echoes[q:, ..., m, None] * earlier[:, q - 1 - m] for m in range(q))
+    return np.concatenate((initial, found.swapaxes(0, 1).reshape(-1, rows, width)[:total]))
 
 
 def _summaries(rows: list, p: int, d: int, q: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -204,7 +227,8 @@ def fit_blocks(blocks: DataFrame, specs: DataFrame) -> DataFrame:
     schema, done = f"{kinds}, {STATE}", None
     state = _stored(state)
     while not state.isEmpty():
-        sums = blocks.join(state, list(fc.SERIES)).mapInPandas(summarise, f"{schema}, block long, products array<double>, tail array<double>, scored long")
+        # At most one row for each model and series of several blocks, so the blocks stay where they are.
+        sums = blocks.join(F.broadcast(state), list(fc.SERIES)).mapInPandas(summarise, f"{schema}, block long, products array<double>, tail array<double>, scored long")
         state = _stored(sums.groupBy(*FIT).applyInPandas(step, schema))
         ended = state.where("status IS NOT NULL")
         done, state = ended if done is None else done.unionByName(ended), state.where("status IS NULL")
@@ -251,7 +275,7 @@ def compare_raw_series(
     specs = sizes.select(*fc.SERIES, "cut", (F.col("n") - F.col("cut")).alias("horizon"), F.inline(orders))
     one = blocks.where("blocks = 1").select(*fc.SERIES, F.col("values").alias("_values"))
     short = fc.fitted_orders(specs.join(one, list(fc.SERIES)).withColumn("include_mean", F.lit(False)))
-    long = blocks.where("blocks > 1")
+    long = _stored(fc.spread(blocks.where("blocks > 1"), 1, BLOCKS_PER_TASK))  # read again for each step of the fits
     fits = fit_blocks(long, specs.join(long.select(*fc.SERIES).distinct(), list(fc.SERIES)).select(*FIT))
     last = long.where(F.col("end") < F.col("start") + size)
     chained = _continued(fits.join(specs, FIT).join(last, list(fc.SERIES)).where("status != 'too_short'"))
