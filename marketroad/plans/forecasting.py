@@ -96,33 +96,46 @@ def arima_order_tuning(spark: SparkSession, root: str, out_dir: str | None = Non
     All candidates and the winners are written as new tables, ``candidates``
     and ``orders``, below ``out_dir``; later jobs take the path of the latter.
     """
+    return _search(profile_split(spark, root), out_dir, **grid)
+
+
+def _search(split: DataFrame, out_dir: str | None = None, **grid) -> DataFrame:
+    spark = split.sparkSession
     out_dir = out_dir or run_dir(spark, "order-tuning")
     candidates, orders = os.path.join(out_dir, "candidates"), os.path.join(out_dir, "orders")
-    write_new_table(fc.tune_orders(profile_split(spark, root), **grid), candidates)
+    write_new_table(fc.tune_orders(split, **grid), candidates)
     write_new_table(fc.best_orders(spark.read.parquet(candidates)), orders)
     return spark.read.parquet(orders)
 
 
-def _orders(spark: SparkSession, root: str, params_path: str | None) -> DataFrame:
-    """The orders saved at ``params_path``, else those of a new search."""
-    found = spark.read.parquet(params_path) if params_path else arima_order_tuning(spark, root)
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table of this run, for steps that read them more than once."""
+    path = run_dir(rows.sparkSession, name)
+    write_new_table(rows, path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _orders(split: DataFrame, params_path: str | None) -> DataFrame:
+    """The orders saved at ``params_path``, else those of a new search over ``split``."""
+    found = split.sparkSession.read.parquet(params_path) if params_path else _search(split)
     return found.select("street", "p", "d", "q")
 
 
 def forecast_with_tuned_orders(spark: SparkSession, root: str, params_path: str | None = None) -> DataFrame:
     """Forecasts of every series with its street's saved order (the search runs
     first unless ``params_path`` names a saved table)."""
-    params = _orders(spark, root, params_path)
-    return fc.forecast_profiles(profile_split(spark, root), fc.tuned_specs(params))
+    split = profile_split(spark, root)
+    return fc.forecast_profiles(split, fc.tuned_specs(_orders(split, params_path)))
 
 
 def forecast_validation(spark: SparkSession, root: str, params_path: str | None = None) -> DataFrame:
     """Refit each street's order on its profiles, forecast as many steps as
     each series has validation rows, and score MAPE by position."""
-    params = _orders(spark, root, params_path)
     ship_package(spark)
     split, profiles = _split_of(traffic.calendar_features(read_table(spark, root, "jams")))
-    return fc.validate_forecast(profiles, split.where(F.col("part") == "validation"), params)
+    profiles = _stored(profiles, "profiles")
+    validation = split.where(F.col("part") == "validation").select(*fc.SERIES, "pos", fc.METRIC)
+    return fc.validate_forecast(profiles, _stored(validation, "validation"), _orders(profiles, params_path))
 
 
 def chosen_series_forecast(
