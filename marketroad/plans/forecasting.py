@@ -124,7 +124,7 @@ def _orders(split: DataFrame, params_path: str | None) -> DataFrame:
 def forecast_with_tuned_orders(spark: SparkSession, root: str, params_path: str | None = None) -> DataFrame:
     """Forecasts of every series with its street's saved order (the search runs
     first unless ``params_path`` names a saved table)."""
-    split = profile_split(spark, root)
+    split = _stored(profile_split(spark, root), "profiles")
     return fc.forecast_profiles(split, fc.tuned_specs(_orders(split, params_path)))
 
 
