@@ -5,6 +5,7 @@ on every quote before it. Large files are still read by many tasks: a first
 pass counts the quotes of each block of a file, the sums over earlier blocks
 tell each block whether it begins inside quotes, and a second pass puts the
 records together. Records that cross blocks come as pieces and are joined last.
+In blocks without any line break inside quotes, every line is a record already.
 """
 
 from __future__ import annotations
@@ -63,17 +64,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each block that a task reads.
-    blocks = lines.groupBy(*BLOCK).agg(F.sum(quotes).alias("quotes")).select(
-        *BLOCK, (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("opened")
+    blocks = lines.groupBy(*BLOCK).agg(F.sum(quotes).alias("quotes"), F.count_if(quotes % 2 == 1).alias("uneven")).select(
+        *BLOCK, "uneven", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("opened")
     )
+    plain = ~F.col("opened") & (F.col("uneven") == 0)
+    single = lines.join(F.broadcast(blocks.where(plain)), BLOCK).select(*BLOCK, F.col("value").alias("text"))
     schema = "file string, block long, part string, text string"
-    records = lines.join(F.broadcast(blocks), BLOCK).select("value", *BLOCK, "opened").mapInPandas(_assembled, schema)
+    records = lines.join(F.broadcast(blocks.where(~plain)), BLOCK).select("value", *BLOCK, "opened").mapInPandas(_assembled, schema)
     # At most two pieces for each block.
     order = Window.partitionBy("file").orderBy("block", F.col("part") == "start")
     crossing = records.where("part != 'whole'").withColumn("nth", F.count_if(F.col("part") == "start").over(order))
     pieces = F.sort_array(F.collect_list(F.struct("block", "text")))
     joined = crossing.groupBy("file", "nth").agg(F.min("block").alias("block"), F.array_join(F.transform(pieces, lambda p: p["text"]), "\n").alias("text"))
-    whole = records.where("part = 'whole'").select(*BLOCK, "text").unionByName(joined.select(*BLOCK, "text"))
+    whole = records.where("part = 'whole'").select(*BLOCK, "text").unionByName(joined.select(*BLOCK, "text")).unionByName(single)
     return whole.select(F.regexp_replace("text", r"\r\z", "").alias("text"), *BLOCK)
 
 

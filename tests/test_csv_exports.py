@@ -33,6 +33,13 @@ def write(folder, text, name="part.csv"):
     return folder
 
 
+def runs_python(df):
+    """Whether adaptive execution left Python in the first part of the plan. What it dropped is listed below ``EmptyRelation``."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    return "MapInPandas" in plan.split("EmptyRelation")[0]
+
+
 @pytest.fixture()
 def small_blocks(spark):
     """Blocks of 61 bytes, so that records cross them."""
@@ -107,3 +114,12 @@ def test_loading_writes_typed_tables_and_the_malformed_text(spark, data_dir, scr
         assert sorted(rows_of_spark(loaded[name])[1], key=str) == sorted(rows_of_spark(blank_as_null)[1], key=str)
     aside = spark.read.parquet(scratch + "/tables/jams/kind=malformed")
     assert [r.malformed for r in aside.collect()] == ["7,cut"]
+
+
+def test_files_without_line_breaks_in_text_need_no_python(spark, scratch):
+    path = write(scratch + "/in", HEADER + "\n" + text_of([jam(i, 'a, "b"') for i in range(9)]))
+    jams = parse_export(spark, path, "jams")
+    assert not runs_python(jams)
+    assert {(r.row_id, r.street) for r in jams.collect()} == {(i, 'a, "b"') for i in range(9)}
+    write(path, HEADER + "\n" + text_of([jam(10, "a\nb")]), "other.csv")
+    assert runs_python(parse_export(spark, path, "jams"))
