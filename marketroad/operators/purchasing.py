@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketroad.functions.partitions import spread, tasks_for
+
 PERIOD = 30
 #: How much a period counts in the level of all sales, compared with the one after it; 1 gives the plain mean.
 FADING = (1.0, 0.85, 0.7, 0.5, 0.3)
@@ -22,7 +24,10 @@ def period_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
     first, last = dated.agg(F.min("day"), F.max("day")).first()
     days = (last - first).days + 1 if last else 0
     age = F.floor(F.datediff(F.lit(last), "day") / PERIOD).cast("int")
-    sold = lines.join(dated, "order_id").groupBy("product_id", age.alias("age")).agg(F.sum("quantity").alias("units"))
+    tasks = tasks_for(lines)
+    ordered = spread(lines.select("order_id", "product_id", "quantity"), tasks, "order_id")
+    aged = ordered.join(spread(dated, tasks, "order_id"), "order_id").select("product_id", age.alias("age"), "quantity")
+    sold = spread(aged, tasks, "product_id").groupBy("product_id", "age").agg(F.sum("quantity").alias("units"))
     return sold.withColumn("days", F.least(F.lit(PERIOD), days - F.col("age") * PERIOD))
 
 

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from marketroad.functions import partitions
 from marketroad.operators import baskets, purchasing
 from marketroad.plans import sales
 from marketroad.sources import SCHEMAS, read_table
@@ -124,3 +125,12 @@ def test_purchases_without_any_order(spark):
     demand = purchasing.period_demand(frame(spark, "order_details", []), frame(spark, "order_headers", []))
     plan = purchasing.stock_purchase_plan(frame(spark, "products", [{"product_id": 1, "discontinued": False}]), demand)
     assert [tuple(r) for r in plan.collect()] == [(1, None, 0.0, 0, 0.0, 0)]
+
+
+def test_demand_of_many_lines_is_summed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    lines = frame(spark, "order_details", [{"order_id": i % 300, "product_id": i % 70, "quantity": 1} for i in range(1000)])
+    orders = frame(spark, "order_headers", [{"order_id": i, "order_date": ts(1997, 1, 1) + dt.timedelta(days=i)} for i in range(300)])
+    demand = purchasing.period_demand(lines, orders)
+    assert demand.rdd.getNumPartitions() == 100
+    assert demand.agg(F.sum("units")).first()[0] == 1000
