@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketroad.functions.partitions import spread, tasks_for
 from marketroad.functions.times import month_range, year_range
 
 # Value bands of an order line, right-closed: (upper edge, label) then the open top band.
@@ -233,7 +234,12 @@ def category_monthly_revenue(
 ) -> DataFrame:
     """Per month of ``year`` and category name: distinct orders, order lines and
     revenue after discount, ``unit_price * quantity * (1 - discount)``, in exact
-    decimals. Lines of unknown products or categories are left out."""
+    decimals. Lines of unknown products or categories are left out.
+
+    Lines are summed per order and category first, where the join by order has
+    brought them together, so distinct orders need no shuffle of their own.
+    """
+    tasks = tasks_for(lines)
     year_orders = orders.where(year_range("order_date", year)).select(
         "order_id", F.month("order_date").cast("int").alias("month")
     )
@@ -241,13 +247,16 @@ def category_monthly_revenue(
         categories.select("category_id", "category_name"), "category_id"
     )
     revenue = F.col("unit_price") * F.col("quantity") * (F.lit(1) - F.col("discount"))
+    sold = spread(lines, tasks, "product_id").join(spread(named, tasks, "product_id"), "product_id")
+    sold = sold.select("order_id", "category_name", revenue.alias("revenue"))
     return (
-        lines.join(year_orders, "order_id")
-        .join(named, "product_id")
+        spread(sold, tasks, "order_id").join(spread(year_orders, tasks, "order_id"), "order_id")
+        .groupBy("order_id", "month", "category_name")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
         .groupBy("month", "category_name")
         .agg(
-            F.count_distinct("order_id").cast("long").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-            F.sum(revenue).cast("decimal(38,6)").alias("revenue"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
         )
     )

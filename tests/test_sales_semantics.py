@@ -2,9 +2,11 @@
 
 import datetime as dt
 import itertools
+import re
 
 from pyspark.sql import functions as F
 
+from marketroad.functions import partitions
 from marketroad.functions.quantiles import add_ntiles
 from marketroad.operators import sales, segmentation as seg
 from tests.builders import frac, frame, money, ts
@@ -204,3 +206,18 @@ def test_as_of_date_is_a_parameter(spark):
     )
     row = seg.rfm_recency(orders, as_of=dt.date(1997, 6, 30)).first()
     assert row["recency"] == 29
+
+
+def test_category_revenue_of_many_lines_is_joined_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    # Each order has two lines of one category and one of another.
+    lines = [{"order_id": o, "product_id": p, "unit_price": money(2), "quantity": 1, "discount": frac(0.5)} for o in range(400) for p in (1, 2, 3)]
+    tables = {
+        "order_headers": [{"order_id": o, "order_date": ts(1997, 1 + o % 2, 1)} for o in range(400)],
+        "order_details": lines,
+        "products": [{"product_id": p, "category_id": 1 + p // 3} for p in (1, 2, 3)],
+        "categories": [{"category_id": 1, "category_name": "a"}, {"category_id": 2, "category_name": "b"}],
+    }
+    found = sales.category_monthly_revenue(*(frame(spark, name, rows) for name, rows in tables.items()))
+    assert {tuple(r) for r in found.collect()} == {(m, c, 200, n, n) for m in (1, 2) for c, n in (("a", 400), ("b", 200))}
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+L, 120\)", found._jdf.queryExecution().executedPlan().toString())) >= 2
