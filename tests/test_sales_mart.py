@@ -127,6 +127,14 @@ def test_purchases_without_any_order(spark):
     assert [tuple(r) for r in plan.collect()] == [(1, None, 0.0, 0, 0.0, 0)]
 
 
+def test_a_large_mart_is_sorted_by_many_tasks(spark, scratch, monkeypatch):
+    order_tables(spark, scratch)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    sales.load_sales_mart(spark, scratch, os.path.join(scratch, "mart"))
+    stored = sales.sales_mart_lines(spark, os.path.join(scratch, "mart"))
+    assert stored.count() == 8 and len(stored.inputFiles()) > 3
+
+
 def test_demand_of_many_lines_is_summed_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
     lines = frame(spark, "order_details", [{"order_id": i % 300, "product_id": i % 70, "quantity": 1} for i in range(1000)])
