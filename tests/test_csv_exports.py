@@ -34,10 +34,10 @@ def write(folder, text, name="part.csv"):
 
 
 def runs_python(df):
-    """Whether adaptive execution left Python in the first part of the plan. What it dropped is listed below ``EmptyRelation``."""
+    """Whether any rows go to Python in the plan that adaptive execution ended with."""
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
-    return "MapInPandas" in plan.split("EmptyRelation")[0]
+    plan = df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString().splitlines()
+    return any("MapInPandas" in line and "EmptyRelation" not in below for line, below in zip(plan, plan[1:]))
 
 
 @pytest.fixture()
